@@ -42,8 +42,8 @@ def _asc(*cols: str) -> list[Column]:
 REVENUE_KEYS = ["hotel", "arrival_date_year", "arrival_date_month_num"]
 
 
-def revenue_by_hotel_month(silver: DataFrame) -> DataFrame:
-    """Monthly bookings, revenue, nights sold and cancellation rate per hotel."""
+def revenue_groups(silver: DataFrame) -> DataFrame:
+    """Monthly hotel revenue measures, unordered (also valid on a stream)."""
     eff = _effective()
     agg = silver.groupBy(*REVENUE_KEYS).agg(
         _rows().alias("total_bookings"),
@@ -53,9 +53,17 @@ def revenue_by_hotel_month(silver: DataFrame) -> DataFrame:
         exact_money_mean(F.col("adr"), cond=eff).alias("avg_adr"),
         F.coalesce(F.sum(F.when(eff, F.col("total_nights"))), F.lit(0)).cast("bigint").alias("total_nights_sold"),
     )
-    return agg.withColumn(
-        "cancellation_rate", cancellation_rate(F.col("cancelled_bookings"), F.col("total_bookings"))
-    ).orderBy(*_asc(*REVENUE_KEYS))
+    return agg.withColumn("cancellation_rate", cancellation_rate(F.col("cancelled_bookings"), F.col("total_bookings")))
+
+
+def order_revenue(groups: DataFrame) -> DataFrame:
+    return groups.orderBy(*_asc(*REVENUE_KEYS))
+
+
+def revenue_by_hotel_month(silver: DataFrame) -> DataFrame:
+    """Monthly bookings, revenue, nights sold and cancellation rate per hotel,
+    ordered by hotel, year and month."""
+    return order_revenue(revenue_groups(silver))
 
 
 SEGMENT_KEYS = ["market_segment", "distribution_channel", "customer_type"]
@@ -213,7 +221,7 @@ def safe_ratio_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ordered_output_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return ranked_revenue(revenue_by_hotel_month(silver_from_tables(spark, folder)))
+    return ranked_revenue(revenue_groups(silver_from_tables(spark, folder)))
 
 
 def top_k_from_tables(spark: SparkSession, folder: str) -> DataFrame:
