@@ -18,11 +18,13 @@ MONTH_NAMES = [
 def _month_map() -> Column:
     return F.create_map(*chain.from_iterable((F.lit(n), F.lit(i)) for i, n in enumerate(MONTH_NAMES, 1)))
 
-# Accepted status-date layouts, tried in this order; groups are (year, month, day)
-# positions inside the match and the year offset for two-digit years.
-_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_DMY2 = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2})$"
-_DMY4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# Accepted status-date layouts, tried in this order: year-month-day with a
+# four-digit year, day-month-year with a two-digit year (20yy), and
+# day/month/year with a four-digit year. Month and day take one or two digits.
+STATUS_DATE_LAYOUTS = ["yyyy-M-d", "d-M-yy", "d/M/yyyy"]
+# The parser accepts longer years for yyyy; these pin them to four digits.
+_YMD_SHAPE = r"^[0-9]{4}-"
+_DMY4_SHAPE = r"/[0-9]{4}$"
 
 
 def month_number(name: Column) -> Column:
@@ -42,20 +44,16 @@ def arrival_date(year: Column, month_name: Column, day: Column) -> Column:
     return date_from_parts(year, month_number(month_name), day)
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
-
-
 def parse_status_date(text: Column) -> Column:
     """Parse a status date written yyyy-M-d, d-M-yy (20yy) or d/M/yyyy.
 
-    The whole text must match one layout and form a real date; otherwise null.
+    The whole text must match one layout and form a real calendar date;
+    otherwise the result is null. The layouts cannot match the same text, so
+    the first that parses wins.
     """
-    ymd = date_from_parts(_part(text, _YMD, 1), _part(text, _YMD, 2), _part(text, _YMD, 3))
-    dmy2 = date_from_parts(_part(text, _DMY2, 3) + 2000, _part(text, _DMY2, 2), _part(text, _DMY2, 1))
-    dmy4 = date_from_parts(_part(text, _DMY4, 3), _part(text, _DMY4, 2), _part(text, _DMY4, 1))
-    return (
-        F.when(text.rlike(_YMD), ymd)
-        .when(text.rlike(_DMY2), dmy2)
-        .when(text.rlike(_DMY4), dmy4)
+    ymd, dmy2, dmy4 = STATUS_DATE_LAYOUTS
+    return F.coalesce(
+        F.when(text.rlike(_YMD_SHAPE), F.try_to_date(text, ymd)),
+        F.try_to_date(text, dmy2),
+        F.when(text.rlike(_DMY4_SHAPE), F.try_to_date(text, dmy4)),
     )

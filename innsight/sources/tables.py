@@ -14,13 +14,32 @@ DECLARED = {
 }
 
 
+FACT_TABLES = {"bookings", "booking_files"}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, folder: str, name: str, declared: bool = True) -> DataFrame:
-    """Read table ``name`` from ``folder``, imposing its declared schema when known."""
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A large table stored in many files already scans in parallel and is left
+    as it is; a table held in one unsplittable file would otherwise run all
+    per-row parsing in a single task, so it is spread round-robin.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def load(spark: SparkSession, folder: str, name: str, declared: bool = True, parallel: bool = True) -> DataFrame:
+    """Read table ``name`` from ``folder``, imposing its declared schema when known.
+
+    Fact tables are spread when their scan would run in fewer tasks than the
+    cluster has cores; reference tables are small and read as they are.
+    """
     reader = spark.read
     if declared and name in DECLARED:
         reader = reader.schema(DECLARED[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return spread(df) if parallel and name in FACT_TABLES else df

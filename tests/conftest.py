@@ -46,9 +46,12 @@ def normalized(rows):
     return [tuple(_norm(v) for v in r) for r in rows]
 
 
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
 def same_rows(actual, expected, ordered=False):
     a, e = normalized(actual), normalized(expected)
     if not ordered:
-        key = lambda r: tuple((x is None, str(type(x)), str(x)) for x in r)
-        a, e = sorted(a, key=key), sorted(e, key=key)
+        a, e = sorted(a, key=_sort_key), sorted(e, key=_sort_key)
     return a, e
