@@ -18,7 +18,6 @@ from innsight.operators.lookup import sized_broadcast
 from innsight.schemas import BOOKINGS_COLUMNS, LINEAGE_COLUMNS
 
 NULL_TOKEN = "NULL"
-_FIELDS = "__fields"
 _HEADER_FILE = "__header_file"
 _HEADER_LINE = "__header_line"
 _PARSERS = {"int": parse_int, "double": parse_double}
@@ -52,10 +51,12 @@ def parse_fields(
     """
     ddl = ", ".join(f"`{n}` string" for n, _ in columns)
     options = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-    parsed = lines.select(*keep, F.from_csv(F.col("line"), ddl, options).alias(_FIELDS))
+    # Expanding the parsed struct through a generator parses each line once;
+    # plain field access would let the optimizer split it into one parse per field.
+    parsed = lines.select(*keep, F.inline(F.array(F.from_csv(F.col("line"), ddl, options))))
     out = []
     for name, typ in columns:
-        raw = F.col(f"{_FIELDS}.`{name}`")
+        raw = F.col(f"`{name}`")
         field = F.when(~raw.isin("", null_token), raw)
         out.append((_PARSERS[typ](field) if typ in _PARSERS else field).alias(name))
     return parsed.select(*keep, *out)
