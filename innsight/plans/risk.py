@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from innsight.operators.lookup import sized_broadcast
 from innsight.plans.silver import silver_from_tables
+from innsight.sources.storage import checkpoint_root
 
 CUTOFF = dt.date(2017, 1, 1)
 PRIOR_WEIGHT = 20.0
@@ -54,16 +55,27 @@ LEVELS = [
 
 
 def fit(training: DataFrame) -> tuple[float, list[DataFrame]]:
-    """Global rate and per-level (keys, cancelled, rows) tables from labelled rows."""
-    train = features(training).filter(F.col("is_canceled").isNotNull())
-    total = train.agg(F.count(F.lit(1)).alias("n"), F.sum("is_canceled").alias("c")).collect()[0]
+    """Global rate and per-level (keys, cancelled, rows) tables from labelled rows.
+
+    The labelled rows are aggregated once, at the finest level; that small
+    table is checkpointed to the shared checkpoint folder, and every coarser
+    level and the global rate are aggregated from it, not from the bookings.
+    """
+    checkpoint_root(training.sparkSession)
+    finest = LEVELS[-1]
+    cells = (
+        features(training)
+        .filter(F.col("is_canceled").isNotNull())
+        .groupBy(*finest)
+        .agg(F.sum("is_canceled").cast("double").alias("__c"), F.count(F.lit(1)).cast("double").alias("__n"))
+        .checkpoint(eager=True)
+    )
+    total = cells.agg(F.sum("__n").alias("n"), F.sum("__c").alias("c")).collect()[0]
     base = float(total["c"] or 0) / float(total["n"]) if total["n"] else 0.0
-    tables = []
-    for i, keys in enumerate(LEVELS):
-        t = train.groupBy(*keys).agg(
-            F.sum("is_canceled").cast("double").alias(f"__c{i}"), F.count(F.lit(1)).cast("double").alias(f"__n{i}")
-        )
-        tables.append(t)
+    tables = [
+        cells.groupBy(*keys).agg(F.sum("__c").alias(f"__c{i}"), F.sum("__n").alias(f"__n{i}"))
+        for i, keys in enumerate(LEVELS)
+    ]
     return base, tables
 
 
