@@ -210,3 +210,71 @@ def partition_backfill_from_tables(spark: SparkSession, folder: str) -> DataFram
     delivery = delivered_silver(line_files.land_rows(lines), countries, hotels)
     backfill_periods(delivery, silver_path)
     return parquet.read_partitioned(spark, silver_path, SILVER_SCHEMA)
+
+
+def _month_index(col) -> "F.Column":
+    return F.year(col) * 12 + F.month(col)
+
+
+def delivery_lateness(lines: DataFrame) -> DataFrame:
+    """Per delivered file: how many calendar months it arrived after the latest
+    arrival date it carries.
+
+    One grouped aggregate over the landed rows; partial aggregation keeps a
+    large file from loading a single task.
+    """
+    landed = line_files.land_rows(lines)
+    arrivals = landed.select(
+        "file_name",
+        arrival_date(F.col("arrival_date_year"), F.col("arrival_date_month"), F.col("arrival_date_day_of_month")).alias("arrival"),
+    )
+    per_file = arrivals.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("arrival").alias("first_arrival"),
+        F.max("arrival").alias("last_arrival"),
+    )
+    received = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    out = received.join(per_file, "file_name", "left").withColumn(
+        "months_after_last_arrival",
+        (_month_index(F.to_date("received_at")) - _month_index(F.col("last_arrival"))).cast("int"),
+    )
+    return out.select(
+        "file_name", "received_at", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        "first_arrival", "last_arrival", "months_after_last_arrival",
+    )
+
+
+def duplicate_deliveries(lines: DataFrame) -> DataFrame:
+    """Delivered files whose lines repeat an earlier file's lines exactly under a new name.
+
+    Each file gets an order-aware fingerprint (two independent 64-bit sums of
+    line hashes, plus its line count), so files are compared without moving
+    their lines together. Files sharing a fingerprint form one group; the
+    earliest received (then smallest name) is the original, and every other
+    file of the group is reported once against it, never pairwise.
+    """
+    h1 = F.xxhash64(F.col("line_number"), F.col("line"))
+    h2 = F.hash(F.col("line"), F.col("line_number")).cast("bigint") * F.lit(2654435761)
+    prints = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(h1.cast("decimal(20,0)")).alias("fp1"),
+        F.sum(h2.cast("decimal(38,0)")).alias("fp2"),
+        F.min("received_at").alias("received_at"),
+    )
+    fp = ["lines", "fp1", "fp2"]
+    originals = prints.groupBy(*fp).agg(
+        F.min(F.struct("received_at", "file_name")).alias("first"), F.count(F.lit(1)).alias("copies")
+    ).filter(F.col("copies") > 1)
+    dup = prints.join(originals, fp).filter(F.col("file_name") != F.col("first.file_name"))
+    return dup.select(
+        "file_name", "received_at", F.col("first.file_name").alias("original_file_name"),
+        F.col("first.received_at").alias("original_received_at"), F.col("lines").cast("bigint").alias("lines"),
+    )
+
+
+def delivery_lateness_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery_lateness(tables.load(spark, folder, "booking_files"))
+
+
+def duplicate_deliveries_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicate_deliveries(tables.load(spark, folder, "booking_files"))

@@ -113,3 +113,30 @@ def cancellation_risk(silver: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
 
 def cancellation_risk_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return cancellation_risk(silver_from_tables(spark, folder))
+
+
+CALIBRATION_BANDS = 10
+
+
+def risk_calibration(scored: DataFrame, bands: int = CALIBRATION_BANDS) -> DataFrame:
+    """Scored bookings grouped into equal-width score bands, with the mean
+    predicted risk and the observed cancellation rate of each band."""
+    band = F.least(F.floor(F.col("risk_score") * bands), F.lit(bands - 1)).cast("int")
+    return (
+        scored.withColumn("band", band)
+        .groupBy("band")
+        .agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.round(F.avg("risk_score"), 4).alias("mean_risk"),
+            F.round(F.avg("is_canceled"), 4).alias("observed_rate"),
+        )
+        .select(
+            "band", (F.col("band") / bands).alias("band_low"), ((F.col("band") + 1) / bands).alias("band_high"),
+            "bookings", "mean_risk", "observed_rate",
+        )
+        .orderBy("band")
+    )
+
+
+def risk_calibration_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return risk_calibration(cancellation_risk(silver_from_tables(spark, folder)))
