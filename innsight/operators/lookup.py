@@ -1,9 +1,12 @@
 """Dimension lookups and the guard against repeated lookup keys.
 
 A lookup is a left equi-join of the fact rows with a dimension. The dimension
-is broadcast only after its row count has been checked against a bound; a
-larger dimension goes through a shuffle join, where adaptive execution splits
-partitions of hot keys (one hotel or country can hold a large share of rows).
+is broadcast only after its row count has been checked against a bound. A
+larger dimension goes through a shuffle join that salts hot keys: keys that
+hold more than a set share of the fact rows (one hotel or country can hold a
+third of all bookings) are spread over several salt values on the fact side,
+and their few dimension rows are replicated once per salt value, so no single
+task receives a hot key's rows. Adaptive execution can split what remains.
 """
 
 from __future__ import annotations
@@ -13,6 +16,10 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
+# A key holding more than this share of the fact rows is salted in a shuffle join.
+HOT_KEY_SHARE = 0.01
+# Salt values a hot key's fact rows are spread over.
+SALT_BUCKETS = 64
 
 _KEY = "__lookup_key"
 
@@ -42,8 +49,45 @@ def lookup(
     """
     side = dim.select(F.col(dim_key).alias(_KEY), *[F.col(src).alias(dst) for src, dst in attributes.items()])
     side = side.filter(F.col(_KEY).isNotNull())
-    side = sized_broadcast(side, max_broadcast_rows)
-    return fact.join(side, fact[fact_key] == side[_KEY], "left").drop(_KEY)
+    if fits_broadcast(side, max_broadcast_rows):
+        return fact.join(F.broadcast(side), fact[fact_key] == side[_KEY], "left").drop(_KEY)
+    return salted_lookup(fact, side, fact_key)
+
+
+_SALT = "__lookup_salt"
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Keys holding more than ``share`` of the rows: at most 1 / share of them.
+
+    One aggregate over the key column; partial aggregation keeps hot keys cheap.
+    """
+    counts = fact.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias(_KEY)).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n")).collect()[0][0] or 0
+    return counts.filter(F.col("__n") > F.lit(share * total)).select(_KEY)
+
+
+def salted_lookup(
+    fact: DataFrame, side: DataFrame, fact_key: str, buckets: int = SALT_BUCKETS, share: float = HOT_KEY_SHARE
+) -> DataFrame:
+    """Shuffle left join of ``fact`` with ``side`` (keyed by the lookup key) that
+    spreads each hot key's fact rows over ``buckets`` salt values.
+
+    The salt of a fact row is a hash of its content, so a recomputed task
+    assigns the same salts. The hot-key list holds at most 1 / share keys and
+    is broadcast; dimension rows of hot keys are replicated once per salt.
+    """
+    hot = F.broadcast(hot_keys(fact, fact_key, share).withColumn("__hot", F.lit(True)))
+    marked = fact.join(hot, fact[fact_key] == hot[_KEY], "left").drop(_KEY)
+    content = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = marked.withColumn(
+        _SALT, F.when(F.col("__hot"), F.pmod(content, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+    ).drop("__hot")
+    side_hot = side.join(hot, _KEY, "left")
+    salts = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_side = side_hot.withColumn(_SALT, F.explode(salts)).drop("__hot").withColumnRenamed(_SALT, "__side_salt")
+    cond = (salted_fact[fact_key] == salted_side[_KEY]) & (salted_fact[_SALT] == salted_side["__side_salt"])
+    return salted_fact.join(salted_side, cond, "left").drop(_KEY, _SALT, "__side_salt")
 
 
 def enrich_countries(df: DataFrame, countries: DataFrame, **kw) -> DataFrame:

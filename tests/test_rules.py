@@ -165,3 +165,17 @@ def test_month_names_are_exact(spark):
 def test_arrival_date_function_never_raises(spark):
     df = spark.createDataFrame([(2016, "April", 31), (10000, "May", 1), (2016, "May", -1)], "y int, m string, d int")
     assert [r.a for r in df.select(arrival_date(F.col("y"), F.col("m"), F.col("d")).alias("a")).collect()] == [None, None, None]
+
+
+def test_salted_lookup_spreads_hot_key_and_keeps_rows(spark):
+    # One key holds most rows; identical rows, a null key and a repeated dimension key are included.
+    rows = [("HOT", i % 3) for i in range(600)] + [("COLD", 1), (None, 2), ("DUP", 0), ("DUP", 0), ("NONE", 5)]
+    fact = spark.createDataFrame(rows, "country string, n int")
+    dim = spark.createDataFrame(
+        [("HOT", "Hotland", "A"), ("COLD", "Coldland", "B"), ("DUP", "One", "C"), ("DUP", "Two", "C")],
+        "country_code string, country_name string, continent string",
+    )
+    salted = lookup.enrich_countries(fact, dim, max_broadcast_rows=1)
+    plain = fact.join(dim, fact.country == dim.country_code, "left").drop("country_code")
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert [r[0] for r in lookup.hot_keys(fact, "country", 0.5).collect()] == ["HOT"]
