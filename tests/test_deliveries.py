@@ -70,6 +70,7 @@ def test_landing_trims_and_replaces_same_files(spark, data_dir, scratch):
 
 
 def test_header_copies_and_empty_lines_give_no_rows(spark):
+    # Made-up delivered lines: a quoted name with a comma, a short line, a long line.
     header = ",".join(n for n, _ in BOOKINGS_COLUMNS)
     row = '"Hotel A, Beach",0,10,2016,July,27,1,1,2,2,NA,0,BB,PRT,Direct,Direct,0,0,0,A,A,0,No Deposit,NULL,NULL,0,Transient,99.5,0,1,Check-Out,2016-07-04'
     short = "Hotel B,1,2.0"

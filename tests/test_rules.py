@@ -168,7 +168,7 @@ def test_arrival_date_function_never_raises(spark):
 
 
 def test_salted_lookup_spreads_hot_key_and_keeps_rows(spark):
-    # One key holds most rows; identical rows, a null key and a repeated dimension key are included.
+    # Made-up rows: one key holds most rows; identical rows, a null key and a repeated dimension key are included.
     rows = [("HOT", i % 3) for i in range(600)] + [("COLD", 1), (None, 2), ("DUP", 0), ("DUP", 0), ("NONE", 5)]
     fact = spark.createDataFrame(rows, "country string, n int")
     dim = spark.createDataFrame(
