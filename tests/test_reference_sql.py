@@ -40,6 +40,8 @@ QUERIES = {
     "null_profile": steps.null_profile_from_tables,
     "partitioned_silver": silver.partitioned_silver_from_tables,
 }
+# Jobs behind the silver gate stop on the odd tables by design.
+GATED = {"bookings_enriched", "partitioned_silver"}
 ORDERED = {"revenue_by_hotel_month", "cancellation_by_segment", "top_countries_by_revenue", "top_k", "ordered_output"}
 
 
@@ -65,3 +67,14 @@ def test_matches_reference_sql(spark, data_dir, scale, name):
     a, e = same_rows(actual, expected, ordered=ordered)
     assert len(a) == len(e)
     assert a == e
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - GATED))
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    folder = f"{data_dir}/odd"
+    df = QUERIES[name](spark, folder)
+    actual = [tuple(r) for r in df.collect()]
+    expected = duck(folder, BY_QUERY[name])
+    a, e = same_rows(actual, expected, ordered=name in ORDERED)
+    assert len(a) == len(e)
+    assert a == e
