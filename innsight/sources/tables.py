@@ -35,8 +35,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 def load(spark: SparkSession, folder: str, name: str, declared: bool = True, parallel: bool = True) -> DataFrame:
     """Read table ``name`` from ``folder``, imposing its declared schema when known.
 
-    Fact tables are spread when their scan would run in fewer tasks than the
-    cluster has cores; reference tables are small and read as they are.
+    With ``parallel`` (the default), a fact table whose scan would run in
+    fewer tasks than the cluster has cores is spread first, so per-row work
+    and Parquet encoding of the tables written from it use every core and the
+    written tables come out in several files. Tables stored in many files and
+    row groups already scan in parallel and are read as they are.
     """
     reader = spark.read
     if declared and name in DECLARED:
