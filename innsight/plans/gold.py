@@ -56,6 +56,22 @@ def revenue_groups(silver: DataFrame) -> DataFrame:
     return agg.withColumn("cancellation_rate", cancellation_rate(F.col("cancelled_bookings"), F.col("total_bookings")))
 
 
+def quarterly_revenue(silver: DataFrame) -> DataFrame:
+    """Bookings, revenue, nights sold and cancellation rate per hotel and arrival quarter."""
+    eff = _effective()
+    quarter = F.ceil(F.col("arrival_date_month_num") / 3).cast("int")
+    agg = silver.withColumn("arrival_quarter", quarter).groupBy("hotel", "arrival_date_year", "arrival_quarter").agg(
+        _rows().alias("total_bookings"),
+        F.count_if(eff).alias("effective_bookings"),
+        F.sum("is_canceled").cast("bigint").alias("cancelled_bookings"),
+        exact_money_sum(F.col("revenue")).alias("total_revenue"),
+        exact_money_mean(F.col("adr"), cond=eff).alias("avg_adr"),
+        F.coalesce(F.sum(F.when(eff, F.col("total_nights"))), F.lit(0)).cast("bigint").alias("total_nights_sold"),
+    )
+    rated = agg.withColumn("cancellation_rate", cancellation_rate(F.col("cancelled_bookings"), F.col("total_bookings")))
+    return rated.orderBy(*_asc("hotel", "arrival_date_year", "arrival_quarter"))
+
+
 def order_revenue(groups: DataFrame) -> DataFrame:
     return groups.orderBy(*_asc(*REVENUE_KEYS))
 

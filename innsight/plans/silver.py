@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from innsight.operators.clean import cast_columns, fill_defaults, filter_audit_measures, filter_invalid
 from innsight.operators.derive import add_derived_columns
-from innsight.operators.lookup import MAX_BROADCAST_ROWS, enrich_countries, enrich_hotels
+from innsight.operators.lookup import MAX_BROADCAST_ROWS, assert_unique_keys, enrich_countries, enrich_hotels
 from innsight.plans.bronze import bronze_frames
 from innsight.quality import contract, profile
 from innsight.schemas import SILVER_NAMES, SILVER_SCHEMA
@@ -77,13 +77,18 @@ def build_bookings_enriched(
     report_path: str,
     generated_at: dt.datetime | None = None,
     partition_by: list[str] | None = None,
+    guard_keys: bool = False,
 ) -> SilverResult:
     """Build, validate and write the silver table, then its quality report.
 
     Inputs are bronze (trimmed) frames. Any contract violation stops the job
     before anything is written and names column, check and count. The report
-    goes to ``report_path``, outside the table folder, after the table.
+    goes to ``report_path``, outside the table folder, after the table. With
+    ``guard_keys`` the job first fails, naming them, on dimension keys that
+    repeat and would multiply bookings; by default such keys repeat bookings.
     """
+    if guard_keys:
+        assert_unique_keys(countries, hotels)
     audit = Observation("silver_filters")
     silver = silver_rows(bookings, countries, hotels, audit=audit)
     gate = silver.agg(

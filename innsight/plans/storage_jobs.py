@@ -110,3 +110,30 @@ def revenue_by_hotel_month_for_year_from_tables(spark: SparkSession, folder: str
         partition_by=["arrival_date_year", "arrival_date_month_num"],
     )
     return revenue_for_year(spark, path, year)
+
+
+QUARTER = 3
+
+
+def revenue_for_quarter(spark: SparkSession, silver_path: str, year: int, quarter: int) -> DataFrame:
+    """Quarterly hotel revenue from the partitioned silver table.
+
+    The year and month-number filter prunes the scan to the three month
+    folders of the quarter. Measures follow the monthly table's definitions.
+    """
+    from innsight.plans.gold import quarterly_revenue
+
+    months = [3 * (quarter - 1) + m for m in (1, 2, 3)]
+    silver = parquet.read_partitioned(spark, silver_path, SILVER_SCHEMA)
+    period = silver.filter((F.col("arrival_date_year") == year) & F.col("arrival_date_month_num").isin(months))
+    return quarterly_revenue(period)
+
+
+def revenue_by_hotel_quarter_from_tables(spark: SparkSession, folder: str, year: int = YEAR, quarter: int = QUARTER) -> DataFrame:
+    root = run_folder(spark, "silver")
+    path = f"{root}/bookings_enriched"
+    build_bookings_enriched(
+        spark, *bronze_frames(spark, folder), path, f"{root}/reports/bookings_enriched",
+        partition_by=["arrival_date_year", "arrival_date_month_num"],
+    )
+    return revenue_for_quarter(spark, path, year, quarter)

@@ -195,3 +195,25 @@ def test_gold_revenue_adds_up_to_silver(spark, data_dir):
     tot = g.agg(F.sum("total_bookings"), F.sum("effective_bookings"), F.sum("cancelled_bookings"), F.sum("total_revenue")).collect()[0]
     assert tot[0] == s.count() == tot[1] + tot[2]
     assert abs(tot[3] - s.agg(F.sum("revenue")).collect()[0][0]) < 0.01 * g.count()
+
+
+def test_quarter_revenue_reads_its_months_and_adds_up(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    b, c, h = bronze_frames(spark, folder)
+    path = f"{scratch}/silver"
+    silver.build_bookings_enriched(spark, b, c, h, path, f"{scratch}/report", partition_by=["arrival_date_year", "arrival_date_month_num"])
+    q = storage_jobs.revenue_for_quarter(spark, path, 2016, 3)
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "arrival_date_month_num" in plan
+    monthly = gold.revenue_by_hotel_month(silver.silver_rows(b, c, h)).filter("arrival_date_year = 2016 and arrival_date_month_num between 7 and 9")
+    per_hotel = {r.hotel: r.n for r in monthly.groupBy("hotel").agg(F.sum("total_bookings").alias("n")).collect()}
+    assert {r.hotel: r.total_bookings for r in q.collect()} == per_hotel
+
+
+def test_guarded_silver_names_repeated_keys(spark, data_dir, scratch):
+    from innsight.operators.lookup import RepeatedLookupKeys
+
+    b, c, h = bronze_frames(spark, f"{data_dir}/sf0.001")
+    with pytest.raises(RepeatedLookupKeys):
+        silver.build_bookings_enriched(spark, b, c, h, f"{scratch}/s", f"{scratch}/r", guard_keys=True)
+    assert not os.path.exists(f"{scratch}/s")
