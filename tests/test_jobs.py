@@ -217,3 +217,13 @@ def test_guarded_silver_names_repeated_keys(spark, data_dir, scratch):
     with pytest.raises(RepeatedLookupKeys):
         silver.build_bookings_enriched(spark, b, c, h, f"{scratch}/s", f"{scratch}/r", guard_keys=True)
     assert not os.path.exists(f"{scratch}/s")
+
+
+def test_medallion_refresh_stops_at_first_failing_stage(spark, data_dir, scratch):
+    # The odd tables break the silver contract, so gold must not be written.
+    raw = {n: tables.load(spark, f"{data_dir}/odd", n) for n in ("bookings", "countries", "hotels")}
+    with pytest.raises(contract.ContractViolation):
+        refresh.medallion_refresh(spark, raw, scratch)
+    paths = refresh.lake_paths(scratch)
+    assert all(os.path.exists(paths[t]) for t in refresh.STAGES[:3])
+    assert not any(os.path.exists(paths[t]) for t in refresh.STAGES[3:])
