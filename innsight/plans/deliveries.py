@@ -24,7 +24,6 @@ from innsight.sources import line_files, parquet, tables
 from innsight.sources.storage import run_folder
 
 LANDED_SCHEMA = struct([("file_name", "string"), ("line_number", "int")] + BOOKINGS_COLUMNS)
-LANDED_NAMES = [f.name for f in LANDED_SCHEMA.fields]
 PERIOD_KEYS = ["arrival_date_year", "arrival_date_month_num"]
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from innsight.operators.clean import trim_strings
 from innsight.operators.slicing import busiest_hotel, sample_bookings, slice_by_hotel, slice_by_year
-from innsight.plans.bronze import land
+from innsight.plans.bronze import bronze_frames, land
 from innsight.plans.gold import revenue_by_hotel_month
 from innsight.plans.silver import build_bookings_enriched
-from innsight.plans.bronze import bronze_frames
 from innsight.schemas import BOOKINGS_SCHEMA, COUNTRIES_SCHEMA, SILVER_SCHEMA
 from innsight.sources import csv, parquet, tables
 from innsight.sources.storage import run_folder

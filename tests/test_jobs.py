@@ -13,7 +13,7 @@ from innsight.operators.slicing import sample_bookings
 from innsight.plans import deliveries, gold, refresh, risk, silver, storage_jobs
 from innsight.plans.bronze import bronze_frames
 from innsight.quality import contract
-from innsight.schemas import BOOKINGS_SCHEMA, SILVER_SCHEMA
+from innsight.schemas import BOOKINGS_SCHEMA
 from innsight.sources import csv, parquet, tables
 
 

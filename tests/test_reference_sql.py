@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from innsight.plans import deliveries, gold, silver, steps, storage_jobs
+from innsight.plans import gold, silver, steps, storage_jobs
 from innsight.plans import bronze
 from innsight.plans.reference_sql import BY_QUERY
 
