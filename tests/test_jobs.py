@@ -227,3 +227,30 @@ def test_medallion_refresh_stops_at_first_failing_stage(spark, data_dir, scratch
     paths = refresh.lake_paths(scratch)
     assert all(os.path.exists(paths[t]) for t in refresh.STAGES[:3])
     assert not any(os.path.exists(paths[t]) for t in refresh.STAGES[3:])
+
+
+def test_quality_report_agrees_with_profile_and_audit(spark, data_dir, scratch):
+    from innsight.operators.clean import filter_audit
+    from innsight.plans.silver import typed_rows
+    from innsight.quality.profile import null_profile
+
+    b, c, h = bronze_frames(spark, f"{data_dir}/sf0.01")
+    res = silver.build_bookings_enriched(spark, b, c, h, f"{scratch}/silver", f"{scratch}/report")
+    rep = spark.read.json(res.report_path).collect()[0]
+    written = spark.read.parquet(f"{scratch}/silver")
+    assert rep.dataset == "bookings_enriched" and rep.total_rows == written.count() and rep.total_columns == 45
+    profile = {r.column: r.null_ratio for r in null_profile(written).collect()}
+    assert rep.null_ratio_per_column.asDict() == profile
+    assert [(f.name, f.type) for f in rep.schema] == [(f.name, f.dataType.simpleString()) for f in written.schema.fields]
+    audit = filter_audit(typed_rows(b)).collect()[0]
+    assert (rep.filters.no_guests_removed, rep.filters.negative_adr_removed) == (audit.no_guests_removed, audit.negative_adr_removed)
+
+
+def test_repartitioning_changes_no_kpi(spark, data_dir):
+    s = silver.silver_from_tables(spark, f"{data_dir}/sf0.01")
+    for build in (gold.revenue_by_hotel_month, gold.cancellation_by_segment, gold.top_countries_by_revenue, gold.guest_stay_profile_by_hotel):
+        a = [tuple(r) for r in build(s.repartition(3)).collect()]
+        b = [tuple(r) for r in build(s.repartition(11, "country")).collect()]
+        if build in (gold.guest_stay_profile_by_hotel,):
+            a, b = sorted(a, key=str), sorted(b, key=str)
+        assert a == b
