@@ -72,3 +72,39 @@ def land_rows(lines: DataFrame, null_token: str = NULL_TOKEN) -> DataFrame:
     rows = csv_scan_typed(lines, null_token)
     text = {n for n, t in BOOKINGS_COLUMNS if t == "string"}
     return rows.select(*LINEAGE_COLUMNS, *[trim_spaces(F.col(n)).alias(n) if n in text else F.col(n) for n, _ in BOOKINGS_COLUMNS])
+
+
+def _lines_of_files(files: DataFrame, root: str) -> DataFrame:
+    """Split whole-file rows (``value`` plus file metadata) into numbered lines.
+
+    file_name is the path below ``root``; received_at is the file's
+    modification time. A final line break does not start another line.
+    """
+    marker = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    name = F.substring_index(path, marker, -1)
+    split = files.select(
+        name.alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.posexplode(F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
+    )
+    return split.select("file_name", (F.col("pos") + 1).cast("int").alias("line_number"), "line", "received_at")
+
+
+def read_delivered_csv(spark, root: str, pattern: str = "*/*.csv") -> DataFrame:
+    """Delivered CSV files under ``root`` as a line table, for batch jobs.
+
+    Each file is read whole, so its lines keep their numbers; a delivered file
+    is the unit of work and is not split across tasks.
+    """
+    files = spark.read.format("text").option("wholetext", "true").load(f"{root.rstrip('/')}/{pattern}")
+    return _lines_of_files(files.select("value", "_metadata"), root)
+
+
+def stream_delivered_csv(spark, root: str, pattern: str = "*/*.csv", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delivered CSV files arriving under ``root`` as a stream of line rows."""
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(f"{root.rstrip('/')}/{pattern}")
+    return _lines_of_files(files.select("value", "_metadata"), root)

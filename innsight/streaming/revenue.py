@@ -59,9 +59,12 @@ def start_revenue_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str = "1 minute",
+    csv_files: bool = False,
 ) -> StreamingQuery:
-    """Start maintaining monthly hotel revenue at ``gold_path`` from delivered files."""
-    groups = revenue_groups(passing_rows(delivered_lines(spark, landing_dir, max_files_per_trigger), countries, hotels))
+    """Start maintaining monthly hotel revenue at ``gold_path`` from delivered files
+    (Parquet line tables, or the CSV files themselves with ``csv_files``)."""
+    lines = delivered_lines(spark, landing_dir, max_files_per_trigger, csv_files)
+    groups = revenue_groups(passing_rows(lines, countries, hotels))
     writer = (
         groups.writeStream.outputMode("complete")
         .foreachBatch(publish(gold_path))

@@ -60,3 +60,27 @@ def test_revenue_stream_equals_batch_over_passing_rows(spark, data_dir, scratch)
     passing = deliveries.checked_delivery(landed, countries, hotels).filter(F.size("failed_checks") == 0)
     batch = [tuple(r) for r in gold.revenue_by_hotel_month(passing).collect()]
     assert streamed == batch
+
+
+def test_landing_stream_reads_delivered_csv_files(spark, data_dir, scratch):
+    import pyarrow.parquet as pq
+
+    folder = f"{data_dir}/sf0.001"
+    rows = pq.read_table(f"{folder}/booking_files.parquet").to_pylist()
+    files = {}
+    for r in sorted(rows, key=lambda r: (r["file_name"], r["line_number"])):
+        files.setdefault(r["file_name"], []).append(r["line"])
+    landing, bronze, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
+    names = sorted(files)
+    for wave in (names[: len(names) // 2], names[len(names) // 2 :]):
+        for name in wave:
+            os.makedirs(os.path.dirname(f"{landing}/{name}"), exist_ok=True)
+            with open(f"{landing}/{name}", "w", encoding="utf-8", newline="") as out:
+                out.write("\n".join(files[name]) + "\n")
+        start_landing(spark, landing, bronze, ckpt, csv_files=True, max_files_per_trigger=2).awaitTermination()
+    streamed = sorted(map(str, deliveries.read_landed(spark, bronze).collect()))
+    batch = sorted(map(str, line_files.land_rows(tables.load(spark, folder, "booking_files")).collect()))
+    assert streamed == batch
+    from_files = line_files.read_delivered_csv(spark, landing).select("file_name", "line_number", "line")
+    stored = tables.load(spark, folder, "booking_files").select("file_name", "line_number", "line")
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, stored.collect()))
