@@ -154,6 +154,31 @@ SELECT count(*) AS rows_in,
 FROM filled"""
 QUARANTINE_REJECTS_SQL = f"WITH {FILLED_CTE} SELECT *, {_REASON} AS reject_reason FROM filled WHERE {_REASON} IS NOT NULL"
 
+CAST_COLUMNS_SQL = f"WITH {FILLED_CTE} SELECT * FROM typed"
+STAY_TOTALS_SQL = f"""WITH {FILLED_CTE}
+SELECT stays_in_weekend_nights, stays_in_week_nights, adults, children, babies,
+  CAST(stays_in_weekend_nights + stays_in_week_nights AS INTEGER) AS total_nights,
+  CAST(adults + children + babies AS INTEGER) AS total_guests
+FROM typed"""
+BOOKING_FLAGS_SQL = f"""WITH {FILLED_CTE}
+SELECT children, babies, stays_in_weekend_nights, stays_in_week_nights,
+  CASE WHEN children > 0 OR babies > 0 THEN 1 ELSE 0 END AS is_family,
+  CASE WHEN stays_in_weekend_nights + stays_in_week_nights > 7 THEN 1 ELSE 0 END AS is_long_stay
+FROM typed"""
+BOOKING_REVENUE_SQL = f"""WITH {FILLED_CTE}
+SELECT is_canceled, adr, stays_in_weekend_nights, stays_in_week_nights,
+  CASE WHEN is_canceled = 0 THEN adr * (stays_in_weekend_nights + stays_in_week_nights) ELSE 0.0 END AS revenue
+FROM typed"""
+ENRICH_COUNTRIES_SQL = f"""WITH {FILLED_CTE},
+dim_c AS (SELECT trim(country_code, ' ') AS code, trim(country_name, ' ') AS country_name, trim(continent, ' ') AS continent FROM countries)
+SELECT f.*, c.country_name, c.continent FROM filled f LEFT JOIN dim_c c ON f.country = c.code"""
+ENRICH_HOTELS_SQL = f"""WITH {FILLED_CTE},
+dim_h AS (SELECT trim(hotel_name, ' ') AS name, trim(city, ' ') AS hotel_city, star_rating AS hotel_star_rating, opened_year AS hotel_opened_year FROM hotels)
+SELECT f.*, h.hotel_city, h.hotel_star_rating, h.hotel_opened_year FROM filled f LEFT JOIN dim_h h ON f.hotel = h.name"""
+SLICE_BY_HOTEL_SQL = f"""WITH bronze AS (SELECT {_trimmed()} FROM bookings),
+busiest AS (SELECT hotel FROM bronze WHERE hotel IS NOT NULL GROUP BY hotel ORDER BY count(*) DESC, hotel LIMIT 1)
+SELECT b.* FROM bronze b JOIN busiest USING (hotel)"""
+
 LOOKUP_KEY_GUARD_SQL = """
 SELECT 'countries' AS dimension, trim(country_code, ' ') AS key, count(*) AS occurrences
 FROM countries WHERE country_code IS NOT NULL GROUP BY 2 HAVING count(*) > 1
@@ -162,7 +187,8 @@ SELECT 'hotels', trim(hotel_name, ' '), count(*)
 FROM hotels WHERE hotel_name IS NOT NULL GROUP BY 2 HAVING count(*) > 1
 """
 
-REVENUE_BY_HOTEL_MONTH_SQL = f"""WITH {SILVER_CTE}
+def _revenue_sql(where: str = "") -> str:
+    return f"""WITH {SILVER_CTE}
 SELECT hotel, arrival_date_year, arrival_date_month_num,
   count(*) AS total_bookings,
   count(*) FILTER (WHERE is_canceled = 0) AS effective_bookings,
@@ -171,9 +197,13 @@ SELECT hotel, arrival_date_year, arrival_date_month_num,
   {money_mean('CASE WHEN is_canceled = 0 THEN adr END')} AS avg_adr,
   CAST(coalesce(sum(CASE WHEN is_canceled = 0 THEN total_nights END), 0) AS BIGINT) AS total_nights_sold,
   {ratio('sum(is_canceled)', 'count(*)')} AS cancellation_rate
-FROM silver GROUP BY ALL
+FROM silver {where} GROUP BY ALL
 ORDER BY hotel NULLS FIRST, arrival_date_year NULLS FIRST, arrival_date_month_num NULLS FIRST"""
 
+
+REVENUE_BY_HOTEL_MONTH_SQL = _revenue_sql()
+REVENUE_BY_HOTEL_MONTH_FOR_YEAR_SQL = _revenue_sql("WHERE arrival_date_year = 2016")
+
 CANCELLATION_BY_SEGMENT_SQL = f"""WITH {SILVER_CTE}
 SELECT market_segment, distribution_channel, customer_type,
   count(*) AS total_bookings,
@@ -292,4 +322,12 @@ BY_QUERY = {
     "ordered_output": ORDERED_OUTPUT_SQL,
     "null_profile": NULL_PROFILE_SQL,
     "partitioned_silver": BOOKINGS_ENRICHED_SQL,
+    "cast_columns": CAST_COLUMNS_SQL,
+    "stay_totals": STAY_TOTALS_SQL,
+    "booking_flags": BOOKING_FLAGS_SQL,
+    "booking_revenue": BOOKING_REVENUE_SQL,
+    "enrich_countries": ENRICH_COUNTRIES_SQL,
+    "enrich_hotels": ENRICH_HOTELS_SQL,
+    "slice_by_hotel": SLICE_BY_HOTEL_SQL,
+    "revenue_by_hotel_month_for_year": REVENUE_BY_HOTEL_MONTH_FOR_YEAR_SQL,
 }

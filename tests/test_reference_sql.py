@@ -39,10 +39,18 @@ QUERIES = {
     "ordered_output": gold.ordered_output_from_tables,
     "null_profile": steps.null_profile_from_tables,
     "partitioned_silver": silver.partitioned_silver_from_tables,
+    "cast_columns": steps.cast_columns_from_tables,
+    "stay_totals": steps.stay_totals_from_tables,
+    "booking_flags": steps.booking_flags_from_tables,
+    "booking_revenue": steps.booking_revenue_from_tables,
+    "enrich_countries": steps.enrich_countries_from_tables,
+    "enrich_hotels": steps.enrich_hotels_from_tables,
+    "slice_by_hotel": storage_jobs.slice_by_hotel_from_tables,
+    "revenue_by_hotel_month_for_year": storage_jobs.revenue_by_hotel_month_for_year_from_tables,
 }
 # Jobs behind the silver gate stop on the odd tables by design.
-GATED = {"bookings_enriched", "partitioned_silver"}
-ORDERED = {"revenue_by_hotel_month", "cancellation_by_segment", "top_countries_by_revenue", "top_k", "ordered_output"}
+GATED = {"bookings_enriched", "partitioned_silver", "revenue_by_hotel_month_for_year"}
+ORDERED = {"revenue_by_hotel_month", "revenue_by_hotel_month_for_year", "cancellation_by_segment", "top_countries_by_revenue", "top_k", "ordered_output"}
 
 
 def duck(folder, sql):
