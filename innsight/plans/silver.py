@@ -93,10 +93,10 @@ def build_bookings_enriched(
     silver = silver_rows(bookings, countries, hotels, audit=audit)
     gate = silver.agg(
         F.count(F.lit(1)).alias("rows"),
-        *contract_measures(silver),
+        *contract.check_measures(silver),
         *[F.count_if(profile.missing_value(f)).alias(f"m{i}") for i, f in enumerate(silver.schema.fields)],
     ).collect()[0]
-    violations = _violations(silver, gate)
+    violations = contract.violations_from(silver, gate, gate["rows"])
     if violations:
         raise contract.ContractViolation(violations)
     filters = {k: int(v) for k, v in audit.get.items() if k in ("no_guests_removed", "negative_adr_removed")}
@@ -107,18 +107,6 @@ def build_bookings_enriched(
     return SilverResult(rows=int(gate["rows"]), filters=filters, report_path=report_path)
 
 
-def contract_measures(df: DataFrame) -> list:
-    checks = [c for c in contract.value_checks(df.schema) if c.column in df.columns]
-    return [F.count_if(c.fails(F.col(c.column))).alias(f"c{i}") for i, c in enumerate(checks)]
-
-
-def _violations(df: DataFrame, gate) -> list[tuple[str, str, int]]:
-    checks = [c for c in contract.value_checks(df.schema) if c.column in df.columns]
-    found = [(c, t, int(gate["rows"])) for c, t, _ in contract.schema_mismatches(df.schema)]
-    found += [(c.column, c.check, int(gate[f"c{i}"])) for i, c in enumerate(checks) if gate[f"c{i}"]]
-    return sorted(found)
-
-
 def bookings_enriched_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Run the silver job on the stored tables into a fresh folder; read it back."""
     root = run_folder(spark, "silver")

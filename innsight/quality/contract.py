@@ -171,6 +171,25 @@ def contract_violations(df: DataFrame, year_range: tuple[int, int] = RANGES["arr
     return out.select("column", "check", F.col("violations").cast("bigint")).filter(F.col("violations") > 0)
 
 
+def check_measures(df: DataFrame, year_range: tuple[int, int] = RANGES["arrival_date_year"]) -> list[Column]:
+    """Aggregate expressions c0, c1, ... counting violations of each value check
+    present in ``df``, for combining with other measures in one pass."""
+    checks = [c for c in value_checks(df.schema, year_range) if c.column in df.columns]
+    return [F.count_if(c.fails(F.col(c.column))).alias(f"c{i}") for i, c in enumerate(checks)]
+
+
+def violations_from(
+    df: DataFrame, measures, rows: int, year_range: tuple[int, int] = RANGES["arrival_date_year"]
+) -> list[tuple[str, str, int]]:
+    """(column, check, violations) of every failing check, from the collected
+    values of ``check_measures`` and the row count; type checks come from the schema."""
+    checks = [c for c in value_checks(df.schema, year_range) if c.column in df.columns]
+    found = [(c, TYPE_CHECK, int(rows)) for c, _, _ in schema_mismatches(df.schema)]
+    found += [(c, NOT_NULL_CHECK, int(rows)) for c in NOT_NULL if c not in df.columns and rows]
+    found += [(c.column, c.check, int(measures[f"c{i}"])) for i, c in enumerate(checks) if measures[f"c{i}"]]
+    return sorted(found)
+
+
 class ContractViolation(RuntimeError):
     """Raised to stop a job whose output breaks the contract."""
 
