@@ -291,6 +291,22 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
     for n, t in BOOKINGS_COLUMNS
 )
 
+DUPLICATE_DELIVERIES_SQL = """
+WITH files AS (
+  SELECT file_name, min(received_at) AS received_at, count(*) AS lines,
+    string_agg(CAST(line_number AS VARCHAR) || chr(31) || line, chr(30) ORDER BY line_number) AS content
+  FROM booking_files GROUP BY file_name
+),
+ranked AS (
+  SELECT *, first_value(file_name) OVER w AS original_file_name, first_value(received_at) OVER w AS original_received_at,
+    count(*) OVER (PARTITION BY content) AS copies
+  FROM files
+  WINDOW w AS (PARTITION BY content ORDER BY received_at, file_name)
+)
+SELECT file_name, received_at, original_file_name, original_received_at, CAST(lines AS BIGINT) AS lines
+FROM ranked WHERE copies > 1 AND file_name <> original_file_name
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "bookings_enriched": BOOKINGS_ENRICHED_SQL,
@@ -330,4 +346,5 @@ BY_QUERY = {
     "enrich_hotels": ENRICH_HOTELS_SQL,
     "slice_by_hotel": SLICE_BY_HOTEL_SQL,
     "revenue_by_hotel_month_for_year": REVENUE_BY_HOTEL_MONTH_FOR_YEAR_SQL,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
 }

@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 import os
 import tempfile
@@ -35,6 +36,8 @@ def scratch(tmp_path):
 
 
 def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
