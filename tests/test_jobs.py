@@ -254,3 +254,21 @@ def test_repartitioning_changes_no_kpi(spark, data_dir):
         if build in (gold.guest_stay_profile_by_hotel,):
             a, b = sorted(a, key=str), sorted(b, key=str)
         assert a == b
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_audit_law_and_kpi_totals_agree(spark, data_dir, scale):
+    from innsight.operators.clean import filter_audit, filter_invalid, quarantine_rejects
+    from innsight.plans.silver import typed_rows
+
+    b, c, h = bronze_frames(spark, f"{data_dir}/{scale}")
+    filled = typed_rows(b)
+    audit = filter_audit(filled).collect()[0]
+    assert audit.rows_in == audit.rows_kept + audit.no_guests_removed + audit.negative_adr_removed == b.count()
+    assert filter_invalid(filled).count() == audit.rows_kept
+    reasons = {r[0]: r[1] for r in quarantine_rejects(filled).groupBy("reject_reason").count().collect()}
+    assert reasons.get("no_guests", 0) == audit.no_guests_removed and reasons.get("negative_adr", 0) == audit.negative_adr_removed
+    s = silver.silver_rows(b, c, h)
+    g1 = gold.revenue_by_hotel_month(s).agg(F.sum("total_bookings"), F.sum("cancelled_bookings")).collect()[0]
+    g2 = gold.cancellation_by_segment(s).agg(F.sum("total_bookings"), F.sum("cancelled_bookings")).collect()[0]
+    assert tuple(g1) == tuple(g2) and g1[0] == s.count()
