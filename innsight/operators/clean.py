@@ -50,10 +50,27 @@ def cast_columns(df: DataFrame, lenient: bool = False) -> DataFrame:
         if name == "reservation_status_date":
             changes[name] = parse_status_date(col)
         elif typ == "int":
-            changes[name] = col.try_cast("int") if lenient else col.cast("int")
+            changes[name] = col.try_cast("int") if lenient else _strict_int(col, name, df.schema[name].dataType)
     return df.withColumns(changes) if changes else df
 
 
+_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
+
+
+def _strict_int(col: Column, name: str, dtype: T.DataType) -> Column:
+    """Cast to int dropping any fraction; a NaN or out-of-range value fails the
+    job whatever the session's ANSI setting."""
+    if isinstance(dtype, T.IntegerType):
+        return col
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType, T.LongType)):
+        bad = (col < _INT_MIN) | (col >= _INT_MAX + 1)
+        if isinstance(dtype, (T.FloatType, T.DoubleType)):
+            bad = bad | F.isnan(col)
+        message = F.lit(f"{name}: value cannot be cast to int: ").cast("string")
+        return F.when(bad, F.raise_error(F.concat(message, col.cast("string")))).otherwise(col.cast("int"))
+    return col.cast("int")
+
+
 def fill_defaults(df: DataFrame) -> DataFrame:
     """Null children -> 0 and null country -> UNK; nothing else changes."""
     changes = {}
