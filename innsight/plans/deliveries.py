@@ -1,9 +1,13 @@
 """Delivered reservation files: landing, row-level validation and silver updates.
 
 Delivered CSV files arrive as line tables (file_name, line_number, line,
-received_at). Landed bronze rows keep file_name and line_number as lineage and
-are stored one folder per file, so landing a file again replaces exactly its
-own rows (dynamic partition overwrite) and never touches other files.
+received_at). Landed bronze rows keep file_name and line_number as lineage.
+The bronze table is partitioned by the UTC day of receipt and a hash bucket of
+the file name, so partitions grow with days, not with files. Landing a set of
+files rewrites only the partitions that receive them or already hold rows of
+them: each such partition keeps its other files' rows and gets the new rows
+of these files, with a dynamic partition overwrite. Landing the same files
+again therefore replaces their rows, and never touches other partitions.
 """
 
 from __future__ import annotations
@@ -27,21 +31,67 @@ LANDED_SCHEMA = struct([("file_name", "string"), ("line_number", "int")] + BOOKI
 PERIOD_KEYS = ["arrival_date_year", "arrival_date_month_num"]
 
 
-def land_booking_files(lines: DataFrame, bronze_path: str) -> int:
+LANDING_BUCKETS = 64
+LANDING_PARTITIONS = ["received_date", "file_bucket"]
+
+
+def _file_bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("file_name")), F.lit(buckets)).cast("int")
+
+
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
+            return None
+        raise
+
+
+def land_booking_files(lines: DataFrame, bronze_path: str, buckets: int = LANDING_BUCKETS) -> int:
     """Land delivered files as bronze rows, replacing earlier rows of the same files.
 
-    Returns the number of rows written.
+    Returns the number of rows landed for these files.
     """
     from pyspark.sql import Observation
 
+    spark = lines.sparkSession
     obs = Observation("landed_lines")
-    rows = line_files.land_rows(lines).observe(obs, F.count(F.lit(1)).alias("rows"))
-    parquet.write_parquet(rows, bronze_path, partition_by=["file_name"], dynamic=True)
+    rows = line_files.land_rows(lines, keep=[*LINEAGE_COLUMNS, "received_at"])
+    # The UTC day of receipt, independent of the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int"))
+    keyed = (
+        rows.withColumns({"received_date": day, "file_bucket": _file_bucket(buckets)})
+        .drop("received_at")
+        .observe(obs, F.count(F.lit(1)).alias("rows"))
+    )
+    old = _existing(spark, bronze_path)
+    if old is not None:
+        files = lines.select("file_name").distinct()
+        buckets_hit = files.select(_file_bucket(buckets).alias("file_bucket")).distinct()
+        # Partitions holding rows of these files, found within their buckets only.
+        earlier = (
+            old.join(sized_broadcast(buckets_hit), "file_bucket", "left_semi")
+            .join(sized_broadcast(files), "file_name", "left_semi")
+            .select(*LANDING_PARTITIONS)
+        )
+        new_parts = lines.select(
+            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int")).alias("received_date"),
+            _file_bucket(buckets).alias("file_bucket"),
+        )
+        touched = new_parts.unionByName(earlier).distinct()
+        kept = old.join(sized_broadcast(touched), LANDING_PARTITIONS, "left_semi").join(
+            sized_broadcast(files), "file_name", "left_anti"
+        )
+        keyed = keyed.unionByName(kept.select(*keyed.columns))
+    parquet.write_parquet(keyed, bronze_path, partition_by=LANDING_PARTITIONS, dynamic=True)
     return int(obs.get["rows"])
 
 
 def read_landed(spark: SparkSession, bronze_path: str) -> DataFrame:
-    return parquet.read_partitioned(spark, bronze_path, LANDED_SCHEMA)
+    """The landed bronze rows with file_name, line_number and the 32 columns."""
+    stored = spark.read.parquet(bronze_path)
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in LANDED_SCHEMA.fields])
 
 
 def delivered_silver(landed: DataFrame, countries: DataFrame, hotels: DataFrame) -> DataFrame:

@@ -67,11 +67,11 @@ def csv_scan_typed(lines: DataFrame, null_token: str = NULL_TOKEN) -> DataFrame:
     return parse_fields(data_lines(lines), BOOKINGS_COLUMNS, null_token)
 
 
-def land_rows(lines: DataFrame, null_token: str = NULL_TOKEN) -> DataFrame:
+def land_rows(lines: DataFrame, null_token: str = NULL_TOKEN, keep: list[str] = LINEAGE_COLUMNS) -> DataFrame:
     """Bronze rows of delivered files: typed rows with every text value trimmed."""
-    rows = csv_scan_typed(lines, null_token)
+    rows = parse_fields(data_lines(lines), BOOKINGS_COLUMNS, null_token, keep)
     text = {n for n, t in BOOKINGS_COLUMNS if t == "string"}
-    return rows.select(*LINEAGE_COLUMNS, *[trim_spaces(F.col(n)).alias(n) if n in text else F.col(n) for n, _ in BOOKINGS_COLUMNS])
+    return rows.select(*keep, *[trim_spaces(F.col(n)).alias(n) if n in text else F.col(n) for n, _ in BOOKINGS_COLUMNS])
 
 
 def _lines_of_files(files: DataFrame, root: str) -> DataFrame:

@@ -85,3 +85,26 @@ def test_header_copies_and_empty_lines_give_no_rows(spark):
     assert first.hotel == "Hotel A, Beach" and first.children is None and first.agent is None and first.adr == 99.5
     assert got[("f1.csv", 5)].lead_time is None and got[("f1.csv", 5)].adults is None
     assert got[("f2.csv", 2)].reservation_status_date == "2016-07-04"
+
+
+def test_relanding_a_corrected_file_replaces_only_its_rows(spark, scratch):
+    # Made-up deliveries: a.csv and b.csv on one day, then a corrected a.csv on a later day.
+    header = ",".join(n for n, _ in BOOKINGS_COLUMNS)
+
+    def line(hotel, lead):
+        return f"{hotel},0,{lead},2016,July,27,1,1,2,2,0,0,BB,PRT,Direct,Direct,0,0,0,A,A,0,No Deposit,NULL,NULL,0,Transient,99.5,0,1,Check-Out,2016-07-04"
+
+    def files(rows):
+        return spark.createDataFrame(rows, "file_name string, line_number int, line string, received_at timestamp")
+
+    import datetime as dt
+
+    day1, day2 = dt.datetime(2017, 1, 5, 10), dt.datetime(2017, 3, 9, 23, 30)
+    first = files([("a.csv", 1, header, day1), ("a.csv", 2, line("H1", 10), day1), ("a.csv", 3, line("H1", 11), day1),
+                   ("b.csv", 1, header, day1), ("b.csv", 2, line("H2", 20), day1)])
+    path = f"{scratch}/bronze"
+    assert deliveries.land_booking_files(first, path, buckets=1) == 3
+    corrected = files([("a.csv", 1, header, day2), ("a.csv", 2, line("H1", 99), day2)])
+    assert deliveries.land_booking_files(corrected, path, buckets=1) == 1
+    got = sorted((r.file_name, r.line_number, r.lead_time) for r in deliveries.read_landed(spark, path).collect())
+    assert got == [("a.csv", 2, 99), ("b.csv", 2, 20)]
