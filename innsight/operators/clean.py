@@ -42,6 +42,9 @@ def cast_columns(df: DataFrame, lenient: bool = False) -> DataFrame:
     other int columns are cast to int and the status date is parsed.
     """
     present = set(df.columns)
+    # Under ANSI mode (Spark's default) a plain cast already fails on NaN and
+    # overflow; otherwise the check is spelled out.
+    ansi = df.sparkSession.conf.get("spark.sql.ansi.enabled", "true").lower() == "true"
     changes: dict[str, Column] = {}
     for name, typ in TYPED_BOOKINGS_COLUMNS:
         if name not in present:
@@ -50,7 +53,12 @@ def cast_columns(df: DataFrame, lenient: bool = False) -> DataFrame:
         if name == "reservation_status_date":
             changes[name] = parse_status_date(col)
         elif typ == "int":
-            changes[name] = col.try_cast("int") if lenient else _strict_int(col, name, df.schema[name].dataType)
+            if lenient:
+                changes[name] = col.try_cast("int")
+            elif ansi:
+                changes[name] = col.cast("int")
+            else:
+                changes[name] = _strict_int(col, name, df.schema[name].dataType)
     return df.withColumns(changes) if changes else df
 
 
@@ -59,7 +67,7 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 def _strict_int(col: Column, name: str, dtype: T.DataType) -> Column:
     """Cast to int dropping any fraction; a NaN or out-of-range value fails the
-    job whatever the session's ANSI setting."""
+    job even with ANSI mode off."""
     if isinstance(dtype, T.IntegerType):
         return col
     if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType, T.LongType)):
