@@ -5,8 +5,13 @@ against the contract as in batch validation; only passing rows count. A
 streaming aggregate keeps one state row per (hotel, year, month) in the state
 store, so files arriving months late still update their old months and
 nothing is dropped for lateness. State and source progress share one
-checkpoint, so a restart neither loses nor double counts a file. After every
-micro-batch the full, rounded and ordered table replaces the gold table.
+checkpoint, so a restart neither loses nor double counts a file.
+
+The query runs in update mode: each micro-batch emits only the groups it
+changed, with their final rounded measures. The gold table is partitioned by
+arrival year, and a batch rewrites only the years it touched, keeping their
+unchanged groups (dynamic partition overwrite). A replayed batch emits the
+same groups and gives the same table; other years are never rewritten.
 
 Header lines are removed by position (line 1) and emptiness; a header repeated
 later in a file parses to a row without numbers, which the validity filter
@@ -19,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from innsight.plans.gold import order_revenue, revenue_groups
+from innsight.operators.lookup import sized_broadcast
+from innsight.plans.gold import REVENUE_KEYS, order_revenue, revenue_groups
 from innsight.plans.silver import silver_rows
 from innsight.quality import contract
 from innsight.schemas import BOOKINGS_COLUMNS, LINEAGE_COLUMNS
@@ -28,6 +34,12 @@ from innsight.sources import line_files, parquet
 from innsight.streaming.landing import delivered_lines
 
 
+REVENUE_COLUMNS = [
+    "hotel", "arrival_date_year", "arrival_date_month_num", "total_bookings", "effective_bookings",
+    "cancelled_bookings", "total_revenue", "avg_adr", "total_nights_sold", "cancellation_rate",
+]
+
+
 def passing_rows(lines: DataFrame, countries: DataFrame, hotels: DataFrame) -> DataFrame:
     """Silver rows of delivered lines that pass every value check (stream-safe)."""
     body = lines.filter((F.col("line_number") != 1) & (F.col("line") != ""))
@@ -40,11 +52,40 @@ def passing_rows(lines: DataFrame, countries: DataFrame, hotels: DataFrame) -> D
     return checked.filter(F.size(contract.FAILED_CHECKS) == 0)
 
 
+GOLD_PARTITION = "arrival_date_year"
+
+
+def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
+    """The maintained gold table, with its columns in order and sorted."""
+    stored = spark.read.parquet(gold_path)
+    return order_revenue(stored.select(*[F.col(c) for c in REVENUE_COLUMNS]))
+
+
+def merge_updates(updates: DataFrame, gold_path: str) -> None:
+    """Merge updated groups into the gold table, rewriting only their years."""
+    spark = updates.sparkSession
+    try:
+        old = spark.read.parquet(gold_path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err).lower():
+            raise
+        old = None
+    merged = updates.select(*REVENUE_COLUMNS)
+    if old is not None:
+        years = sized_broadcast(updates.select(GOLD_PARTITION).distinct())
+        keys = sized_broadcast(updates.select(*REVENUE_KEYS))
+        same_year = old.join(years, old[GOLD_PARTITION].eqNullSafe(years[GOLD_PARTITION]), "left_semi")
+        cond = [same_year[k].eqNullSafe(keys[k]) for k in REVENUE_KEYS]
+        kept = same_year.join(keys, cond[0] & cond[1] & cond[2], "left_anti")
+        merged = merged.unionByName(kept.select(*REVENUE_COLUMNS))
+    parquet.write_parquet(merged, gold_path, partition_by=[GOLD_PARTITION], dynamic=True)
+
+
 def publish(gold_path: str):
-    """foreachBatch handler: replace the gold table with the complete result."""
+    """foreachBatch handler: merge the batch's updated groups into the gold table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parquet.write_parquet(order_revenue(batch), gold_path)
+        merge_updates(batch, gold_path)
 
     return handle
 
@@ -66,7 +107,7 @@ def start_revenue_stream(
     lines = delivered_lines(spark, landing_dir, max_files_per_trigger, csv_files)
     groups = revenue_groups(passing_rows(lines, countries, hotels))
     writer = (
-        groups.writeStream.outputMode("complete")
+        groups.writeStream.outputMode("update")
         .foreachBatch(publish(gold_path))
         .option("checkpointLocation", checkpoint_path)
     )

@@ -10,7 +10,7 @@ from innsight.plans.bronze import bronze_frames
 from innsight.schemas import BOOKING_FILES_SCHEMA
 from innsight.sources import line_files, tables
 from innsight.streaming.landing import start_landing
-from innsight.streaming.revenue import start_revenue_stream
+from innsight.streaming.revenue import read_gold, start_revenue_stream
 
 WAVES = 3
 
@@ -55,7 +55,7 @@ def test_revenue_stream_equals_batch_over_passing_rows(spark, data_dir, scratch)
         start_revenue_stream(spark, landing, countries, hotels, gold_path, ckpt, max_files_per_trigger=2).awaitTermination()
         if wave == 1:
             forget_last_commit(ckpt)
-    streamed = [tuple(r) for r in gold.order_revenue(spark.read.parquet(gold_path)).collect()]
+    streamed = [tuple(r) for r in read_gold(spark, gold_path).collect()]
     landed = line_files.land_rows(tables.load(spark, folder, "booking_files"))
     passing = deliveries.checked_delivery(landed, countries, hotels).filter(F.size("failed_checks") == 0)
     batch = [tuple(r) for r in gold.revenue_by_hotel_month(passing).collect()]
