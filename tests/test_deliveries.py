@@ -108,3 +108,39 @@ def test_relanding_a_corrected_file_replaces_only_its_rows(spark, scratch):
     assert deliveries.land_booking_files(corrected, path, buckets=1) == 1
     got = sorted((r.file_name, r.line_number, r.lead_time) for r in deliveries.read_landed(spark, path).collect())
     assert got == [("a.csv", 2, 99), ("b.csv", 2, 20)]
+
+
+def test_contract_checks_match_python_counts(spark, data_dir):
+    from innsight.plans.bronze import bronze_frames
+    from innsight.quality import contract
+
+    folder = f"{data_dir}/sf0.01"
+    _, c, h = bronze_frames(spark, folder)
+    rows = deliveries.delivered_silver(line_files.land_rows(tables.load(spark, folder, "booking_files")), c, h)
+    data = [r.asDict() for r in rows.collect()]
+
+    def missing(v):
+        return v is None or (isinstance(v, float) and math.isnan(v))
+
+    def below(v, lo):
+        return v is not None and not (isinstance(v, float) and math.isnan(v)) and v < lo
+
+    expected = {(col, "not null"): sum(missing(r[col]) for r in data) for col in contract.NOT_NULL}
+    for col in contract.NON_NEGATIVE:
+        expected[(col, ">= 0")] = sum(below(r[col], 0) for r in data)
+    expected[("total_guests", "> 0")] = sum(r["total_guests"] is not None and r["total_guests"] <= 0 for r in data)
+    for col, (lo, hi) in contract.RANGES.items():
+        expected[(col, f"between {lo} and {hi}")] = sum(
+            r[col] is not None and (isinstance(r[col], float) and math.isnan(r[col]) or r[col] < lo or r[col] > hi) for r in data
+        )
+    for col in contract.FLAG_COLUMNS:
+        expected[(col, "in {0, 1}")] = sum(r[col] is not None and r[col] not in (0, 1) for r in data)
+    expected[("booking_status", "in {Canceled, NoShow, CheckedOut}")] = sum(
+        r["booking_status"] is not None and r["booking_status"] not in contract.BOOKING_STATUSES for r in data
+    )
+    got = {}
+    for check in (contract.check_not_null, contract.check_bounds, contract.check_domain):
+        got.update({(r.column, r.check): r.violations for r in check(rows).collect()})
+    assert got == expected
+    failing = {(r.column, r.check): r.violations for r in contract.contract_violations(rows).collect()}
+    assert failing == {k: v for k, v in expected.items() if v}
