@@ -191,9 +191,13 @@ def top_hotels_by_revenue(silver: DataFrame, k: int = TOP_HOTELS) -> DataFrame:
 
 
 def write_gold(df: DataFrame, path: str) -> int:
-    """Write a gold table as compressed Parquet, replacing it; returns its row count."""
-    parquet.write_parquet(df, path)
-    return df.sparkSession.read.parquet(path).count()
+    """Write a gold table as compressed Parquet, replacing it; returns its row count,
+    observed during the write."""
+    from pyspark.sql import Observation
+
+    obs = Observation("gold_rows")
+    parquet.write_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    return int(obs.get["rows"])
 
 
 # Entry points over stored tables: silver is built lazily, so each KPI is one
