@@ -272,3 +272,13 @@ def test_audit_law_and_kpi_totals_agree(spark, data_dir, scale):
     g1 = gold.revenue_by_hotel_month(s).agg(F.sum("total_bookings"), F.sum("cancelled_bookings")).collect()[0]
     g2 = gold.cancellation_by_segment(s).agg(F.sum("total_bookings"), F.sum("cancelled_bookings")).collect()[0]
     assert tuple(g1) == tuple(g2) and g1[0] == s.count()
+
+
+def test_kpi_scans_are_pruned_and_filtered_at_the_source(spark, data_dir):
+    df = gold.top_countries_by_revenue_from_tables(spark, f"{data_dir}/sf0.01")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(is_canceled), EqualTo(is_canceled,0)]" in plan
+    bookings_scan = [line for line in plan.splitlines() if "bookings.parquet" in line][0]
+    read_schema = bookings_scan.split("ReadSchema: struct<")[1]
+    assert "market_segment" not in read_schema and "reservation_status_date" not in read_schema
+    assert "Python" not in plan
