@@ -39,13 +39,9 @@ def _file_bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("file_name")), F.lit(buckets)).cast("int")
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
-            return None
-        raise
+def _receipt_day():
+    """The UTC day of receipt, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int"))
 
 
 def land_booking_files(lines: DataFrame, bronze_path: str, buckets: int = LANDING_BUCKETS) -> int:
@@ -58,14 +54,12 @@ def land_booking_files(lines: DataFrame, bronze_path: str, buckets: int = LANDIN
     spark = lines.sparkSession
     obs = Observation("landed_lines")
     rows = line_files.land_rows(lines, keep=[*LINEAGE_COLUMNS, "received_at"])
-    # The UTC day of receipt, independent of the session time zone.
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int"))
     keyed = (
-        rows.withColumns({"received_date": day, "file_bucket": _file_bucket(buckets)})
+        rows.withColumns({"received_date": _receipt_day(), "file_bucket": _file_bucket(buckets)})
         .drop("received_at")
         .observe(obs, F.count(F.lit(1)).alias("rows"))
     )
-    old = _existing(spark, bronze_path)
+    old = parquet.read_if_exists(spark, bronze_path)
     if old is not None:
         files = lines.select("file_name").distinct()
         buckets_hit = files.select(_file_bucket(buckets).alias("file_bucket")).distinct()
@@ -75,10 +69,7 @@ def land_booking_files(lines: DataFrame, bronze_path: str, buckets: int = LANDIN
             .join(sized_broadcast(files), "file_name", "left_semi")
             .select(*LANDING_PARTITIONS)
         )
-        new_parts = lines.select(
-            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int")).alias("received_date"),
-            _file_bucket(buckets).alias("file_bucket"),
-        )
+        new_parts = lines.select(_receipt_day().alias("received_date"), _file_bucket(buckets).alias("file_bucket"))
         touched = new_parts.unionByName(earlier).distinct()
         kept = old.join(sized_broadcast(touched), LANDING_PARTITIONS, "left_semi").join(
             sized_broadcast(files), "file_name", "left_anti"
@@ -133,10 +124,8 @@ def append_file_deliveries(
     adds nothing; a file delivered again under a new name is new. Existing
     silver rows are never rewritten. Returns the number of new files.
     """
-    try:
-        done = spark.read.parquet(manifest_path).select("file_name")
-    except Exception:
-        done = spark.createDataFrame([], "file_name string")
+    stored = parquet.read_if_exists(spark, manifest_path)
+    done = stored.select("file_name") if stored is not None else spark.createDataFrame([], "file_name string")
     new = landed.join(sized_broadcast(done), "file_name", "left_anti")
     files = new.select("file_name").distinct()
     n_files = files.count()

@@ -63,13 +63,7 @@ def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
 
 def merge_updates(updates: DataFrame, gold_path: str) -> None:
     """Merge updated groups into the gold table, rewriting only their years."""
-    spark = updates.sparkSession
-    try:
-        old = spark.read.parquet(gold_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err).lower():
-            raise
-        old = None
+    old = parquet.read_if_exists(updates.sparkSession, gold_path)
     merged = updates.select(*REVENUE_COLUMNS)
     if old is not None:
         years = sized_broadcast(updates.select(GOLD_PARTITION).distinct())
