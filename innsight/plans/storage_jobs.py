@@ -90,8 +90,13 @@ def slice_by_hotel_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_bookings_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """A repeatable Bernoulli sample of about 30% of the reservations."""
-    return sample_bookings(_bronze(spark, folder), SAMPLE_FRACTION, SAMPLE_SEED)
+    """A repeatable Bernoulli sample of about 30% of the reservations.
+
+    The sample is drawn directly on the scan, so it depends on the stored
+    files and the seed, not on how many cores the cluster has.
+    """
+    scanned = tables.load(spark, folder, "bookings", parallel=False)
+    return trim_strings(sample_bookings(scanned, SAMPLE_FRACTION, SAMPLE_SEED))
 
 
 def revenue_for_year(spark: SparkSession, silver_path: str, year: int) -> DataFrame:
