@@ -106,7 +106,19 @@ def quarantine_delivery(
     parquet.write_parquet(checked.filter(~passed).select(*LINEAGE_COLUMNS, contract.FAILED_CHECKS), quarantine_path, mode=mode)
 
 
-MANIFEST = "_delivered_files"
+SOURCE_FILE = "source_file"
+
+
+def _appended_files(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Delivered file names already present in the table at ``path``.
+
+    Reading with an explicit one-column schema covers files written before the
+    column existed (they give nulls) and reads only that column.
+    """
+    if parquet.read_if_exists(spark, path) is None:
+        return spark.createDataFrame([], "file_name string")
+    stored = spark.read.schema(f"`{column}` string").parquet(path)
+    return stored.select(F.col(column).alias("file_name")).filter(F.col("file_name").isNotNull()).distinct()
 
 
 def append_file_deliveries(
@@ -116,27 +128,36 @@ def append_file_deliveries(
     hotels: DataFrame,
     silver_path: str,
     quarantine_path: str,
-    manifest_path: str,
 ) -> int:
-    """Append the passing rows of files not appended before to the silver table.
-
-    The manifest remembers appended file names, so a rerun with the same files
-    adds nothing; a file delivered again under a new name is new. Existing
-    silver rows are never rewritten. Returns the number of new files.
+    """Append the passing rows of delivered files not appended before to the
+    silver table, and their failing rows to the quarantine table.
+
+    Appended silver rows carry their delivered file in ``source_file`` (null on
+    base rows; the contract allows extra columns), so the tables themselves
+    record which files they hold. Each table's append is one committed write
+    of the files it does not hold yet: a rerun, also after a crash between the
+    two writes, adds nothing twice, while a file delivered again under a new
+    name is new. Existing rows are never rewritten. Returns the number of rows
+    newly appended to silver.
     """
-    stored = parquet.read_if_exists(spark, manifest_path)
-    done = stored.select("file_name") if stored is not None else spark.createDataFrame([], "file_name string")
-    new = landed.join(sized_broadcast(done), "file_name", "left_anti")
-    files = new.select("file_name").distinct()
-    n_files = files.count()
-    if n_files == 0:
-        return 0
-    checked = checked_delivery(new, countries, hotels)
+    checked = checked_delivery(landed, countries, hotels)
     passed = F.size(contract.FAILED_CHECKS) == 0
-    parquet.write_parquet(checked.filter(passed).select(*SILVER_NAMES), silver_path, mode=parquet.APPEND)
-    parquet.write_parquet(checked.filter(~passed).select(*LINEAGE_COLUMNS, contract.FAILED_CHECKS), quarantine_path, mode=parquet.APPEND)
-    parquet.write_parquet(files, manifest_path, mode=parquet.APPEND)
-    return n_files
+    in_silver = sized_broadcast(_appended_files(spark, silver_path, SOURCE_FILE))
+    silver_new = checked.filter(passed).join(in_silver, "file_name", "left_anti")
+    obs_rows = silver_new.select(*SILVER_NAMES, F.col("file_name").alias(SOURCE_FILE))
+    from pyspark.sql import Observation
+
+    obs = Observation("appended_rows")
+    parquet.write_parquet(obs_rows.observe(obs, F.count(F.lit(1)).alias("rows")), silver_path, mode=parquet.APPEND)
+    in_quarantine = sized_broadcast(_appended_files(spark, quarantine_path, "file_name"))
+    failing = checked.filter(~passed).join(in_quarantine, "file_name", "left_anti")
+    parquet.write_parquet(failing.select(*LINEAGE_COLUMNS, contract.FAILED_CHECKS), quarantine_path, mode=parquet.APPEND)
+    return int(obs.get["rows"])
+
+
+def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The silver table's 45 columns, whether or not rows carry their source file."""
+    return spark.read.schema(SILVER_SCHEMA).parquet(silver_path)
 
 
 def backfill_periods(delivery_silver: DataFrame, silver_path: str) -> None:
@@ -225,10 +246,8 @@ def append_file_deliveries_from_tables(spark: SparkSession, folder: str) -> Data
     bookings, countries, hotels = bronze_frames(spark, folder)
     silver_path = f"{root}/bookings_enriched"
     build_bookings_enriched(spark, bookings, countries, hotels, silver_path, f"{root}/reports/bookings_enriched")
-    append_file_deliveries(
-        spark, _landed_from_tables(spark, folder), countries, hotels, silver_path, f"{root}/quarantine", f"{root}/{MANIFEST}"
-    )
-    return spark.read.schema(SILVER_SCHEMA).parquet(silver_path)
+    append_file_deliveries(spark, _landed_from_tables(spark, folder), countries, hotels, silver_path, f"{root}/quarantine")
+    return read_silver(spark, silver_path)
 
 
 BACKFILL_START = dt.datetime(2017, 1, 1, tzinfo=dt.timezone.utc)

@@ -107,11 +107,30 @@ def test_append_deliveries_is_idempotent(spark, data_dir, scratch):
     landed = deliveries.line_files.land_rows(tables.load(spark, folder, "booking_files"))
     checked = deliveries.checked_delivery(landed, c, h)
     passing = checked.filter(F.size("failed_checks") == 0).count()
-    args = (spark, landed, c, h, path, f"{scratch}/quarantine", f"{scratch}/manifest")
+    args = (spark, landed, c, h, path, f"{scratch}/quarantine")
     assert deliveries.append_file_deliveries(*args) > 0
-    assert spark.read.parquet(path).count() == base + passing
+    assert deliveries.read_silver(spark, path).count() == base + passing
+    quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
     assert deliveries.append_file_deliveries(*args) == 0
-    assert spark.read.parquet(path).count() == base + passing
+    assert deliveries.read_silver(spark, path).count() == base + passing
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == quarantined
+    assert deliveries.read_silver(spark, path).columns == silver.SILVER_NAMES
+
+
+def test_append_after_a_crash_between_writes_adds_nothing_twice(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    b, c, h = bronze_frames(spark, folder)
+    path, quarantine = f"{scratch}/silver", f"{scratch}/quarantine"
+    silver.build_bookings_enriched(spark, b, c, h, path, f"{scratch}/report")
+    landed = deliveries.line_files.land_rows(tables.load(spark, folder, "booking_files"))
+    checked = deliveries.checked_delivery(landed, c, h)
+    # A run that stopped after its silver write: silver holds the files, quarantine does not.
+    passing = checked.filter(F.size("failed_checks") == 0)
+    parquet.write_parquet(passing.select(*silver.SILVER_NAMES, F.col("file_name").alias("source_file")), path, mode=parquet.APPEND)
+    total = deliveries.read_silver(spark, path).count()
+    assert deliveries.append_file_deliveries(spark, landed, c, h, path, quarantine) == 0
+    assert deliveries.read_silver(spark, path).count() == total
+    assert spark.read.parquet(quarantine).count() == checked.filter(F.size("failed_checks") > 0).count()
 
 
 def test_quarantine_splits_every_row_once(spark, data_dir, scratch):
