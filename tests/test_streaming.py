@@ -84,3 +84,26 @@ def test_landing_stream_reads_delivered_csv_files(spark, data_dir, scratch):
     from_files = line_files.read_delivered_csv(spark, landing).select("file_name", "line_number", "line")
     stored = tables.load(spark, folder, "booking_files").select("file_name", "line_number", "line")
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, stored.collect()))
+
+
+def test_revenue_stream_from_delivered_csv_files(spark, data_dir, scratch):
+    import pyarrow.parquet as pq
+
+    folder = f"{data_dir}/sf0.001"
+    rows = pq.read_table(f"{folder}/booking_files.parquet").to_pylist()
+    files = {}
+    for r in sorted(rows, key=lambda r: (r["file_name"], r["line_number"])):
+        files.setdefault(r["file_name"], []).append(r["line"])
+    landing, gold_path, ckpt = f"{scratch}/landing", f"{scratch}/gold", f"{scratch}/ckpt"
+    _, countries, hotels = bronze_frames(spark, folder)
+    names = sorted(files)
+    for wave in (names[::2], names[1::2]):
+        for name in wave:
+            os.makedirs(os.path.dirname(f"{landing}/{name}"), exist_ok=True)
+            with open(f"{landing}/{name}", "w", encoding="utf-8", newline="") as out:
+                out.write("\n".join(files[name]) + "\n")
+        start_revenue_stream(spark, landing, countries, hotels, gold_path, ckpt, csv_files=True).awaitTermination()
+    streamed = [tuple(r) for r in read_gold(spark, gold_path).collect()]
+    landed = line_files.land_rows(tables.load(spark, folder, "booking_files"))
+    passing = deliveries.checked_delivery(landed, countries, hotels).filter(F.size("failed_checks") == 0)
+    assert streamed == [tuple(r) for r in gold.revenue_by_hotel_month(passing).collect()]
