@@ -32,11 +32,16 @@ def write_parquet(
     """Write compressed Parquet.
 
     With ``partition_by`` rows go to one folder per distinct value (nulls in
-    their own folder). ``dynamic`` overwrites only the partitions present in
+    their own folder). They are first clustered by those columns with a
+    rebalance, so each folder gets few files instead of one per task, while
+    adaptive execution splits a folder's rows over several tasks when they
+    grow too large. ``dynamic`` overwrites only the partitions present in
     ``df`` and leaves every other partition untouched.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("compression", compression)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
