@@ -28,8 +28,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     as it is; a table held in one unsplittable file would otherwise run all
     per-row parsing in a single task, so it is spread round-robin.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) read as stored.
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def load(spark: SparkSession, folder: str, name: str, declared: bool = True, parallel: bool = True) -> DataFrame:
