@@ -1,6 +1,6 @@
 """Command-line jobs, for spark-submit or ``python -m innsight``.
 
-    python -m innsight refresh --bookings B --countries C --hotels H --lake ROOT [--format csv|parquet]
+    python -m innsight refresh --bookings B --countries C --hotels H --lake ROOT [--format csv|parquet] [--guard-keys]
     python -m innsight land --lines PATH --bronze PATH [--csv-files]
 
 ``refresh`` rebuilds the bronze, silver and gold tables under ROOT from the raw
@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     refresh.add_argument("--hotels", required=True)
     refresh.add_argument("--lake", required=True)
     refresh.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    refresh.add_argument("--guard-keys", action="store_true", help="fail on repeated reference keys")
     land = sub.add_parser("land", help="land delivered reservation files")
     land.add_argument("--lines", required=True)
     land.add_argument("--bronze", required=True)
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         from innsight.plans.refresh import medallion_refresh
 
         raw = {n: read_raw(spark, getattr(args, n), n, args.format) for n in SCHEMAS}
-        for table, rows in medallion_refresh(spark, raw, args.lake.rstrip("/")):
+        for table, rows in medallion_refresh(spark, raw, args.lake.rstrip("/"), guard_keys=args.guard_keys):
             print(f"{table}\t{rows}")
     else:
         from innsight.plans.deliveries import land_booking_files

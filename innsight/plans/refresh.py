@@ -36,10 +36,18 @@ def lake_paths(root: str) -> dict[str, str]:
 
 
 def medallion_refresh(
-    spark: SparkSession, raw: dict[str, DataFrame], root: str, generated_at: dt.datetime | None = None
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    root: str,
+    generated_at: dt.datetime | None = None,
+    guard_keys: bool = False,
 ) -> list[tuple[str, int]]:
     """Rebuild all seven tables under ``root`` from raw frames keyed bookings,
-    countries and hotels; returns (table, rows) per written table."""
+    countries and hotels; returns (table, rows) per written table.
+
+    With ``guard_keys`` the silver stage first fails on reference keys that
+    repeat and would multiply bookings, naming them.
+    """
     p = lake_paths(root)
     written: list[tuple[str, int]] = []
     for name, key in (("bronze_bookings", "bookings"), ("bronze_countries", "countries"), ("bronze_hotels", "hotels")):
@@ -47,7 +55,9 @@ def medallion_refresh(
     b = spark.read.schema(BOOKINGS_SCHEMA).parquet(p["bronze_bookings"])
     c = spark.read.schema(COUNTRIES_SCHEMA).parquet(p["bronze_countries"])
     h = spark.read.schema(HOTELS_SCHEMA).parquet(p["bronze_hotels"])
-    res = build_bookings_enriched(spark, b, c, h, p["bookings_enriched"], p["quality_report"], generated_at)
+    res = build_bookings_enriched(
+        spark, b, c, h, p["bookings_enriched"], p["quality_report"], generated_at, guard_keys=guard_keys
+    )
     written.append(("bookings_enriched", res.rows))
     silver = spark.read.schema(SILVER_SCHEMA).parquet(p["bookings_enriched"])
     for name, build in (

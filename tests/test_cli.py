@@ -26,3 +26,21 @@ def test_land_from_line_table(spark, data_dir, scratch, capsys):
     assert main(["land", "--lines", tables.table_path(folder, "booking_files"), "--bronze", f"{scratch}/bronze"], spark) == 0
     landed = int(capsys.readouterr().out.strip().split("\t")[1])
     assert landed == spark.read.parquet(f"{scratch}/bronze").count() > 0
+
+
+def test_guarded_refresh_stops_before_silver(spark, data_dir, scratch):
+    import os
+
+    import pytest
+
+    from innsight.operators.lookup import RepeatedLookupKeys
+
+    folder = f"{data_dir}/sf0.001"
+    paths = {n: tables.table_path(folder, n) for n in ("bookings", "countries", "hotels")}
+    lake = f"{scratch}/lake"
+    args = ["refresh", "--format", "parquet", "--bookings", paths["bookings"], "--countries", paths["countries"],
+            "--hotels", paths["hotels"], "--lake", lake, "--guard-keys"]
+    with pytest.raises(RepeatedLookupKeys):
+        main(args, spark)
+    lake_paths = refresh.lake_paths(lake)
+    assert os.path.exists(lake_paths["bronze_hotels"]) and not os.path.exists(lake_paths["bookings_enriched"])
