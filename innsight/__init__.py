@@ -11,6 +11,8 @@ cluster:
 * ``sources``    -- CSV, Parquet and delivered-line-file readers and writers.
 * ``plans``      -- table-building jobs: bronze, silver, gold and deliveries.
 * ``streaming``  -- continuous landing and KPI maintenance.
+
+``python -m innsight`` runs the refresh and landing jobs from the command line.
 """
 
 __version__ = "0.1.0"
