@@ -77,3 +77,17 @@ def test_status_dates_parse_every_layout_and_reject_junk(spark, dates, junk):
     df = spark.createDataFrame([(t,) for t, _ in cases], "s string")
     got = [r.d for r in df.select(parse_status_date(F.col("s")).alias("d")).collect()]
     assert got == [d for _, d in cases]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 20), st.one_of(st.none(), st.text(alphabet="abc", max_size=2))), min_size=1, max_size=300),
+       st.integers(1, 9))
+def test_global_positions_are_a_total_order(spark, rows, partitions):
+    from innsight.operators.ordering import with_global_position
+
+    df = spark.createDataFrame(rows, "v int, s string").withColumn("id", F.monotonically_increasing_id())
+    order = [F.col("v").desc(), F.col("s").asc_nulls_first()]
+    placed = sorted(with_global_position(df, order, partitions=partitions).collect(), key=lambda r: r.position)
+    assert [r.position for r in placed] == list(range(1, len(rows) + 1))
+    keys = [(-r.v, r.s is not None, r.s or "") for r in placed]
+    assert keys == sorted(keys)
