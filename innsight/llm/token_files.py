@@ -26,8 +26,8 @@ from innsight.sources import storage, tables
 
 VOCABULARY = "byte_bpe_50k.json"
 END = 2
-#: Words whose ids a task remembers.
-REMEMBERED = 700_000
+#: Words whose ids a task remembers, up to twice as many.
+REMEMBERED = 400_000
 #: Documents encoded together.
 TOGETHER = 500
 
@@ -41,7 +41,7 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of frequent words.
+    """Encodes texts word by word and remembers the ids of words.
 
     A single blank before a word always starts a new piece of a byte-level
     vocabulary, so words with their blank can be encoded apart. Texts with other
@@ -52,23 +52,28 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        #: Ids of a blank and the word; ``older`` holds words not met since ``known`` was last full.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        plain = [len(t.split()) == t.count(" ") + t.count("\n") + 1 for t in texts]
-        words = [(" " + t).replace(" ", "\0 ").split("\0")[1:] if ok and "\0" not in t else None for t, ok in zip(texts, plain)]
-        words = [[w[0][1:], *w[1:]] if w else None for w in words]
+    def _learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        known = self.known
-        new = list({w for row in words if row for w in row if w not in known})
-        known.update(zip(new, self._encode(new)))
-        whole = iter(self._encode([t for t, row in zip(texts, words) if not row]))
-        return [b"".join(map(known.__getitem__, row)) if row else next(whole) for row in words]
+            self.known, self.older = {}, self.known
+        missing = words.difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        new = list(missing - again)
+        self.known.update(zip(new, self._encode([" " + w for w in new])))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        rows = [t.split(" ") if len(t.split()) == t.count(" ") + t.count("\n") + 1 else [t] for t in texts]
+        starts = self._encode([row.pop(0) for row in rows])
+        self._learn(set().union(*rows))
+        return [start + b"".join(map(self.known.__getitem__, row)) for start, row in zip(starts, rows)]
 
 
 @lru_cache(maxsize=2)
@@ -181,7 +186,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    return files.select("file", "start").repartition("file").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return files.select("file", "start").repartition(max(files.count(), 1), "file").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def token_files_from_tables(spark: SparkSession, folder: str) -> DataFrame:
