@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innsight.sources import tables
+from innsight.sources import storage, tables
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in order of their names, repeating.
@@ -124,10 +124,14 @@ def split_quotas(quotas: DataFrame, shards: int = SHARDS) -> DataFrame:
     return node.select("shard", F.explode("held").alias("part")).select("part.place", "shard", "part.blocks")
 
 
-def mix(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def word_count(text: Column) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("bigint")
+
+
+def mix(docs: DataFrame, carry: list[str] | None = None, size: Column | None = None) -> DataFrame:
     """Draw documents so that each source meets its target to the word.
 
-    Sizes are word counts. A source's documents are dealt into blocks by a hash of
+    Sizes are word counts of ``text``, unless given as ``size``. A source's documents are dealt into blocks by a hash of
     the id, which also permutes them. Whole rounds take every document once; the
     rest of the target takes blocks in their order until it is met, and may cut
     the last document. The drawn blocks go to the shards by ``split_quotas``.
@@ -138,9 +142,11 @@ def mix(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     drawn. Null texts have size 0 and are never drawn; a null source is one source.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns])
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
-    sized = docs.select(row.alias("row"), F.col("doc_id").alias("id"), "source", size.alias("size"))
-    sources = source_targets(sized)
+    storage.checkpoint_root(docs.sparkSession)
+    sized = docs.select(row.alias("row"), F.col("doc_id").alias("id"), "source", (word_count(F.col("text")) if size is None else size).alias("size"))
+    # The quotas need only the sizes, which are kept so that texts are not counted again.
+    counted = sized.select("id", "source", "size") if size is not None else sized.select("id", "source", "size").checkpoint()
+    sources = source_targets(counted)
     words = F.sum("source_size").over(Window.partitionBy())
     sources = sources.select(
         F.col("source").alias("name"), "source_size", "place", "target",
@@ -148,16 +154,17 @@ def mix(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
         F.round("target").cast("bigint").alias("quota"),
     )
     block = F.pmod(F.xxhash64(F.lit(SEED), "id"), F.col("n_blocks")).cast("int")
-    dealt = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn("block", block)
+    sources = sources.checkpoint()
+    dealt, blocks = (rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn("block", block) for rows in (sized, counted))
 
     # Blocks in their order, with the words that the last, partial round takes of each.
     so_far = Window.partitionBy("place").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = dealt.where("size > 0").groupBy("place", "block").agg(F.sum("size").alias("words"), F.first("quota").alias("quota"), F.first("source_size").alias("all"))
+    blocks = blocks.where("size > 0").groupBy("place", "block").agg(F.sum("size").alias("words"), F.first("quota").alias("quota"), F.first("source_size").alias("all"))
     rounds = F.floor(F.col("quota") / F.col("all"))
     blocks = blocks.withColumn("rounds", rounds).withColumn("rest", F.col("quota") - F.col("rounds") * F.col("all") - F.coalesce(F.sum("words").over(so_far), F.lit(0)))
     blocks = blocks.withColumn("rest", F.greatest(F.lit(0), F.least("rest", "words")))
     copies = blocks.select("place", "block", "rest", F.explode(F.sequence(F.lit(0), F.col("rounds").cast("int"))).alias("copy"), "rounds").where("copy < rounds or rest > 0")
-    copies = copies.withColumn("number", F.row_number().over(Window.partitionBy("place").orderBy("copy", "block")) - 1)
+    copies = copies.withColumn("number", F.row_number().over(Window.partitionBy("place").orderBy("copy", "block")) - 1).checkpoint()
 
     # The shards' shares of each source's blocks, as ranges of block numbers.
     shares = split_quotas(copies.groupBy("place").agg(F.count("*").alias("blocks")))
@@ -196,4 +203,6 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
 def source_mix_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document."""
-    return mix(tables.load(spark, folder, "documents"), carry=["doc_id"]).select("row.doc_id", "size", "source_size", "target", "taken", "draws")
+    storage.checkpoint_root(spark)
+    docs = tables.load(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    return mix(docs, carry=["doc_id"], size=F.col("size")).select("row.doc_id", "size", "source_size", "target", "taken", "draws")
