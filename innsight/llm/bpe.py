@@ -22,8 +22,6 @@ _SPLIT = regex.compile(PATTERN)
 #: Longer texts are encoded in chunks of so many characters, which overlap the next by OVERLAP.
 CHUNK = 50_000
 OVERLAP = 1_000
-#: Pieces whose ids a task remembers.
-REMEMBERED = 500_000
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -31,30 +29,20 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS)
 
 
-class _Pieces(dict):
-    """Ids of each piece, as little-endian 32-bit numbers, kept for the next time."""
-
-    def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(piece), "<i4").tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = ids
-        return ids
+@lru_cache(maxsize=2)
+def _ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 @lru_cache(maxsize=2)
-def _pieces(path: str) -> _Pieces:
-    return _Pieces(path)
+def _encoding(path: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=_ranks(path), special_tokens={})
 
 
 @lru_cache(maxsize=2)
 def _token_bytes(path: str) -> list[bytes]:
-    ranks = _pieces(path).ranks
+    ranks = _ranks(path)
     table = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         table[rank] = token
@@ -65,12 +53,13 @@ def encode_text(text: Column, path: str) -> Column:
     """Token ids of a text that starts at a piece boundary."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        pieces = _pieces(path)
-        parts = [b"".join(map(pieces.__getitem__, _SPLIT.findall(t))) for t in texts.to_pylist()]
-        ends = np.cumsum([0] + [len(p) // 4 for p in parts]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+        encoding = _encoding(path)
+        parts = [np.array(encoding.encode_ordinary(t), np.int32) for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    # Spark may evaluate a deterministic function once for each use of its result.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, path: str) -> Column:
@@ -78,7 +67,7 @@ def decode_ids(ids: Column, path: str) -> Column:
 
     def decode(lists: pa.Array) -> pa.Array:
         table = _token_bytes(path)
-        return pa.array([None if ids is None else b"".join(map(table.__getitem__, ids)) for ids in lists.to_pylist()], pa.binary())
+        return pa.array([b"".join(map(table.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in lists], pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)
 
