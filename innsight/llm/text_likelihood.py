@@ -28,7 +28,7 @@ FIRST_ROUNDS = 12
 #: Longer sequences are counted in parts, which leaves out the moves between the parts.
 COUNTED_TOGETHER = 4096
 #: Different words that a task counts before it hands them on.
-COUNTED_WORDS = 300_000
+COUNTED_WORDS = 600_000
 
 
 def count_words(texts: DataFrame) -> DataFrame:
