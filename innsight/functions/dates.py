@@ -22,9 +22,10 @@ def _month_map() -> Column:
 # four-digit year, day-month-year with a two-digit year (20yy), and
 # day/month/year with a four-digit year. Month and day take one or two digits.
 STATUS_DATE_LAYOUTS = ["yyyy-M-d", "d-M-yy", "d/M/yyyy"]
-# The parser accepts longer years for yyyy; these pin them to four digits.
-_YMD_SHAPE = r"^[0-9]{4}-"
-_DMY4_SHAPE = r"/[0-9]{4}$"
+# The parser accepts further digits in every part; these pin their number.
+_YMD_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_DMY2_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}$"
+_DMY4_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
 def month_number(name: Column) -> Column:
@@ -54,6 +55,6 @@ def parse_status_date(text: Column) -> Column:
     ymd, dmy2, dmy4 = STATUS_DATE_LAYOUTS
     return F.coalesce(
         F.when(text.rlike(_YMD_SHAPE), F.try_to_date(text, ymd)),
-        F.try_to_date(text, dmy2),
+        F.when(text.rlike(_DMY2_SHAPE), F.try_to_date(text, dmy2)),
         F.when(text.rlike(_DMY4_SHAPE), F.try_to_date(text, dmy4)),
     )

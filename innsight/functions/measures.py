@@ -52,6 +52,11 @@ def _money(col: Column) -> Column:
     return col.try_cast(f"decimal(20,{MONEY_SCALE})")
 
 
+def _beyond_decimal(value: Column) -> Column:
+    """Aggregate: whether any value is NaN, infinite or too large for the decimal."""
+    return F.count_if(value.isNotNull() & _money(value).isNull()) > 0
+
+
 def _money_units(total: Column) -> Column:
     """A decimal money total as an integral count of 10^-MONEY_SCALE units."""
     return (total * 10**MONEY_SCALE).cast(_WIDE)
@@ -59,22 +64,26 @@ def _money_units(total: Column) -> Column:
 
 def exact_money_sum(col: Column, places: int = 2, cond: Column | None = None) -> Column:
     """Aggregate: exact sum of a money column rounded to ``places``; nulls skipped,
-    null when every value is null, NaN when any value is NaN."""
+    null when every value is null, NaN when any value is NaN.
+
+    A group holding a value too large for the decimal is summed in double."""
     value = col if cond is None else F.when(cond, col)
     total = F.sum(_money(value))
     rounded = _scaled(_quotient_half_away(_money_units(total), F.lit(10 ** (MONEY_SCALE - places))), places)
-    return F.when(F.count_if(F.isnan(value)) > 0, F.lit(float("nan"))).otherwise(rounded)
+    return F.when(_beyond_decimal(value), F.sum(value.cast("double"))).otherwise(rounded)
 
 
 def exact_money_mean(col: Column, places: int = 2, cond: Column | None = None) -> Column:
     """Aggregate: exact mean of the non-null values of a money column, rounded to
-    ``places``; null when there are none, NaN when any value is NaN."""
+    ``places``; null when there are none, NaN when any value is NaN.
+
+    A group holding a value too large for the decimal is averaged in double."""
     value = col if cond is None else F.when(cond, col)
     total = F.sum(_money(value))
     n = F.count(_money(value))
     den = n * 10 ** (MONEY_SCALE - places)
     rounded = F.when(n > 0, _scaled(_quotient_half_away(_money_units(total), den), places))
-    return F.when(F.count_if(F.isnan(value)) > 0, F.lit(float("nan"))).otherwise(rounded)
+    return F.when(_beyond_decimal(value), F.avg(value.cast("double"))).otherwise(rounded)
 
 
 def rounded_int_mean(col: Column, places: int = 2, cond: Column | None = None) -> Column:

@@ -19,13 +19,13 @@ def _status_map() -> Column:
 
 
 def total_nights(weekend: Column, week: Column) -> Column:
-    """Weekend plus week nights; a null operand gives null."""
-    return (weekend + week).cast("int")
+    """Weekend plus week nights; null for a null operand or a total beyond int."""
+    return (weekend.cast("bigint") + week).try_cast("int")
 
 
 def total_guests(adults: Column, children: Column, babies: Column) -> Column:
-    """Adults plus children plus babies; a null operand gives null."""
-    return (adults + children + babies).cast("int")
+    """Adults plus children plus babies; null for a null operand or a total beyond int."""
+    return (adults.cast("bigint") + children + babies).try_cast("int")
 
 
 def is_family(children: Column, babies: Column) -> Column:
@@ -35,12 +35,12 @@ def is_family(children: Column, babies: Column) -> Column:
 
 def is_long_stay(weekend: Column, week: Column, nights: int = LONG_STAY_NIGHTS) -> Column:
     """1 for strictly more than ``nights`` nights, else 0; never null."""
-    return F.when(weekend + week > nights, F.lit(1)).otherwise(F.lit(0))
+    return F.when(weekend.cast("bigint") + week > nights, F.lit(1)).otherwise(F.lit(0))
 
 
 def booking_revenue(is_canceled: Column, adr: Column, weekend: Column, week: Column) -> Column:
     """Daily rate times nights for kept stays (is_canceled = 0), otherwise 0.0."""
-    return F.when(is_canceled == 0, adr * (weekend + week)).otherwise(F.lit(0.0)).cast("double")
+    return F.when(is_canceled == 0, adr * (weekend.cast("bigint") + week)).otherwise(F.lit(0.0)).cast("double")
 
 
 def booking_status(status: Column) -> Column:

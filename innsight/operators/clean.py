@@ -90,7 +90,7 @@ def fill_defaults(df: DataFrame) -> DataFrame:
 
 
 def has_guests() -> Column:
-    return F.col("adults") + F.col("children") + F.col("babies") > 0
+    return F.col("adults").cast("bigint") + F.col("children") + F.col("babies") > 0
 
 
 def has_valid_rate() -> Column:

@@ -51,6 +51,8 @@ def lookup(
     side = side.filter(F.col(_KEY).isNotNull())
     if fits_broadcast(side, max_broadcast_rows):
         return fact.join(F.broadcast(side), fact[fact_key] == side[_KEY], "left").drop(_KEY)
+    if fact.isStreaming:  # the hot keys of a stream cannot be counted beforehand
+        return fact.join(side, fact[fact_key] == side[_KEY], "left").drop(_KEY)
     return salted_lookup(fact, side, fact_key)
 
 
@@ -123,9 +125,9 @@ class RepeatedLookupKeys(ValueError):
     """Raised when a guarded lookup finds keys that would multiply bookings."""
 
 
-def assert_unique_keys(countries: DataFrame, hotels: DataFrame, max_report: int = 50) -> None:
-    """Fail, naming the keys, when either dimension repeats a lookup key."""
-    found = lookup_key_guard(countries, hotels).orderBy("dimension", "key").limit(max_report).collect()
+def assert_unique_keys(countries: DataFrame, hotels: DataFrame) -> None:
+    """Fail, naming every such key, when either dimension repeats a lookup key."""
+    found = lookup_key_guard(countries, hotels).orderBy("dimension", "key").collect()
     if found:
         names = ", ".join(f"{r.dimension}:{r.key!r} x{r.occurrences}" for r in found)
         raise RepeatedLookupKeys(f"lookup keys repeat and would multiply bookings: {names}")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from innsight.sources.storage import checkpoint_root
+
 _PID = "__part"
 _IDX = "__index"
 
@@ -22,6 +24,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     to be reproducible; ties otherwise get distinct but arbitrary positions.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)
@@ -29,6 +32,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
         .withColumn(_PID, F.spark_partition_id())
         # Within a partition the generated ids are consecutive in iteration order.
         .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("bigint"), 33))
+        # Range bounds are sampled, so a second evaluation could place rows differently.
+        .checkpoint()
     )
     sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__rows"))
     # At most one row per partition, so this window and broadcast are bounded by n.

@@ -37,12 +37,11 @@ def busiest_hotel(df: DataFrame) -> str | None:
 
 
 def sample_bookings(df: DataFrame, fraction: float = 0.3, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (Bernoulli).
+    """Keep each row of a scanned table independently with probability ``fraction``.
 
-    Spark draws per partition from a generator seeded by ``seed`` and the
-    partition index, so repeated rows are drawn independently, no row appears
-    more often than in the input, and the same seed over the same stored input
-    gives the same rows, also when a lost task is recomputed. Apply it directly
-    to a scanned table, before any shuffle, to keep that guarantee.
+    The draw is a hash of the seed and the row's place in its file, so repeated
+    rows are drawn independently, and the same files give the same rows however
+    the scan is split. ``df`` must come straight from files.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.filter(F.pmod(place, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))

@@ -2,12 +2,9 @@
 
 Delivered CSV files arrive as line tables (file_name, line_number, line,
 received_at). Landed bronze rows keep file_name and line_number as lineage.
-The bronze table is partitioned by the UTC day of receipt and a hash bucket of
-the file name, so partitions grow with days, not with files. Landing a set of
-files rewrites only the partitions that receive them or already hold rows of
-them: each such partition keeps its other files' rows and gets the new rows
-of these files, with a dynamic partition overwrite. Landing the same files
-again therefore replaces their rows, and never touches other partitions.
+Each landing is a load of its own, published last (``innsight.sources.loads``), and
+readers take each file's latest load. Landing a file again therefore replaces its
+rows, whenever it arrives, and never touches those of other files.
 """
 
 from __future__ import annotations
@@ -16,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from innsight.functions.dates import arrival_date, month_number
 from innsight.functions.recode import booking_status
@@ -24,70 +22,44 @@ from innsight.plans.bronze import bronze_frames
 from innsight.plans.silver import build_bookings_enriched, silver_rows
 from innsight.quality import contract
 from innsight.schemas import BOOKINGS_COLUMNS, LINEAGE_COLUMNS, SILVER_NAMES, SILVER_SCHEMA, struct
-from innsight.sources import line_files, parquet, tables
-from innsight.sources.storage import run_folder
+from innsight.sources import line_files, loads, parquet, tables
+from innsight.sources.storage import checkpoint_root, run_folder
 
 LANDED_SCHEMA = struct([("file_name", "string"), ("line_number", "int")] + BOOKINGS_COLUMNS)
 PERIOD_KEYS = ["arrival_date_year", "arrival_date_month_num"]
 
 
-LANDING_BUCKETS = 64
-LANDING_PARTITIONS = ["received_date", "file_bucket"]
-
-
-def _file_bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("file_name")), F.lit(buckets)).cast("int")
-
-
 def _receipt_day():
     """The UTC day of receipt, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int"))
 
 
-def land_booking_files(lines: DataFrame, bronze_path: str, buckets: int = LANDING_BUCKETS) -> int:
+def land_booking_files(lines: DataFrame, bronze_path: str, batch: str | None = None) -> int:
     """Land delivered files as bronze rows, replacing earlier rows of the same files.
 
-    Returns the number of rows landed for these files.
+    A landing with the name ``batch`` takes effect once, however often it is
+    repeated. Returns the number of rows landed for these files.
     """
-    from pyspark.sql import Observation
-
-    spark = lines.sparkSession
-    obs = Observation("landed_lines")
-    rows = line_files.land_rows(lines, keep=[*LINEAGE_COLUMNS, "received_at"])
-    keyed = (
-        rows.withColumns({"received_date": _receipt_day(), "file_bucket": _file_bucket(buckets)})
-        .drop("received_at")
-        .observe(obs, F.count(F.lit(1)).alias("rows"))
-    )
-    old = parquet.read_if_exists(spark, bronze_path)
-    if old is not None:
-        files = lines.select("file_name").distinct()
-        buckets_hit = files.select(_file_bucket(buckets).alias("file_bucket")).distinct()
-        # Partitions holding rows of these files, found within their buckets only.
-        earlier = (
-            old.join(sized_broadcast(buckets_hit), "file_bucket", "left_semi")
-            .join(sized_broadcast(files), "file_name", "left_semi")
-            .select(*LANDING_PARTITIONS)
-        )
-        new_parts = lines.select(_receipt_day().alias("received_date"), _file_bucket(buckets).alias("file_bucket"))
-        touched = new_parts.unionByName(earlier).distinct()
-        kept = old.join(sized_broadcast(touched), LANDING_PARTITIONS, "left_semi").join(
-            sized_broadcast(files), "file_name", "left_anti"
-        )
-        keyed = keyed.unionByName(kept.select(*keyed.columns))
-    parquet.write_parquet(keyed, bronze_path, partition_by=LANDING_PARTITIONS, dynamic=True)
-    return int(obs.get["rows"])
+    entries = f"{bronze_path}/loads"
+    done = loads.rows_of_batch(lines.sparkSession, entries, batch)
+    if done is not None:
+        return done
+    load = loads.new_load()
+    rows = loads.write_rows(line_files.land_rows(lines, keep=LINEAGE_COLUMNS), f"{bronze_path}/rows/{loads.LOAD}={load}")
+    loads.publish(entries, load, lines, rows, batch)
+    return rows
 
 
 def read_landed(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The landed bronze rows with file_name, line_number and the 32 columns."""
-    stored = spark.read.parquet(bronze_path)
+    latest = loads.published(spark, f"{bronze_path}/loads").groupBy("file_name").agg(F.max_by(loads.LOAD, "number").alias(loads.LOAD))
+    stored = spark.read.parquet(f"{bronze_path}/rows").join(sized_broadcast(latest), ["file_name", loads.LOAD])
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in LANDED_SCHEMA.fields])
 
 
 def delivered_silver(landed: DataFrame, countries: DataFrame, hotels: DataFrame) -> DataFrame:
     """Silver rows of landed delivery rows (no gate), keeping file and line lineage."""
-    return silver_rows(landed, countries, hotels, keep=LINEAGE_COLUMNS)
+    return silver_rows(landed, countries, hotels, keep=LINEAGE_COLUMNS, lenient=True)
 
 
 def checked_delivery(landed: DataFrame, countries: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -99,26 +71,20 @@ def quarantine_delivery(
     landed: DataFrame, countries: DataFrame, hotels: DataFrame, silver_path: str, quarantine_path: str, mode: str = "overwrite"
 ) -> None:
     """Write passing delivered rows as silver rows and failing rows, with their
-    failed checks, to a quarantine table. Each row goes to exactly one of them."""
-    checked = checked_delivery(landed, countries, hotels)
+    failed checks, to a quarantine table. Each row goes to exactly one of them.
+    The rows are parsed, looked up and checked once for both."""
+    checkpoint_root(landed.sparkSession)
+    checked = checked_delivery(landed, countries, hotels).checkpoint()
     passed = F.size(contract.FAILED_CHECKS) == 0
     parquet.write_parquet(checked.filter(passed).select(*SILVER_NAMES), silver_path, mode=mode)
     parquet.write_parquet(checked.filter(~passed).select(*LINEAGE_COLUMNS, contract.FAILED_CHECKS), quarantine_path, mode=mode)
 
 
-SOURCE_FILE = "source_file"
+SOURCE_LOAD = "source_load"
 
 
-def _appended_files(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Delivered file names already present in the table at ``path``.
-
-    Reading with an explicit one-column schema covers files written before the
-    column existed (they give nulls) and reads only that column.
-    """
-    if parquet.read_if_exists(spark, path) is None:
-        return spark.createDataFrame([], "file_name string")
-    stored = spark.read.schema(f"`{column}` string").parquet(path)
-    return stored.select(F.col(column).alias("file_name")).filter(F.col("file_name").isNotNull()).distinct()
+def _loads_path(silver_path: str) -> str:
+    return f"{silver_path.rstrip('/')}_loads"
 
 
 def append_file_deliveries(
@@ -132,32 +98,47 @@ def append_file_deliveries(
     """Append the passing rows of delivered files not appended before to the
     silver table, and their failing rows to the quarantine table.
 
-    Appended silver rows carry their delivered file in ``source_file`` (null on
-    base rows; the contract allows extra columns), so the tables themselves
-    record which files they hold. Each table's append is one committed write
-    of the files it does not hold yet: a rerun, also after a crash between the
-    two writes, adds nothing twice, while a file delivered again under a new
-    name is new. Existing rows are never rewritten. Returns the number of rows
-    newly appended to silver.
+    Appended rows carry their load in ``source_load`` (null on base rows; the
+    contract allows extra columns). A small table beside the silver table lists
+    the published loads and their files, and is written last. So a rerun adds
+    nothing, and rows that a crash left behind are never read: use
+    ``read_silver`` and ``read_quarantine``. A file delivered again under a new
+    name is new. Returns the number of rows newly appended to silver.
     """
-    checked = checked_delivery(landed, countries, hotels)
-    passed = F.size(contract.FAILED_CHECKS) == 0
-    in_silver = sized_broadcast(_appended_files(spark, silver_path, SOURCE_FILE))
-    silver_new = checked.filter(passed).join(in_silver, "file_name", "left_anti")
-    obs_rows = silver_new.select(*SILVER_NAMES, F.col("file_name").alias(SOURCE_FILE))
-    from pyspark.sql import Observation
-
-    obs = Observation("appended_rows")
-    parquet.write_parquet(obs_rows.observe(obs, F.count(F.lit(1)).alias("rows")), silver_path, mode=parquet.APPEND)
-    in_quarantine = sized_broadcast(_appended_files(spark, quarantine_path, "file_name"))
-    failing = checked.filter(~passed).join(in_quarantine, "file_name", "left_anti")
-    parquet.write_parquet(failing.select(*LINEAGE_COLUMNS, contract.FAILED_CHECKS), quarantine_path, mode=parquet.APPEND)
-    return int(obs.get["rows"])
+    entries = _loads_path(silver_path)
+    earlier = loads.published(spark, entries)
+    if earlier is not None:
+        landed = landed.join(sized_broadcast(earlier.select("file_name").distinct()), "file_name", "left_anti").select(landed.columns)
+    checkpoint_root(spark)
+    checked = checked_delivery(landed, countries, hotels).checkpoint()
+    passed, load = F.size(contract.FAILED_CHECKS) == 0, loads.new_load()
+    new = checked.filter(passed).select(*SILVER_NAMES, F.lit(load).alias(SOURCE_LOAD))
+    rows = loads.write_rows(new, silver_path, mode=parquet.APPEND)
+    failing = checked.filter(~passed).select(*LINEAGE_COLUMNS, contract.FAILED_CHECKS, F.lit(load).alias(SOURCE_LOAD))
+    parquet.write_parquet(failing, quarantine_path, mode=parquet.APPEND)
+    loads.publish(entries, load, landed, rows)
+    return rows
+
+
+def _published_rows(stored: DataFrame, silver_path: str) -> DataFrame:
+    """Rows of no load or of a published one."""
+    entries = loads.published(stored.sparkSession, _loads_path(silver_path))
+    if entries is None:
+        return stored.filter(F.col(SOURCE_LOAD).isNull())
+    known = entries.select(F.col(loads.LOAD).alias("known")).distinct()
+    joined = stored.join(sized_broadcast(known), F.col(SOURCE_LOAD) == F.col("known"), "left")
+    return joined.filter(F.col(SOURCE_LOAD).isNull() | F.col("known").isNotNull()).drop("known")
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """The silver table's 45 columns, whether or not rows carry their source file."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(silver_path)
+    """The silver table's 45 columns, with all base rows and published loads."""
+    schema = T.StructType([*SILVER_SCHEMA.fields, T.StructField(SOURCE_LOAD, T.StringType())])
+    return _published_rows(spark.read.schema(schema).parquet(silver_path), silver_path).select(*SILVER_NAMES)
+
+
+def read_quarantine(spark: SparkSession, silver_path: str, quarantine_path: str) -> DataFrame:
+    """Failing rows of the published loads of a silver table."""
+    return _published_rows(spark.read.parquet(quarantine_path), silver_path).select(*LINEAGE_COLUMNS, contract.FAILED_CHECKS)
 
 
 def backfill_periods(delivery_silver: DataFrame, silver_path: str) -> None:
@@ -293,7 +274,7 @@ def delivery_lateness(lines: DataFrame) -> DataFrame:
     received = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
     out = received.join(per_file, "file_name", "left").withColumn(
         "months_after_last_arrival",
-        (_month_index(F.to_date("received_at")) - _month_index(F.col("last_arrival"))).cast("int"),
+        (_month_index(_receipt_day()) - _month_index(F.col("last_arrival"))).cast("int"),
     )
     return out.select(
         "file_name", "received_at", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),

@@ -8,6 +8,8 @@ exact decimal sums; means and rates are rounded half away from zero.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from innsight.functions.measures import (
 from innsight.operators.ordering import top_k, with_global_position
 from innsight.plans.silver import silver_from_tables
 from innsight.sources import parquet
+from innsight.sources.storage import run_folder
 
 TOP_COUNTRIES = 20
 TOP_HOTELS = 10
@@ -94,7 +97,11 @@ def cancellation_by_segment(silver: DataFrame) -> DataFrame:
         rounded_int_mean(F.col("total_of_special_requests")).alias("avg_special_requests"),
     )
     rated = agg.withColumn("cancellation_rate", cancellation_rate(F.col("cancelled_bookings"), F.col("total_bookings")))
-    return rated.orderBy(F.col("cancellation_rate").desc_nulls_last(), *_asc(*SEGMENT_KEYS))
+    return order_segments(rated)
+
+
+def order_segments(groups: DataFrame) -> DataFrame:
+    return groups.orderBy(F.col("cancellation_rate").desc_nulls_last(), *_asc(*SEGMENT_KEYS))
 
 
 COUNTRY_KEYS = ["country", "country_name", "continent"]
@@ -116,8 +123,11 @@ def country_revenue(silver: DataFrame) -> DataFrame:
 
 def top_countries_by_revenue(silver: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
     """The ``k`` guest countries with the most revenue; ties by the keys ascending."""
-    order = [F.col("total_revenue").desc_nulls_last(), *_asc(*COUNTRY_KEYS)]
-    return country_revenue(silver).orderBy(*order).limit(k)
+    return order_countries(country_revenue(silver)).limit(k)
+
+
+def order_countries(groups: DataFrame) -> DataFrame:
+    return groups.orderBy(F.col("total_revenue").desc_nulls_last(), *_asc(*COUNTRY_KEYS))
 
 
 def guest_stay_profile(silver: DataFrame, keys: list[str]) -> DataFrame:
@@ -204,16 +214,23 @@ def write_gold(df: DataFrame, path: str) -> int:
 # pass over the reservations.
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a gold table, report its row count and read it back."""
+    path = f"{run_folder(spark, 'gold')}/{name}"
+    logging.getLogger(__name__).info("%s: %d rows", name, write_gold(df, path))
+    return spark.read.parquet(path)
+
+
 def revenue_by_hotel_month_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_by_hotel_month(silver_from_tables(spark, folder))
+    return order_revenue(_stored(spark, revenue_by_hotel_month(silver_from_tables(spark, folder)), "revenue_by_hotel_month"))
 
 
 def cancellation_by_segment_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return cancellation_by_segment(silver_from_tables(spark, folder))
+    return order_segments(_stored(spark, cancellation_by_segment(silver_from_tables(spark, folder)), "cancellation_by_segment"))
 
 
 def top_countries_by_revenue_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return top_countries_by_revenue(silver_from_tables(spark, folder))
+    return order_countries(_stored(spark, top_countries_by_revenue(silver_from_tables(spark, folder)), "top_countries_by_revenue"))
 
 
 def guest_stay_profile_by_hotel_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,8 @@ from innsight.operators import clean, derive, lookup
 from innsight.plans.bronze import bronze_frames
 from innsight.plans.silver import typed_rows
 from innsight.quality import contract, profile
-from innsight.sources import tables
+from innsight.sources import parquet, tables
+from innsight.sources.storage import run_folder
 
 
 def _bronze_bookings(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +56,11 @@ def filter_audit_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rejects_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Reservations the validity filter removes, with the rule each failed."""
-    return clean.quarantine_rejects(typed_rows(_bronze_bookings(spark, folder)))
+    """Write the reservations the validity filter removes, with the rule each failed,
+    to a quarantine table; read it back."""
+    path = f"{run_folder(spark, 'rejects')}/bookings_rejected"
+    parquet.write_parquet(clean.quarantine_rejects(typed_rows(_bronze_bookings(spark, folder))), path)
+    return spark.read.parquet(path)
 
 
 def stay_totals_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,9 +102,9 @@ def lookup_key_guard_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_profile_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Share of missing values per column of the stored reservations."""
-    return profile.null_profile(tables.load(spark, folder, "bookings"))
+    return profile.null_profile(tables.load(spark, folder, "bookings", declared=False))
 
 
 def check_schema_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Contract columns that the stored reservations lack or type differently."""
-    return contract.check_schema(tables.load(spark, folder, "bookings"))
+    return contract.check_schema(tables.load(spark, folder, "bookings", declared=False))

@@ -27,7 +27,7 @@ def csv_sink_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write bronze reservations as CSV with a header into an empty folder; read back."""
     path = f"{run_folder(spark, 'csv')}/bookings_csv"
     csv.write_csv(_bronze(spark, folder), path, mode=parquet.ERROR)
-    return csv.read_csv_typed(spark, path, BOOKINGS_SCHEMA)
+    return csv.read_csv_typed(spark, path, BOOKINGS_SCHEMA, multiLine="true")
 
 
 def parquet_scan_from_tables(spark: SparkSession, folder: str) -> DataFrame:

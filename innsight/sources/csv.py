@@ -37,5 +37,8 @@ def read_csv_inferred(spark: SparkSession, path: str, null_token: str = NULL_TOK
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options: str) -> None:
     """Write CSV files, each with a header line; nulls become empty fields and
-    empty strings are written as a quoted empty value."""
-    df.write.mode(mode).options(**_WRITE).options(**options).csv(path)
+    empty strings are written as a quoted empty value.
+
+    Values may hold line breaks; read such files with ``multiLine``, which takes one
+    task for each file, so files are kept to a million rows."""
+    df.write.mode(mode).options(**_WRITE).options(maxRecordsPerFile=1_000_000, **options).csv(path)

@@ -8,10 +8,9 @@ nothing is dropped for lateness. State and source progress share one
 checkpoint, so a restart neither loses nor double counts a file.
 
 The query runs in update mode: each micro-batch emits only the groups it
-changed, with their final rounded measures. The gold table is partitioned by
-arrival year, and a batch rewrites only the years it touched, keeping their
-unchanged groups (dynamic partition overwrite). A replayed batch emits the
-same groups and gives the same table; other years are never rewritten.
+changed, with their final rounded measures. They are written as a load of their
+own, published last, and readers take the newest measures of each group. A
+replayed batch emits the same groups, so it changes nothing.
 
 Header lines are removed by position (line 1) and emptiness; a header repeated
 later in a file parses to a row without numbers, which the validity filter
@@ -30,7 +29,7 @@ from innsight.plans.silver import silver_rows
 from innsight.quality import contract
 from innsight.schemas import BOOKINGS_COLUMNS, LINEAGE_COLUMNS
 from innsight.functions.text import trim_spaces
-from innsight.sources import line_files, parquet
+from innsight.sources import line_files, loads
 from innsight.streaming.landing import delivered_lines
 
 
@@ -48,40 +47,27 @@ def passing_rows(lines: DataFrame, countries: DataFrame, hotels: DataFrame) -> D
     landed = parsed.select(
         *LINEAGE_COLUMNS, *[trim_spaces(F.col(n)).alias(n) if n in text else F.col(n) for n, _ in BOOKINGS_COLUMNS]
     )
-    checked = contract.with_failed_checks(silver_rows(landed, countries, hotels, keep=LINEAGE_COLUMNS))
+    checked = contract.with_failed_checks(silver_rows(landed, countries, hotels, keep=LINEAGE_COLUMNS, lenient=True))
     return checked.filter(F.size(contract.FAILED_CHECKS) == 0)
 
 
-GOLD_PARTITION = "arrival_date_year"
-
-
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
     """The maintained gold table, with its columns in order and sorted."""
-    stored = spark.read.parquet(gold_path)
-    return order_revenue(stored.select(*[F.col(c) for c in REVENUE_COLUMNS]))
-
-
-def merge_updates(updates: DataFrame, gold_path: str) -> None:
-    """Merge updated groups into the gold table, rewriting only their years."""
-    old = parquet.read_if_exists(updates.sparkSession, gold_path)
-    merged = updates.select(*REVENUE_COLUMNS)
-    if old is not None:
-        years = sized_broadcast(updates.select(GOLD_PARTITION).distinct())
-        keys = sized_broadcast(updates.select(*REVENUE_KEYS))
-        same_year = old.join(years, old[GOLD_PARTITION].eqNullSafe(years[GOLD_PARTITION]), "left_semi")
-        cond = [same_year[k].eqNullSafe(keys[k]) for k in REVENUE_KEYS]
-        kept = same_year.join(keys, cond[0] & cond[1] & cond[2], "left_anti")
-        merged = merged.unionByName(kept.select(*REVENUE_COLUMNS))
-    parquet.write_parquet(merged, gold_path, partition_by=[GOLD_PARTITION], dynamic=True)
-
+    numbers = loads.published(spark, f"{gold_path}/loads").select(loads.LOAD, "number")
+    changes = spark.read.parquet(f"{gold_path}/rows").join(sized_broadcast(numbers), loads.LOAD)
+    newest = changes.groupBy(*REVENUE_KEYS).agg(F.max_by(F.struct(*REVENUE_COLUMNS), "number").alias("group"))
+    return order_revenue(newest.select("group.*"))
 
-def publish(gold_path: str):
-    """foreachBatch handler: merge the batch's updated groups into the gold table."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_updates(batch, gold_path)
+def save_updates(updates: DataFrame, gold_path: str) -> None:
+    """Add a batch's changed groups to the gold table.
 
-    return handle
+    A replayed batch adds the same groups again, which changes nothing. It must
+    run in full either way, because that also commits the stream's state.
+    """
+    load = loads.new_load()
+    rows = loads.write_rows(updates.select(*REVENUE_COLUMNS), f"{gold_path}/rows/{loads.LOAD}={load}")
+    loads.publish(f"{gold_path}/loads", load, updates.sparkSession.createDataFrame([(None,)], "file_name string"), rows)
 
 
 def start_revenue_stream(
@@ -102,7 +88,7 @@ def start_revenue_stream(
     groups = revenue_groups(passing_rows(lines, countries, hotels))
     writer = (
         groups.writeStream.outputMode("update")
-        .foreachBatch(publish(gold_path))
+        .foreachBatch(lambda batch, batch_id: save_updates(batch, gold_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

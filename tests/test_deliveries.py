@@ -103,9 +103,9 @@ def test_relanding_a_corrected_file_replaces_only_its_rows(spark, scratch):
     first = files([("a.csv", 1, header, day1), ("a.csv", 2, line("H1", 10), day1), ("a.csv", 3, line("H1", 11), day1),
                    ("b.csv", 1, header, day1), ("b.csv", 2, line("H2", 20), day1)])
     path = f"{scratch}/bronze"
-    assert deliveries.land_booking_files(first, path, buckets=1) == 3
+    assert deliveries.land_booking_files(first, path) == 3
     corrected = files([("a.csv", 1, header, day2), ("a.csv", 2, line("H1", 99), day2)])
-    assert deliveries.land_booking_files(corrected, path, buckets=1) == 1
+    assert deliveries.land_booking_files(corrected, path) == 1
     got = sorted((r.file_name, r.line_number, r.lead_time) for r in deliveries.read_landed(spark, path).collect())
     assert got == [("a.csv", 2, 99), ("b.csv", 2, 20)]
 

@@ -117,20 +117,23 @@ def test_append_deliveries_is_idempotent(spark, data_dir, scratch):
     assert deliveries.read_silver(spark, path).columns == silver.SILVER_NAMES
 
 
-def test_append_after_a_crash_between_writes_adds_nothing_twice(spark, data_dir, scratch):
+def test_append_after_a_crash_exposes_and_loses_nothing(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.01"
     b, c, h = bronze_frames(spark, folder)
     path, quarantine = f"{scratch}/silver", f"{scratch}/quarantine"
     silver.build_bookings_enriched(spark, b, c, h, path, f"{scratch}/report")
+    base = deliveries.read_silver(spark, path).count()
     landed = deliveries.line_files.land_rows(tables.load(spark, folder, "booking_files"))
     checked = deliveries.checked_delivery(landed, c, h)
-    # A run that stopped after its silver write: silver holds the files, quarantine does not.
     passing = checked.filter(F.size("failed_checks") == 0)
-    parquet.write_parquet(passing.select(*silver.SILVER_NAMES, F.col("file_name").alias("source_file")), path, mode=parquet.APPEND)
-    total = deliveries.read_silver(spark, path).count()
-    assert deliveries.append_file_deliveries(spark, landed, c, h, path, quarantine) == 0
-    assert deliveries.read_silver(spark, path).count() == total
-    assert spark.read.parquet(quarantine).count() == checked.filter(F.size("failed_checks") > 0).count()
+    # A run that stopped in the middle of its silver write, before publishing.
+    half = passing.limit(50).select(*silver.SILVER_NAMES, F.lit("lost").alias(deliveries.SOURCE_LOAD))
+    parquet.write_parquet(half, path, mode=parquet.APPEND)
+    assert deliveries.read_silver(spark, path).count() == base
+    assert deliveries.append_file_deliveries(spark, landed, c, h, path, quarantine) == passing.count()
+    assert deliveries.read_silver(spark, path).count() == base + passing.count()
+    failing = deliveries.read_quarantine(spark, path, quarantine)
+    assert failing.count() == checked.filter(F.size("failed_checks") > 0).count()
 
 
 def test_quarantine_splits_every_row_once(spark, data_dir, scratch):
@@ -294,7 +297,7 @@ def test_audit_law_and_kpi_totals_agree(spark, data_dir, scale):
 
 
 def test_kpi_scans_are_pruned_and_filtered_at_the_source(spark, data_dir):
-    df = gold.top_countries_by_revenue_from_tables(spark, f"{data_dir}/sf0.01")
+    df = gold.top_countries_by_revenue(silver.silver_from_tables(spark, f"{data_dir}/sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(is_canceled), EqualTo(is_canceled,0)]" in plan
     bookings_scan = [line for line in plan.splitlines() if "bookings.parquet" in line][0]
