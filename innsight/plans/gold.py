@@ -85,6 +85,22 @@ def revenue_by_hotel_month(silver: DataFrame) -> DataFrame:
     return order_revenue(revenue_groups(silver))
 
 
+def occupancy_by_night(silver: DataFrame) -> DataFrame:
+    """Rooms sold, guests in house, arrivals and room revenue per hotel and night.
+
+    Each stay that was not cancelled occupies a room from its arrival date for its
+    number of nights, at its daily rate.
+    """
+    stays = silver.filter(_effective() & (F.col("total_nights") > 0) & F.col("arrival_date").isNotNull())
+    nights = stays.select("hotel", "arrival_date", "total_guests", "adr", F.explode(F.sequence(F.lit(0), F.col("total_nights") - 1)).alias("night_of_stay"))
+    return nights.groupBy("hotel", F.date_add("arrival_date", F.col("night_of_stay")).alias("night")).agg(
+        _rows().alias("rooms_sold"),
+        F.sum("total_guests").cast("bigint").alias("guests"),
+        F.count_if(F.col("night_of_stay") == 0).alias("arrivals"),
+        exact_money_sum(F.col("adr")).alias("room_revenue"),
+    )
+
+
 SEGMENT_KEYS = ["market_segment", "distribution_channel", "customer_type"]
 
 
@@ -233,6 +249,10 @@ def top_countries_by_revenue_from_tables(spark: SparkSession, folder: str) -> Da
     return order_countries(_stored(spark, top_countries_by_revenue(silver_from_tables(spark, folder)), "top_countries_by_revenue"))
 
 
+def occupancy_by_night_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored(spark, occupancy_by_night(silver_from_tables(spark, folder)), "occupancy_by_night")
+
+
 def guest_stay_profile_by_hotel_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return guest_stay_profile_by_hotel(silver_from_tables(spark, folder))
 

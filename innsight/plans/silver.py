@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.operators.clean import cast_columns, fill_defaults, filter_audit_measures, filter_invalid
+from innsight.operators.clean import cast_columns, fill_defaults, filter_audit_measures, filter_invalid, trim_strings
 from innsight.operators.derive import add_derived_columns
 from innsight.operators.lookup import MAX_BROADCAST_ROWS, assert_unique_keys, enrich_countries, enrich_hotels
 from innsight.plans.bronze import bronze_frames
 from innsight.quality import contract, profile
 from innsight.schemas import SILVER_NAMES, SILVER_SCHEMA
-from innsight.sources import parquet
+from innsight.sources import parquet, tables
 from innsight.sources.storage import run_folder
 
 DATASET = "bookings_enriched"
@@ -114,6 +114,18 @@ def bookings_enriched_from_tables(spark: SparkSession, folder: str) -> DataFrame
     return spark.read.schema(SILVER_SCHEMA).parquet(f"{root}/bookings_enriched")
 
 
+def guarded_enrichment_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the silver job with the checked hotel register in place of the hotels,
+    failing before any write if a lookup key repeats; read the table back."""
+    root = run_folder(spark, "silver")
+    bookings, countries, _ = bronze_frames(spark, folder)
+    register = trim_strings(tables.load(spark, folder, "hotel_register"))
+    build_bookings_enriched(
+        spark, bookings, countries, register, f"{root}/bookings_enriched", f"{root}/reports/bookings_enriched", guard_keys=True
+    )
+    return spark.read.schema(SILVER_SCHEMA).parquet(f"{root}/bookings_enriched")
+
+
 def quality_report_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Run the silver job and read back the quality report it wrote."""
     root = run_folder(spark, "silver")

@@ -1,6 +1,7 @@
 """Odd values, repeats and crashes neither stop a job nor change other rows."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from innsight.functions.dates import parse_status_date
 from innsight.functions.measures import exact_money_mean, exact_money_sum
 from innsight.operators import lookup
+from innsight.operators.clean import filter_invalid
 from innsight.operators.ordering import with_global_position
 from innsight.operators.slicing import sample_bookings
-from innsight.plans import deliveries, gold, steps
+from innsight.plans import deliveries, gold, silver, steps
 from innsight.plans.bronze import bronze_frames
 from innsight.schemas import BOOKINGS_COLUMNS, BOOKINGS_SCHEMA
 from innsight.sources import csv, loads, tables
@@ -134,3 +136,22 @@ def test_gold_entry_points_write_the_table_they_return(spark, data_dir):
     for job in (gold.revenue_by_hotel_month_from_tables, gold.cancellation_by_segment_from_tables, gold.top_countries_by_revenue_from_tables, steps.quarantine_rejects_from_tables):
         table = job(spark, f"{data_dir}/sf0.001")
         assert table.inputFiles() and table.count() > 0
+
+
+def test_nights_add_up_to_the_monthly_figures(spark, data_dir):
+    rows = silver.silver_from_tables(spark, f"{data_dir}/sf0.001").filter("arrival_date is not null").cache()
+    nights = gold.occupancy_by_night(rows).groupBy("hotel").agg(F.sum("rooms_sold"), F.sum("room_revenue"), F.sum("arrivals"))
+    months = gold.revenue_by_hotel_month(rows).groupBy("hotel").agg(F.sum("total_nights_sold"), F.sum("total_revenue"))
+    want = {r[0]: r[1:] for r in months.collect() if r[1]}
+    got = {r[0]: r[1:] for r in nights.collect()}
+    assert got.keys() == want.keys()
+    assert all(got[h][0] == want[h][0] and got[h][1] == pytest.approx(want[h][1], abs=5) for h in want)
+
+
+def test_the_guarded_build_takes_the_register_and_refuses_repeats(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    built = silver.guarded_enrichment_from_tables(spark, folder)
+    assert built.count() == filter_invalid(silver.typed_rows(bronze_frames(spark, folder)[0])).count()
+    with pytest.raises(lookup.RepeatedLookupKeys):
+        silver.build_bookings_enriched(spark, *bronze_frames(spark, folder), f"{scratch}/silver", f"{scratch}/report", guard_keys=True)
+    assert not os.path.exists(f"{scratch}/silver")
