@@ -3,6 +3,7 @@
 from innsight.__main__ import main
 from innsight.plans import refresh
 from innsight.plans.bronze import bronze_frames
+from innsight.plans.deliveries import read_landed
 from innsight.sources import csv, tables
 
 
@@ -25,7 +26,7 @@ def test_land_from_line_table(spark, data_dir, scratch, capsys):
     folder = f"{data_dir}/sf0.001"
     assert main(["land", "--lines", tables.table_path(folder, "booking_files"), "--bronze", f"{scratch}/bronze"], spark) == 0
     landed = int(capsys.readouterr().out.strip().split("\t")[1])
-    assert landed == spark.read.parquet(f"{scratch}/bronze").count() > 0
+    assert landed == read_landed(spark, f"{scratch}/bronze").count() > 0
 
 
 def test_guarded_refresh_stops_before_silver(spark, data_dir, scratch):
