@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.sources import tables
+from innsight.sources import storage, tables
 
 #: Characters of a text that the second comparison looks at.
 PREFIX = 64
@@ -48,11 +48,17 @@ def find_copies(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     same_length = keyed.join(F.broadcast(lengths), "length", "left_semi")
     prefixes = same_length.groupBy("length", "slot").count().where("count > 1")
 
-    pages = F.broadcast(_filter_page(prefixes.select("slot")))
+    spark = docs.sparkSession
+    folder = storage.run_folder(spark, "exact-copies")
+    _filter_page(prefixes.select("slot")).write.parquet(f"{folder}/pages")
+    pages = F.broadcast(spark.read.parquet(f"{folder}/pages"))
     marked = keyed.join(pages, F.bitmap_bucket_number("slot") == F.col("page"), "left").withColumn("company", _is_set(F.col("bits"), F.col("slot")))
     alone = marked.where("not company").select("row", F.col("id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"))
     hashed = marked.where("company").select("row", "id", "length", F.sha2("text", 256).alias("full"))
-    groups = hashed.groupBy("length", "full").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Groups read from a table are not partitioned by their key. The join then has
+    # shuffles of its own, so Spark can split the rows of a large group over tasks.
+    hashed.groupBy("length", "full").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
     grouped = hashed.join(groups, ["length", "full"]).select("row", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
     return alone.unionByName(grouped)
 
