@@ -15,9 +15,12 @@ WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 #: How often the mix may take a source, or a document, at most.
 MOST_REPEATS = 2
-#: About how many blocks of documents the corpus is cut into; blocks hold about as many words each.
+#: The corpus is cut into at least about so many blocks of documents, which hold about as many words each.
 BLOCKS = 4096
-#: Output shards, a power of two.
+#: Most words of a block and of an output shard, so that one task can sort either at any size of the corpus.
+BLOCK_WORDS = 1 << 22
+SHARD_WORDS = 1 << 26
+#: Least number of output shards, a power of two.
 SHARDS = 16
 SEED = 42
 
@@ -147,14 +150,16 @@ def mix(docs: DataFrame, carry: list[str] | None = None, size: Column | None = N
     # The quotas need only the sizes, which are kept so that texts are not counted again.
     counted = sized.select("id", "source", "size") if size is not None else sized.select("id", "source", "size").checkpoint()
     sources = source_targets(counted)
-    words = F.sum("source_size").over(Window.partitionBy())
+    block_words = F.greatest(F.lit(1.0), F.least(F.sum("source_size").over(Window.partitionBy()) / BLOCKS, F.lit(float(BLOCK_WORDS))))
     sources = sources.select(
         F.col("source").alias("name"), "source_size", "place", "target",
-        F.greatest(F.lit(1), F.ceil(BLOCKS * F.col("source_size") / F.greatest(words, F.lit(1)))).cast("int").alias("n_blocks"),
+        F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words)).cast("int").alias("n_blocks"),
         F.round("target").cast("bigint").alias("quota"),
     )
     block = F.pmod(F.xxhash64(F.lit(SEED), "id"), F.col("n_blocks")).cast("int")
     sources = sources.checkpoint()
+    taken = sources.agg(F.sum("quota")).first()[0] or 0
+    shards = max(SHARDS, 1 << (taken // SHARD_WORDS).bit_length())
     dealt, blocks = (rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn("block", block) for rows in (sized, counted))
 
     # Blocks in their order, with the words that the last, partial round takes of each.
@@ -167,7 +172,7 @@ def mix(docs: DataFrame, carry: list[str] | None = None, size: Column | None = N
     copies = copies.withColumn("number", F.row_number().over(Window.partitionBy("place").orderBy("copy", "block")) - 1).checkpoint()
 
     # The shards' shares of each source's blocks, as ranges of block numbers.
-    shares = split_quotas(copies.groupBy("place").agg(F.count("*").alias("blocks")))
+    shares = split_quotas(copies.groupBy("place").agg(F.count("*").alias("blocks")), shards)
     end = F.sum("blocks").over(Window.partitionBy("place").orderBy("shard")).cast("int")
     numbers = shares.withColumn("end", end).where("blocks > 0").select("place", "shard", F.explode(F.sequence(F.col("end") - F.col("blocks"), F.col("end") - 1)).alias("number"))
     plan = copies.join(numbers, ["place", "number"]).groupBy("place", "block").agg(
