@@ -13,6 +13,7 @@ import struct
 import uuid
 import zlib
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,11 @@ from innsight.sources import storage, tables
 VOCABULARY = "byte_bpe_50k.json"
 END = 2
 #: Words whose ids a task remembers, up to twice as many.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 #: Documents encoded together.
 TOGETHER = 500
+#: New words encoded as one text, which is faster than one by one.
+ENCODED_AS_ONE = 100
 
 _TRAILER = struct.Struct("<qqqq4s")
 _MARK = b"IDS1"
@@ -53,6 +56,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        #: For each id, whether its token starts with a blank.
+        self.blank_first = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.blank_first[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True
         #: Ids of a blank and the word; ``older`` holds words not met since ``known`` was last full.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -60,6 +67,16 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of a blank and each word, encoded as one text.
+
+        Only the first token of a word starts with a blank, which tells the words apart.
+        """
+        lines = [" " + " ".join(words[i : i + ENCODED_AS_ONE]) for i in range(0, len(words), ENCODED_AS_ONE)]
+        data = b"".join(self._encode(lines))
+        places = np.flatnonzero(self.blank_first[np.frombuffer(data, self.type)]) * self.type.itemsize
+        return [data[a:b] for a, b in pairwise([*places.tolist(), len(data)])]
+
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
@@ -67,7 +84,7 @@ class WordEncoder:
         again = missing.intersection(self.older)
         self.known.update((w, self.older[w]) for w in again)
         new = list(missing - again)
-        self.known.update(zip(new, self._encode([" " + w for w in new])))
+        self.known.update(zip(new, self._encode_words(new), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         rows = [t.split(" ") if len(t.split()) == t.count(" ") + t.count("\n") + 1 else [t] for t in texts]

@@ -168,3 +168,22 @@ def test_query_checksums(spark, data_dir, tokenizer_dir):
     found = bpe.bpe_round_trip_from_tables(spark, f"{data_dir}/sf0.001").collect()
     texts = dict(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").collect())
     assert all(r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in found)
+
+
+def test_words_encoded_together_keep_their_own_ids(tokenizer_dir):
+    encoder = token_files.WordEncoder(token_files.vocabulary_path(tokenizer_dir))
+    words = ["a", "don't", "x,y.z", "été", "\u00a0b", "line\nbreak", "<s>", "Ġ", "日本語"] * 30
+    alone = [encoder.tokenizer.encode(" " + w, add_special_tokens=False).ids for w in words]
+    assert [np.frombuffer(ids, encoder.type).tolist() for ids in encoder._encode_words(words)] == alone
+    assert encoder._encode_words([]) == []
+
+
+def test_large_corpora_get_more_shards_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 50)
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 200)
+    docs = spark.range(900).selectExpr("id as doc_id", "repeat('word ', 10) as text", "if(id % 3 = 0, 'b', 'a') as source")
+    shards = defaultdict(int)
+    for r in mixing.mix(docs).collect():
+        for draw in r.draws:
+            shards[draw.shard] += draw.words
+    assert sum(shards.values()) == 13_500 and len(shards) > 60 and max(shards.values()) < 500
