@@ -13,10 +13,10 @@ import struct
 import uuid
 import zlib
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,12 +27,14 @@ from innsight.sources import storage, tables
 
 VOCABULARY = "byte_bpe_50k.json"
 END = 2
-#: Words whose ids a task remembers, up to twice as many.
-REMEMBERED = 400_000
+#: Words whose ids a task remembers, besides those of the documents at hand.
+REMEMBERED = 800_000
 #: Documents encoded together.
-TOGETHER = 500
+TOGETHER = 1000
 #: New words encoded as one text, which is faster than one by one.
 ENCODED_AS_ONE = 100
+#: Blanks in a row, at an end of the text, or other than a plain blank and a line break.
+UNEVEN_BLANKS = r"(^|[ \n])([ \n]|$)|[\t\v\f\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 _TRAILER = struct.Struct("<qqqq4s")
 _MARK = b"IDS1"
@@ -60,37 +62,72 @@ class WordEncoder:
         #: For each id, whether its token starts with a blank.
         self.blank_first = np.zeros(max(vocabulary.values()) + 1, bool)
         self.blank_first[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True
-        #: Ids of a blank and the word; ``older`` holds words not met since ``known`` was last full.
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of a blank and each word, encoded as one text.
-
-        Only the first token of a word starts with a blank, which tells the words apart.
-        """
-        lines = [" " + " ".join(words[i : i + ENCODED_AS_ONE]) for i in range(0, len(words), ENCODED_AS_ONE)]
-        data = b"".join(self._encode(lines))
-        places = np.flatnonzero(self.blank_first[np.frombuffer(data, self.type)]) * self.type.itemsize
-        return [data[a:b] for a, b in pairwise([*places.tolist(), len(data)])]
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        missing = words.difference(self.known)
-        again = missing.intersection(self.older)
-        self.known.update((w, self.older[w]) for w in again)
-        new = list(missing - again)
-        self.known.update(zip(new, self._encode_words(new), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        rows = [t.split(" ") if len(t.split()) == t.count(" ") + t.count("\n") + 1 else [t] for t in texts]
-        starts = self._encode([row.pop(0) for row in rows])
-        self._learn(set().union(*rows))
-        return [start + b"".join(map(self.known.__getitem__, row)) for start, row in zip(starts, rows)]
+        #: Remembered words, how often each was met, and the ids of a blank and the
+        #: word: ``sizes[i]`` ids from place ``starts[i]`` of ``ids``.
+        self.words = pa.array([], pa.string())
+        self.uses = self.starts = self.sizes = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, self.type)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.type) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: pa.Array) -> None:
+        """Add words to the memory. They are encoded many as one text, where only
+        the first token of a word starts with a blank, which tells the words apart."""
+        texts = words.to_pylist()
+        lines = [" " + " ".join(texts[i : i + ENCODED_AS_ONE]) for i in range(0, len(texts), ENCODED_AS_ONE)]
+        ids = np.concatenate(self._encode(lines))
+        starts = np.flatnonzero(self.blank_first[ids])
+        self.words = pa.concat_arrays([self.words, words])
+        self.uses = np.r_[self.uses, np.zeros(len(words), np.int64)]
+        self.starts = np.r_[self.starts, starts + len(self.ids)]
+        self.sizes = np.r_[self.sizes, np.diff(starts, append=len(ids))]
+        self.ids = np.r_[self.ids, ids]
+
+    def _forget(self) -> None:
+        """Keep the half of the memory that was used most."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: REMEMBERED // 2])
+        self.words, self.uses = self.words.take(pa.array(kept)), self.uses[kept] // 2
+        self.ids, self.sizes = self._ids_of(kept), self.sizes[kept]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def _ids_of(self, places: np.ndarray) -> np.ndarray:
+        """Ids of the remembered words at ``places``, one after the other."""
+        sizes = self.sizes[places]
+        shift = self.starts[places] - (np.cumsum(sizes) - sizes)
+        return self.ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Places of words in the memory, where new ones are added."""
+        if len(self.words) > REMEMBERED:
+            self._forget()
+        places = pc.index_in(words, value_set=self.words)
+        if places.null_count:
+            missing, known = words.filter(places.is_null()), len(self.words)
+            new = missing.unique()
+            self._learn(new)
+            places = places.fill_null(-1).to_numpy().copy()
+            places[places < 0] = pc.index_in(missing, value_set=new).to_numpy() + known
+        places = np.asarray(places)
+        self.uses += np.bincount(places, minlength=len(self.uses))
+        return places
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text."""
+        texts = texts.cast(pa.string())
+        whole = pc.match_substring_regex(texts, UNEVEN_BLANKS)
+        rows = pc.split_pattern(texts.filter(pc.invert(whole)), " ")
+        words, counts = rows.flatten(), rows.value_lengths().to_numpy().astype(np.int64)
+        first = np.cumsum(counts) - counts
+        follows = np.ones(len(words), bool)
+        follows[first] = False
+        places = self._places(words.filter(pa.array(follows)))
+        ids = self._ids_of(places)
+        ends = np.r_[0, np.cumsum(self.sizes[places])][np.cumsum(counts - 1)]
+        begun = zip(self._encode(words.take(pa.array(first)).to_pylist()), np.r_[0, ends[:-1]], ends)
+        split = (np.r_[start, ids[a:b]] for start, a, b in begun)
+        others = iter(self._encode(texts.filter(whole).to_pylist()))
+        return [next(others if apart else split) for apart in whole.to_pylist()]
 
 
 @lru_cache(maxsize=2)
@@ -122,9 +159,9 @@ def _write(batches, folder: str, path: str):
             if out is None:
                 system.create_dir(base)
                 out = system.open_output_stream(f"{base}/{name}")
-            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
-                out.write(ids + end)
-                total += len(ids) // encoder.type.itemsize + 1
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
+                out.write(ids.tobytes() + end)
+                total += len(ids) + 1
                 ends.append(total)
                 missing += doc_id is None
                 if doc_id is not None:

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -170,12 +171,16 @@ def test_query_checksums(spark, data_dir, tokenizer_dir):
     assert all(r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in found)
 
 
-def test_words_encoded_together_keep_their_own_ids(tokenizer_dir):
+def test_words_encoded_together_keep_their_own_ids(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 6)
     encoder = token_files.WordEncoder(token_files.vocabulary_path(tokenizer_dir))
-    words = ["a", "don't", "x,y.z", "été", "\u00a0b", "line\nbreak", "<s>", "Ġ", "日本語"] * 30
-    alone = [encoder.tokenizer.encode(" " + w, add_special_tokens=False).ids for w in words]
-    assert [np.frombuffer(ids, encoder.type).tolist() for ids in encoder._encode_words(words)] == alone
-    assert encoder._encode_words([]) == []
+    words = ["a", "don't", "x,y.z", "été", "\u00a0b", "line\nbreak", "<s>", "Ġ", "日本語"]
+    texts = [" ".join(words[i:] + words[:j]) for i in range(9) for j in range(9)] + ["", "a  b", " a", "a\n", "\n", "a\tb c", "a b"]
+    alone = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    for size in (1, 5, len(texts)):
+        parts = [encoder.encode(pa.array(texts[i : i + size])) for i in range(0, len(texts), size)]
+        assert [ids.tolist() for part in parts for ids in part] == alone
+    assert encoder.encode(pa.array([], pa.string())) == []
 
 
 def test_large_corpora_get_more_shards_and_blocks(spark, monkeypatch):
