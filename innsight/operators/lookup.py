@@ -1,7 +1,7 @@
 """Dimension lookups and the guard against repeated lookup keys.
 
 A lookup is a left equi-join of the fact rows with a dimension. The dimension
-is broadcast only after its row count has been checked against a bound. A
+is broadcast only after its rows and bytes have been checked against bounds. A
 larger dimension goes through a shuffle join that salts hot keys: keys that
 hold more than a set share of the fact rows (one hotel or country can hold a
 third of all bookings) are spread over several salt values on the fact side,
@@ -11,11 +11,13 @@ task receives a hot key's rows. Adaptive execution can split what remains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
+# Largest dimension, in bytes of its values as text, that is broadcast to every task.
+MAX_BROADCAST_BYTES = 128 << 20
 # A key holding more than this share of the fact rows is salted in a shuffle join.
 HOT_KEY_SHARE = 0.01
 # Salt values a hot key's fact rows are spread over.
@@ -25,8 +27,13 @@ _KEY = "__lookup_key"
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows and MAX_BROADCAST_BYTES bytes.
+
+    Reads at most max_rows + 1 rows.
+    """
+    width = F.octet_length(F.concat_ws("", *[F.col(f"`{c}`").cast("string") for c in df.columns]))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -59,14 +66,15 @@ def lookup(
 _SALT = "__lookup_salt"
 
 
-def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Keys holding more than ``share`` of the rows: at most 1 / share of them.
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys holding more than ``share`` of the rows that have a key: at most 1 / share.
 
-    One aggregate over the key column; partial aggregation keeps hot keys cheap.
+    One pass over the key column; partial aggregation keeps hot keys cheap.
     """
+    total = Observation()
     counts = fact.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias(_KEY)).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n")).collect()[0][0] or 0
-    return counts.filter(F.col("__n") > F.lit(share * total)).select(_KEY)
+    largest = counts.observe(total, F.sum("__n").alias("rows")).orderBy(F.desc("__n")).limit(int(1 / share)).collect()
+    return [row[_KEY] for row in largest if row["__n"] > share * total.get["rows"]]
 
 
 def salted_lookup(
@@ -76,18 +84,20 @@ def salted_lookup(
     spreads each hot key's fact rows over ``buckets`` salt values.
 
     The salt of a fact row is a hash of its content, so a recomputed task
-    assigns the same salts. The hot-key list holds at most 1 / share keys and
-    is broadcast; dimension rows of hot keys are replicated once per salt.
+    assigns the same salts. The hot keys, at most 1 / share, are found once and
+    become part of the plan, so later actions do not count them again. Dimension
+    rows of hot keys are replicated once per salt.
     """
-    hot = F.broadcast(hot_keys(fact, fact_key, share).withColumn("__hot", F.lit(True)))
-    marked = fact.join(hot, fact[fact_key] == hot[_KEY], "left").drop(_KEY)
+    hot = hot_keys(fact, fact_key, share)
+
+    def is_hot(key: Column) -> Column:
+        return key.isin(hot) if hot else F.lit(False)
+
     content = F.xxhash64(*[F.col(c) for c in fact.columns])
-    salted_fact = marked.withColumn(
-        _SALT, F.when(F.col("__hot"), F.pmod(content, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
-    ).drop("__hot")
-    side_hot = side.join(hot, _KEY, "left")
-    salts = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_side = side_hot.withColumn(_SALT, F.explode(salts)).drop("__hot").withColumnRenamed(_SALT, "__side_salt")
+    salt = F.when(is_hot(F.col(fact_key)), F.pmod(content, F.lit(buckets))).otherwise(F.lit(0))
+    salted_fact = fact.withColumn(_SALT, salt.cast("int"))
+    salts = F.when(is_hot(F.col(_KEY)), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_side = side.withColumn("__side_salt", F.explode(salts))
     cond = (salted_fact[fact_key] == salted_side[_KEY]) & (salted_fact[_SALT] == salted_side["__side_salt"])
     return salted_fact.join(salted_side, cond, "left").drop(_KEY, _SALT, "__side_salt")
 

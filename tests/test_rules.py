@@ -174,4 +174,21 @@ def test_salted_lookup_spreads_hot_key_and_keeps_rows(spark):
     salted = lookup.enrich_countries(fact, dim, max_broadcast_rows=1)
     plain = fact.join(dim, fact.country == dim.country_code, "left").drop("country_code")
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    assert [r[0] for r in lookup.hot_keys(fact, "country", 0.5).collect()] == ["HOT"]
+    assert lookup.hot_keys(fact, "country", 0.5) == ["HOT"]
+    assert lookup.hot_keys(fact.limit(0), "country") == []
+
+
+def test_broadcasts_are_bounded_by_bytes_too(spark, monkeypatch):
+    dim = spark.range(20).selectExpr("id", "repeat('x', 100) as note", "cast(null as string) as empty")
+    assert lookup.fits_broadcast(dim) and lookup.fits_broadcast(dim.limit(0))
+    assert not lookup.fits_broadcast(dim, 19)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 2000)
+    assert not lookup.fits_broadcast(dim)
+
+
+def test_salted_lookup_reads_the_fact_rows_once_per_action(spark, tmp_path):
+    spark.range(1000).selectExpr("if(id % 3 = 0, 'HOT', cast(id as string)) as country").write.parquet(f"{tmp_path}/fact")
+    dim = spark.createDataFrame([("HOT", "Hotland", "Asia")], "country_code string, country_name string, continent string")
+    found = lookup.enrich_countries(spark.read.parquet(f"{tmp_path}/fact"), dim, max_broadcast_rows=0)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert found.where("country_name = 'Hotland'").count() == 334
