@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm.license_templates import NOTICES, PHRASES
+from innsight.llm.license_templates import DECIDING, NOTICES, PHRASES
 from innsight.sources import tables
 
 #: Words that a match needs before it counts as part of a notice.
@@ -95,14 +97,29 @@ class Automaton:
                 yield index, state, size
 
 
+class Chain(NamedTuple):
+    """Parts of a notice found one after the other in a text.
+
+    It runs from word ``begin`` to ``end`` of the text, and from ``first`` to
+    ``reached`` of the notice, both inclusive, and covers so many words of it.
+    """
+
+    begin: int
+    first: int
+    end: int
+    reached: int
+    covered: int
+
+
 class LicenceScanner:
     """Scans texts for the phrases and notices of each label."""
 
-    def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, list[str]] = NOTICES):
+    def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, list[str]] = NOTICES, deciding: dict[str, list[str]] = DECIDING):
         listed = [(label, text) for label, text in phrases.items()] + [(label, text) for label, texts in notices.items() for text in texts]
         self.phrases = len(phrases)
         self.labels = [label for label, _ in listed]
         self.sequences = [text.encode().split() for _, text in listed]
+        self.deciding = {label: [re.compile(f" {p} ".encode()) for p in patterns] for label, patterns in deciding.items()}
         self.automaton = Automaton(self.sequences)
         #: For each state, the phrases that end wherever its longest words end.
         self.phrase_ends: list[list[int]] = [[] for _ in self.automaton.next]
@@ -114,10 +131,34 @@ class LicenceScanner:
         for state in sorted(range(1, len(self.phrase_ends)), key=self.automaton.length.__getitem__):
             self.phrase_ends[state] += self.phrase_ends[self.automaton.link[state]]
 
+    def _decided(self, words: list[bytes], chain: Chain, notice: int) -> bool:
+        """Whether the text holds the notice's deciding words where the notice stands.
+
+        Words of the notice before and after the chain may be too few for a match,
+        so as many words of the text are searched there too.
+        """
+        begin, end = chain.begin - chain.first, chain.end + len(self.sequences[notice]) - chain.reached
+        place = b" " + b" ".join(words[max(0, begin) : end]) + b" "
+        return all(pattern.search(place) for pattern in self.deciding.get(self.labels[notice], []))
+
+    def _standing(self, words: list[bytes], chains: list[tuple[int, Chain]]) -> list[tuple[str, int, int, float]]:
+        """Label, first word, end and covered share of each notice; the best where several overlap."""
+        spans = []
+        for notice, chain in chains:
+            share = chain.covered / len(self.sequences[notice])
+            if share >= MIN_COVERED and self._decided(words, chain, notice):
+                spans.append((-share, -chain.covered, chain.begin, chain.end + 1, self.labels[notice]))
+        kept: list[tuple[str, int, int, float]] = []
+        for share, _, begin, end, label in sorted(spans):
+            if all(end <= b or e <= begin for _, b, e, _ in kept):
+                kept.append((label, begin, end, min(1.0, -share)))
+        return sorted(kept, key=lambda span: span[1])
+
     def scan(self, text: bytes) -> tuple:
         words = text.translate(_TO_WORDS).split()
         places: list[tuple[int, int]] = []
-        chains: dict[int, tuple[int, int, int]] = {}  # notice: last word of the text, of the notice, words covered
+        chains: dict[int, Chain] = {}
+        ended: list[tuple[int, Chain]] = []
         best = [0.0] * len(self.sequences)
 
         def close(match):
@@ -126,14 +167,16 @@ class LicenceScanner:
             if size < MIN_MATCH:
                 return
             for notice, end in self.automaton.ends[state]:
-                at, reached, covered = chains.get(notice, (-MAX_GAP - 2, -1, 0))
                 begin, first = index - size + 1, end - size + 1
-                if begin - at - 1 > MAX_GAP or end <= reached:
-                    covered, reached, at = 0, -1, begin - 1
-                new = size - max(0, reached - first + 1, at - begin + 1)
+                chain = chains.get(notice)
+                if chain is None or begin - chain.end - 1 > MAX_GAP or end <= chain.reached:
+                    if chain and chain.covered >= MIN_COVERED * len(self.sequences[notice]):
+                        ended.append((notice, chain))
+                    chain = Chain(begin, first, begin - 1, -1, 0)
+                new = size - max(0, chain.reached - first + 1, chain.end - begin + 1)
                 if new > 0:
-                    chains[notice] = (index, end, covered + new)
-                    best[notice] = max(best[notice], (covered + new) / len(self.sequences[notice]))
+                    chain = chains[notice] = Chain(chain.begin, chain.first, index, end, chain.covered + new)
+                    best[notice] = max(best[notice], chain.covered / len(self.sequences[notice]))
 
         previous = None
         for match in self.automaton.matches(words):
@@ -150,7 +193,7 @@ class LicenceScanner:
         for _, phrase in places:
             best[phrase] = 1.0
         base = sorted({self.labels[p] for _, p in places})
-        found = sorted({self.labels[n] for n, share in enumerate(best) if share >= MIN_COVERED} | set(base))
+        found = sorted({label for label, *_ in self._standing(words, ended + list(chains.items()))} | set(base))
         starts = [start for start, _ in places]
         return len(words), len(places), min(starts, default=None), max(starts, default=None), base, found, min(1.0, max(best))
 
