@@ -132,12 +132,13 @@ def word_count(text: Column) -> Column:
 
 
 def mix(docs: DataFrame, carry: list[str] | None = None, size: Column | None = None) -> DataFrame:
-    """Draw documents so that each source meets its target to the word.
+    """Draw whole documents so that each source comes near its target.
 
     Sizes are word counts of ``text``, unless given as ``size``. A source's documents are dealt into blocks by a hash of
     the id, which also permutes them. Whole rounds take every document once; the
-    rest of the target takes blocks in their order until it is met, and may cut
-    the last document. The drawn blocks go to the shards by ``split_quotas``.
+    rest of the target takes documents in the order of the blocks until it is met.
+    The last one is taken or left, whichever comes nearer to the target. The drawn
+    blocks go to the shards by ``split_quotas``.
 
     Returns one row for each input row: ``row`` (a struct of the ``carry``
     columns, by default all), size, source_size, target, taken, and ``draws``, an
@@ -181,7 +182,7 @@ def mix(docs: DataFrame, carry: list[str] | None = None, size: Column | None = N
 
     earlier = Window.partitionBy("place", "block").orderBy(F.xxhash64(F.lit(SEED + 1), "id"), "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     drawn = dealt.join(plan, ["place", "block"], "left").withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-    partial = F.greatest(F.lit(0), F.least(F.col("rest") - F.col("before"), F.col("size")))
+    partial = F.when(2 * (F.col("rest") - F.col("before")) >= F.col("size"), F.col("size")).otherwise(F.lit(0))
 
     def entry(c: Column) -> Column:
         taken = F.when(c["copy"] < F.col("rounds"), F.col("size")).otherwise(partial)
@@ -193,17 +194,10 @@ def mix(docs: DataFrame, carry: list[str] | None = None, size: Column | None = N
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: a row of ``docs`` for each time it is drawn.
-
-    Rows are shuffled within their shard. A document of which the mix takes only
-    some words keeps that many words from its start.
-    """
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    drawn = mix(docs).select("row", "size", F.explode("draws").alias("draw"))
+    """The mix itself: a row of ``docs`` for each time it is drawn, shuffled within its shard."""
+    drawn = mix(docs).select("row", F.explode("draws").alias("draw"))
     shuffled = drawn.repartition("draw.shard").sortWithinPartitions("draw.shard", "draw.place")
-    mixed = shuffled.select("row.*", F.struct("size", "draw").alias("_drawn"))
-    text = F.when(F.col("_drawn.draw.words") < F.col("_drawn.size"), F.array_join(F.slice(pieces, F.lit(1), F.col("_drawn.draw.words").cast("int")), "")).otherwise(F.col("text"))
-    return mixed.withColumn("text", text).select([F.col(f"`{c}`") for c in docs.columns])
+    return shuffled.select("row.*")
 
 
 def source_mix_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,23 +60,30 @@ def test_components_of_long_chains(spark):
     assert got == {**dict.fromkeys(range(200, 261), 200), 5: 5, 7: 5, 300: 5}
 
 
-def test_mix_meets_every_target(docs, rows, empty):
+def test_mix_comes_as_near_to_every_target_as_whole_documents_can(docs, rows, empty):
     got = mixing.mix(docs).collect()
     size = {i: len(plain.words(t)) for i, t, _ in rows}
     sources = defaultdict(int)
     for i, _, source in rows:
         sources[source] += size[i]
     want, taken = plain.targets(dict(sources)), defaultdict(int)
+    longest = {s: max(size[i] for i, _, source in rows if source == s) for s in sources}
     assert len(got) == len(rows)
     for r in got:
         assert r.size == size[r.row.doc_id] and r.taken <= 2 * r.size and r.source_size == sources[r.row.source]
         assert r.target == pytest.approx(want[r.row.source])
+        assert all(draw.words == r.size for draw in r.draws) and r.taken == r.size * len(r.draws)
         taken[r.row.source] += r.taken
-    assert all(abs(taken[s] - want[s]) <= 1 for s in sources)
+    assert all(abs(taken[s] - want[s]) <= longest[s] / 2 + 1 for s in sources)
     assert sorted(got) == sorted(mixing.mix(docs.repartition(3)).collect())
     assert mixing.mix(empty).count() == 0 == mixing.mixed_documents(empty).count()
 
 
+def test_mix_keeps_texts_whole(docs, rows):
+    texts = {i: t for i, t, _ in rows}
+    assert all(r.text == texts[r.doc_id] for r in mixing.mixed_documents(docs).collect())
+
+
 def test_mixed_texts_have_the_words_taken(docs):
     taken = {r.row.doc_id: r.taken for r in mixing.mix(docs).collect() if r.taken}
     mixed = mixing.mixed_documents(docs)
