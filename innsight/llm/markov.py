@@ -69,7 +69,13 @@ def log10_likelihoods(model: Markov, sequences: list[np.ndarray]) -> np.ndarray:
 
 def expected_counts(model: Markov, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected counts of first states, moves and emissions (the Baum-Welch sums)."""
+    return counts_and_likelihood(model, sequences)[:3]
+
+
+def counts_and_likelihood(model: Markov, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """The expected counts, and the log10 probability of all sequences together."""
     states, classes = model.emit.shape
+    likelihood = 0.0
     first, move, found = np.zeros(states), np.zeros((states, states)), np.zeros((states, classes))
     emit = np.ascontiguousarray(model.emit.T)
     for group, steps, lengths in _padded([s for s in sequences if len(s)]):
@@ -80,6 +86,7 @@ def expected_counts(model: Markov, sequences: list[np.ndarray]) -> tuple[np.ndar
             now = before * emit[steps[step, :count]]
             scales[step, :count] = now.sum(1)
             forward[step, :count] = now / scales[step, :count, None]
+        likelihood += float(np.log10(scales).sum())
         backward = np.ones((len(group), states))
         for step in range(len(steps) - 1, 0, -1):
             count = alive[step]
@@ -92,4 +99,4 @@ def expected_counts(model: Markov, sequences: list[np.ndarray]) -> tuple[np.ndar
         flat = steps.ravel()
         for state in range(states):
             found[state] += np.bincount(flat, forward[:, :, state].ravel(), classes)
-    return first, move, found
+    return first, move, found, likelihood

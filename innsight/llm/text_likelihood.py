@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm.markov import Markov, expected_counts, log10_likelihoods
+from innsight.llm.markov import Markov, counts_and_likelihood, log10_likelihoods
 from innsight.sources import storage, tables
 
 #: Added to every token's count.
@@ -22,9 +22,8 @@ FREQUENT_SHARE = 1e-6
 CLASSES = 4096
 CLASS_BYTES = 3
 STATES = 8
-#: Texts that the first, rough model is fitted on; the final counts come from the whole corpus.
-FIRST_TEXTS = 400
-FIRST_ROUNDS = 12
+#: The model has settled when a round improves the log-likelihood of the corpus by no more than this share.
+SETTLED = 1e-4
 #: Longer sequences are counted in parts, which leaves out the moves between the parts.
 COUNTED_TOGETHER = 4096
 #: Different words that a task counts before it hands them on.
@@ -99,31 +98,29 @@ def _parts(codes: bytes) -> list[np.ndarray]:
     return np.array_split(sequence, range(COUNTED_TOGETHER, len(sequence), COUNTED_TOGETHER))
 
 
-def fit_markov(read: DataFrame, frequency: np.ndarray, rounds: int = 1) -> Markov:
+def fit_markov(read: DataFrame, frequency: np.ndarray, settled: float = SETTLED) -> Markov:
     """Fit the latent states on all texts that ``read`` does not hold out.
 
-    A few texts, chosen by a hash of their classes, give a rough model. Each round
-    then sums the expected counts of every text over all partitions.
+    The states start around the class frequencies of the corpus. Each round sums the
+    expected counts of every text over all partitions, until the likelihood of all
+    texts settles.
     """
     training = read.where("not held_out").select("classes")
     model = Markov.start(STATES, CLASSES + 1, frequency)
-    some = training.where(F.length("classes") <= 2 * COUNTED_TOGETHER).orderBy(F.xxhash64("classes"), "classes").limit(FIRST_TEXTS).collect()
-    if some:
-        sample = [_sequence(row.classes) for row in some]
-        for _ in range(FIRST_ROUNDS):
-            model = Markov.from_counts(*expected_counts(model, sample))
-        model = Markov.from_counts(model.first, model.move, model.emit + 0.05 * frequency / frequency.sum(), 0)
-    shape = (STATES, 1 + STATES + CLASSES + 1)
+    # The last row holds the likelihood.
+    shape = (STATES + 1, 1 + STATES + CLASSES + 1)
+    before = -np.inf
 
-    for _ in range(rounds):
+    while True:
 
         def count(batches, model=model):
             total = np.zeros(shape)
             for batch in batches:
                 for begin in range(0, len(batch), 1000):
                     texts = batch["classes"].slice(begin, 1000).to_pylist()
-                    first, move, emit = expected_counts(model, [part for codes in texts for part in _parts(codes)])
-                    total += np.c_[first, move, emit]
+                    first, move, emit, likelihood = counts_and_likelihood(model, [part for codes in texts for part in _parts(codes)])
+                    total[:STATES] += np.c_[first, move, emit]
+                    total[STATES, 0] += likelihood
             state, column = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(state), pa.array(column), pa.array(total[state, column])], ["state", "column", "n"])
 
@@ -132,9 +129,12 @@ def fit_markov(read: DataFrame, frequency: np.ndarray, rounds: int = 1) -> Marko
         for row in sums.toLocalIterator():
             total[row.state, row.column] = row.n
         if not total.any():
-            break
-        model = Markov.from_counts(total[:, 0], total[:, 1 : 1 + STATES], total[:, 1 + STATES :])
-    return model
+            return model
+        counts, likelihood = total[:STATES], total[STATES, 0]
+        model = Markov.from_counts(counts[:, 0], counts[:, 1 : 1 + STATES], counts[:, 1 + STATES :])
+        if likelihood - before <= settled * abs(likelihood):
+            return model
+        before = likelihood
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:

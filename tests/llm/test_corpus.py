@@ -159,6 +159,17 @@ def test_latent_states_predict_unseen_texts_better(spark, data_dir):
     assert scores[0] > 0.98 * scores[1]
 
 
+def test_latent_states_are_fitted_to_all_texts(spark):
+    draw = np.random.default_rng(3)
+    texts = [np.cumsum(draw.integers(1, 4, 5000 if i % 20 == 0 else 60)) % 12 + 12 * (i % 20 == 0) for i in range(400)]
+    read = spark.createDataFrame([(i, False, bytearray(t.astype("<u2").tobytes())) for i, t in enumerate(texts)], "doc_id long, held_out boolean, classes binary")
+    sequences = [np.r_[t, text_likelihood.CLASSES] for t in texts]
+    model = text_likelihood.fit_markov(read, np.bincount(np.concatenate(sequences)).astype(float))
+    further = Markov.from_counts(*expected_counts(model, sequences))
+    now, then = (log10_likelihoods(m, sequences).sum() for m in (model, further))
+    assert then - now < 2e-4 * abs(now)
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     draw = np.random.default_rng(2)
     model = Markov.from_counts(draw.random(3), draw.random((3, 3)), draw.random((3, 5)))
