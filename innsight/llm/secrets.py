@@ -16,18 +16,27 @@ SHAPES = {
 }
 
 WINDOW = 20
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+_DIGITS = "0123456789"
 #: Character classes searched by entropy: the characters, what a candidate must
-#: contain, and the least bits a character that mark a random string.
+#: match, and the least bits a character that mark a random string.
 CLASSES = {
     "hex_entropy": ("0123456789abcdefABCDEF", r"^(?=[^a-fA-F]*[a-fA-F])(?=[^0-9]*[0-9])", 3.0),
-    "base64_entropy": (
-        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
-        r"^(?=[^a-z]*[a-z])(?=[^A-Z]*[A-Z])(?=[^0-9]*[0-9])",
-        3.7,
-    ),
+    "base64_entropy": (_LETTERS + _DIGITS + "+/_-", r"^(?=[^a-z]*[a-z])(?=[^A-Z]*[A-Z])(?=[^0-9]*[0-9])", 3.7),
 }
-#: High-entropy strings that are no secrets: placeholders, alphabets and counting.
-ALLOWED = r"(?i)example|sample|placeholder|changeme|dummy|lorem|abcdefgh|01234567|12345678"
+#: Classes for whole runs of letters and digits. Long words and names of one case
+#: stay below 3.6 bits, those of mixed case below 3.8.
+WORD_CLASSES = {
+    "one_case_entropy": (_LETTERS + _DIGITS, r"^(?=[^0-9]*[0-9])(?=[0-9]*[A-Za-z])(?:[a-z0-9]+|[A-Z0-9]+)$", 3.4),
+    "letters_entropy": (_LETTERS, r"^(?:[a-z]+|[A-Z]+)$", 3.6),
+    "mixed_letters_entropy": (_LETTERS, r"^(?=[A-Z]*[a-z])(?=[a-z]*[A-Z])[A-Za-z]+$", 3.8),
+}
+#: High-entropy strings that are no secrets: placeholders, a key known from manuals, alphabets and counting.
+ALLOWED = "(?i)" + "|".join(
+    ["example", "sample", "placeholder", "changeme", "dummy", "lorem", "wJalrXUtnFEMI.K7MDENG.bPxRfiCY"]
+    + [_LETTERS[i : i + 8] for i in range(19)]
+    + [(_DIGITS * 2)[i : i + 8] for i in range(10)]
+)
 
 _SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
 
@@ -89,9 +98,19 @@ def window_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column
 
 
 def _by_entropy(text: Column, rank: int, kind: str) -> Column:
-    alphabet, needed, least = CLASSES[kind]
-    pattern = "[" + alphabet.replace("-", r"\-") + "]{" + str(WINDOW) + ",}"
-    return _matches(text, pattern, 0, rank, kind, lambda value: F.when(value.rlike(needed) & ~value.rlike(ALLOWED), window_entropy(value, alphabet) >= least).otherwise(False))
+    """Runs of a class with a random window that no allow-list entry touches."""
+    alphabet, needed, least = (CLASSES | WORD_CLASSES)[kind]
+    if kind in CLASSES:
+        pattern = "[" + alphabet.replace("-", r"\-") + "]{" + str(WINDOW) + ",}"
+    else:
+        pattern = "(?<![A-Za-z0-9])[A-Za-z0-9]{" + str(WINDOW) + ",}+"
+
+    def is_random(part: Column) -> Column:
+        # So many bits need as many different characters, which are counted faster.
+        varied = F.size(F.array_distinct(F.split(part, ""))) >= 2**least
+        return F.when((F.length(part) >= WINDOW) & part.rlike(needed) & varied, window_entropy(part, alphabet) >= least).otherwise(False)
+
+    return _matches(text, pattern, 0, rank, kind, lambda value: F.exists(F.split(value, ALLOWED, -1), is_random))
 
 
 def _written(spans: Column) -> Column:
@@ -103,15 +122,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Returns doc_id and two arrays of (start, rank, end, kind) in code points, end
     exclusive: ``shaped`` for credentials of known shape, and ``random`` for
-    strings of high entropy outside them that no allow-list entry covers. A null
+    strings of high entropy outside them, apart from what the allow-list covers. A null
     or empty text has none.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     shaped = [_matches(text, pattern, group, rank, kind, lambda value, least=least: F.length(value) >= least) for rank, (kind, (pattern, group, least)) in enumerate(SHAPES.items())]
-    random = [_by_entropy(text, len(SHAPES) + i, kind) for i, kind in enumerate(CLASSES)]
-    found = docs.select("doc_id", *[c.alias(kind) for c, kind in zip(shaped + random, [*SHAPES, *CLASSES])])
+    random = [_by_entropy(text, len(SHAPES) + i, kind) for i, kind in enumerate([*CLASSES, *WORD_CLASSES])]
+    found = docs.select("doc_id", *[c.alias(kind) for c, kind in zip(shaped + random, [*SHAPES, *CLASSES, *WORD_CLASSES])])
     found = found.select("*", F.concat(*SHAPES).alias("shaped"))
-    outside = F.filter(F.concat(*CLASSES), lambda s: ~F.exists("shaped", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    wide = F.concat(*CLASSES)
+    further = F.filter(F.concat(*WORD_CLASSES), lambda s: ~F.exists(wide, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    outside = F.filter(F.concat(wide, further), lambda s: ~F.exists("shaped", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return found.select("doc_id", "shaped", outside.alias("random"))
 
 
