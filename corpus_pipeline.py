@@ -21,16 +21,27 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of those with the same text."""
-    return exact_copies.find_copies(docs).where("kept").select("row.*")
+    """Keep the document with the largest id of those with the same text, and one row of it."""
+    kept = exact_copies.find_copies(docs).where("kept")
+    # Rows of a group that share their id, or have none, are all kept up to here.
+    single = kept.where("group_size > 1").groupBy(F.sha2(F.coalesce("row.text", F.lit("")), 256)).agg(F.min("row").alias("row"))
+    return kept.where("group_size = 1").select("row").union(single.select("row")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    storage.checkpoint_root(spark)
-    prints = docs.select("doc_id", simhash.simhash(F.col("text")).alias("fingerprint")).checkpoint()
-    dropped = simhash.near_duplicates(prints).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Ids may repeat or be missing, so rows are told apart by a key of their own. It
+    is stored with them, as it could change if the rows were computed again.
+    """
+    path = f"{storage.run_folder(spark, 'near-copies')}/docs"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    prints = keyed.select(F.col("row_key").alias("doc_id"), simhash.simhash(F.col("text")).alias("fingerprint")).checkpoint()
+    groups = simhash.near_duplicates(prints).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

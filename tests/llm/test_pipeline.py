@@ -13,3 +13,15 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert 800 < good < 1000 and single == texts and apart < single and mixed != apart
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert encoded.count() == mixed and encoded.where("not restored").count() == 0
+
+
+def test_copies_are_dropped_by_row_where_ids_repeat_or_are_missing(spark):
+    words = [f"word{i}" for i in range(400)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "changed"]), " ".join(reversed(words))
+    rows = [(1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, "c"), (None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(corpus_pipeline.drop_exact_copies(spark, docs, "").collect(), key=str) == [(1, "a"), (2, "c"), (None, "b")]
+    docs = spark.createDataFrame([(5, text), (7, near), (7, other), (None, near)], "doc_id long, text string")
+    assert sorted(corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [(5, text), (7, other)]
+    docs = spark.createDataFrame([(7, text), (7, near), (None, other), (None, other)], "doc_id long, text string")
+    assert sorted(r.doc_id or 0 for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 7]
