@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.run_index import RunIndex
-from innsight.operators.lookup import sized_broadcast
 from innsight.sources import storage, tables
 
 #: Bytes that a passage must have in common with an earlier one.
@@ -57,8 +56,9 @@ def _sliding(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
 def _pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Keys, contents' hashes, begins and numbers of strings of the pieces of some texts.
 
-    The texts stand one after another in ``text``, up to ``ends``. The last array has a
-    key for each place where its gram stands, so twice if it repeats within a piece.
+    The texts stand one after another in ``text``, up to ``ends``. The last two arrays
+    tell whether a piece may hold the gram of its key twice, and have a key for each
+    place where its gram stands.
     """
     grams = _gram_hashes(text)
     least = _sliding(np.minimum, grams)
@@ -82,7 +82,11 @@ def _pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         content = (content ^ content >> np.uint64(31)) * _MIX[263 + level] + grams[np.minimum(at + step, last)]
     none = np.zeros(PIECE - 1, np.uint64)
     owned = _sliding(np.maximum, np.r_[none, np.where(whole, least, 0), none]) == grams
-    return least[at].view(np.int64), content.view(np.int64), at, count, grams[owned].view(np.int64)
+    places = np.flatnonzero(owned)
+    places = places[np.argsort(grams[places], kind="stable")]
+    owned = grams[places]
+    twice = owned[1:][(owned[1:] == owned[:-1]) & (np.diff(places) < 2 * PIECE)]
+    return least[at].view(np.int64), content.view(np.int64), at, count, np.isin(least[at], twice), owned.view(np.int64)
 
 
 def _read_pieces(batches):
@@ -102,20 +106,20 @@ def _read_pieces(batches):
                 joined.append(texts[row][at : at + HASHED_AT_ONCE + LENGTH - 1])
                 size += len(joined[-1])
             ends = np.cumsum([len(t) for t in joined])
-            key, content, at, count, owned = _pieces(np.frombuffer(b"".join(joined), np.uint8), ends)
+            key, content, at, count, inner, owned = _pieces(np.frombuffer(b"".join(joined), np.uint8), ends)
             places.append(owned)
             which = np.searchsorted(ends, at, "right")
             row, shift = np.array(parts[begin : begin + len(joined)]).T
-            found.append((key, content, row[which], at - np.r_[0, ends[:-1]][which] + shift[which], count))
+            found.append((key, content, row[which], at - np.r_[0, ends[:-1]][which] + shift[which], count, inner))
             begin += len(joined)
         if found:
-            key, content, row, at, count = map(np.concatenate, zip(*found))
+            key, content, row, at, count, inner = map(np.concatenate, zip(*found))
             kinds, times = np.unique(np.concatenate(places), return_counts=True)
             told = kinds[times > 1]
             none = np.zeros(len(told), np.int64)
-            columns = [np.r_[key, told], np.r_[content, none], np.r_[at, none].astype(np.int32), np.r_[count, none].astype(np.int32), np.r_[times[np.searchsorted(kinds, key)] > 1, none > 0]]
+            columns = [np.r_[key, told], np.r_[content, none], np.r_[at, none].astype(np.int32), np.r_[count, none].astype(np.int32), np.r_[inner, none > 0], np.r_[times[np.searchsorted(kinds, key)] > 1, none > 0]]
             rows = pa.array(np.r_[row, none])
-            yield pa.RecordBatch.from_arrays([batch["id"].take(rows), batch["version"].take(rows), *map(pa.array, columns)], ["id", "version", "key", "content", "at", "strings", "known"])
+            yield pa.RecordBatch.from_arrays([batch["id"].take(rows), batch["version"].take(rows), *map(pa.array, columns)], ["id", "version", "key", "content", "at", "strings", "inner", "known"])
 
 
 def _repeats_by_index(batches):
@@ -131,7 +135,7 @@ def _repeats_by_index(batches):
         spans = zip(owners.tolist(), (edges[::2] - starts[owners]).tolist(), (edges[1::2] - edges[::2]).tolist())
         out = [(rows[i]["id"], rows[i]["version"], rows[i]["at"] + at, count) for i, at, count in spans]
         columns = zip(*out) if out else [()] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["id", "version", "at", "strings"])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))], ["id", "version", "at", "strings"])
 
     for batch in batches:
         for row in batch.to_pylist():
@@ -156,25 +160,26 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     """
     spark = texts.sparkSession
     folder = storage.run_folder(spark, "repeated-strings")
-    schema = "id bigint, version bigint, key bigint, content bigint, at int, strings int, known boolean"
-    read = texts.mapInArrow(_read_pieces, schema)
-    lot = F.expr("if(known, xxhash64(id, version, at), key)")
-    again = read.withColumn("lot", lot).withColumn("rows", F.count("*").over(Window.partitionBy("lot")))
-    again.where("strings > 0 and (known or rows > 1)").drop("lot", "rows", "known").write.parquet(f"{folder}/pieces")
+    schema = "id bigint, version int, key bigint, content bigint, at int, strings int, inner boolean, known boolean"
+    read = texts.select("id", "version", "text").mapInArrow(_read_pieces, schema)
+    # Reading twice costs less than moving the pieces that are known to repeat.
+    others = read.where("not known").withColumn("rows", F.count("*").over(Window.partitionBy("key"))).where("rows > 1 and strings > 0")
+    read.where("known").unionByName(others.drop("rows")).drop("known").write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
     # The same piece is indexed once, where it stands first; elsewhere all its strings repeat.
     place = F.struct("id", "version", "at")
-    pieces.groupBy("key", "content", "strings").agg(F.min(place).alias("first")).write.parquet(f"{folder}/firsts")
+    pieces.groupBy("key", "content", "strings").agg(F.min(place).alias("first"), F.bool_or("inner").alias("inner")).write.parquet(f"{folder}/firsts")
     firsts = spark.read.parquet(f"{folder}/firsts")
-    copies = pieces.join(firsts, ["key", "content", "strings"]).where(place != F.col("first")).select("id", "version", "at", "strings")
+    copies = pieces.join(firsts.drop("inner"), ["key", "content", "strings"]).where(place != F.col("first")).select("id", "version", "at", "strings")
 
-    crowded = firsts.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.lit(True).alias("crowded"))
-    marked = firsts.select("key", "content", "strings", "first.*").join(sized_broadcast(crowded), "key", "left")
+    # A key with one piece has nothing to compare, unless the piece repeats within itself.
+    keys = firsts.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("inner").alias("inner")).where("n > 1 or inner")
+    open_ = firsts.select("key", "content", "strings", "first.*").join(keys.select("key", (F.col("n") > CROWDED).alias("crowded")), "key")
     cut = F.substring("text", F.col("at") + 1, F.col("strings") + LENGTH - 1)
-    filled = marked.join(texts, ["id", "version"]).select("key", "content", "id", "version", "at", "strings", "crowded", cut.alias("piece"))
-    sorted_ = filled.where("crowded is null").drop("crowded", "strings").repartition("key").sortWithinPartitions("key", "id", "version", "at", "content")
-    indexed = sorted_.mapInArrow(_repeats_by_index, "id bigint, version bigint, at int, strings int")
+    filled = open_.join(texts, ["id", "version"]).select("key", "content", "id", "version", "at", "strings", "crowded", cut.alias("piece"))
+    sorted_ = filled.where("not crowded").drop("crowded", "strings").repartition("key").sortWithinPartitions("key", "id", "version", "at", "content")
+    indexed = sorted_.mapInArrow(_repeats_by_index, "id bigint, version int, at int, strings int")
 
     each = filled.where("crowded").select("id", "version", "at", "piece", F.explode(F.sequence(F.lit(0), F.col("strings") - 1)).alias("step"))
     string = F.sha2(F.substring("piece", F.col("step") + 1, F.lit(LENGTH)), 256)
@@ -203,7 +208,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     Earlier means in a document with a smaller doc_id, or further up in the same one.
     Texts count as UTF-8 bytes, null as empty. Strings are judged on the input, so a
-    passage stays where it stands first. Rows without an id come last. Rows that share
+    passage stays where it stands first. Rows without an id come last, and so does the
+    highest number that an id can be, which is returned as null. Rows that share
     an id are ordered by a hash of their text; rows equal in both are one document and
     get the same result. Long texts are read whole.
 
@@ -212,9 +218,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     last = F.lit((1 << 63) - 1)
-    texts = docs.select("doc_id", F.coalesce("doc_id", last).alias("id"), F.xxhash64(text).alias("version"), text.cast("binary").alias("text"))
-    found = repeated_strings(texts.where(F.length("text") >= LENGTH).select("id", "version", "text"))
-    ranges = found.groupBy("id", "version").agg(F.collect_list(F.struct("at", "strings")).alias("ranges"))
+    # Every join with the texts takes these three columns, so Spark moves the texts once.
+    texts = docs.select(F.coalesce("doc_id", last).alias("id"), F.hash(text).alias("version"), text.cast("binary").alias("text"))
+    ranges = repeated_strings(texts).groupBy("id", "version").agg(F.collect_list(F.struct("at", "strings")).alias("ranges"))
 
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         rows = (_cut(text.as_py(), [(r["at"], r["strings"]) for r in found.as_py() or ()]) for text, found in zip(texts, ranges))
@@ -222,7 +228,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.string())], ["removed", "spans", "kept"])
 
     joined = texts.join(ranges, ["id", "version"], "left")
-    result = joined.select("doc_id", F.length("text").cast("bigint").alias("n_bytes"), F.arrow_udf(cut, "removed bigint, spans bigint, kept string").asNondeterministic()("text", "ranges").alias("r"))
+    result = joined.select(F.nullif("id", last).alias("doc_id"), F.length("text").cast("bigint").alias("n_bytes"), F.arrow_udf(cut, "removed bigint, spans bigint, kept string").asNondeterministic()("text", "ranges").alias("r"))
     return result.select("doc_id", "n_bytes", F.col("r.removed").alias("n_removed"), F.col("r.spans").alias("n_spans"), F.col("r.kept").alias("kept_sha256"))
 
 
