@@ -1,16 +1,19 @@
 """Exact aggregate measures with half-away-from-zero rounding.
 
-Money is summed as decimals at four places, so sums do not depend on row order,
-and every rounding is done on exact integers with ``div``. A NaN among the
-inputs of a money measure makes the measure NaN, as double arithmetic would.
+Money is summed as decimals with all digits of the stored values, so sums do not
+depend on row order, and roundings are exact. A NaN among the inputs of a money
+measure makes the measure NaN, as double arithmetic would.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_SCALE = 4
+# Decimal places of money sums: all that a double of at least 0.1 can have.
+MONEY_SCALE = 18
 _WIDE = "decimal(38,0)"
 
 
@@ -48,28 +51,37 @@ def cancellation_rate(cancelled: Column, total: Column, places: int | None = 4)
     return exact_ratio(cancelled, total, places)
 
 
-def _money(col: Column) -> Column:
-    return col.try_cast(f"decimal(20,{MONEY_SCALE})")
+def money(col: Column) -> Column:
+    """A stored amount as a decimal; null for NaN, infinities and amounts of 20 digits."""
+    return col.try_cast(f"decimal(38,{MONEY_SCALE})")
+
+
+def money_sum(value: Column) -> Column:
+    """Aggregate: exact sum of a money column, or null where no decimal can hold it."""
+    return F.try_sum(money(value)).try_cast(f"decimal(36,{MONEY_SCALE})")
 
 
 def _beyond_decimal(value: Column) -> Column:
-    """Aggregate: whether any value is NaN, infinite or too large for the decimal."""
-    return F.count_if(value.isNotNull() & _money(value).isNull()) > 0
+    """Aggregate: whether a value or the sum is NaN, infinite or too large for the decimal."""
+    return (F.count_if(value.isNotNull() & money(value).isNull()) > 0) | ((F.count(value) > 0) & money_sum(value).isNull())
 
 
-def _money_units(total: Column) -> Column:
-    """A decimal money total as an integral count of 10^-MONEY_SCALE units."""
-    return (total * 10**MONEY_SCALE).cast(_WIDE)
+def rounded_money_mean(total: Column, n: Column, places: int = 2) -> Column:
+    """An exact money sum over a count, rounded half away from zero; null when the count is 0."""
+    # total / n + half a unit, in units of the last place; no step drops a digit.
+    unit = (n.cast("decimal(13,0)") * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(15,{places})")
+    half = (n.cast("decimal(13,0)") * F.lit(Decimal(5).scaleb(-places - 1))).cast(f"decimal(15,{places + 1})")
+    units = F.call_function("div", F.abs(total) + half, F.when(n > 0, unit))
+    return _scaled((units * F.signum(total)).cast(_WIDE), places)
 
 
 def exact_money_sum(col: Column, places: int = 2, cond: Column | None = None) -> Column:
     """Aggregate: exact sum of a money column rounded to ``places``; nulls skipped,
     null when every value is null, NaN when any value is NaN.
 
-    A group holding a value too large for the decimal is summed in double."""
+    A group that no decimal can hold is summed in double."""
     value = col if cond is None else F.when(cond, col)
-    total = F.sum(_money(value))
-    rounded = _scaled(_quotient_half_away(_money_units(total), F.lit(10 ** (MONEY_SCALE - places))), places)
+    rounded = F.round(money_sum(value), places).cast("double")
     return F.when(_beyond_decimal(value), F.sum(value.cast("double"))).otherwise(rounded)
 
 
@@ -77,12 +89,9 @@ def exact_money_mean(col: Column, places: int = 2, cond: Column | None = None) -
     """Aggregate: exact mean of the non-null values of a money column, rounded to
     ``places``; null when there are none, NaN when any value is NaN.
 
-    A group holding a value too large for the decimal is averaged in double."""
+    A group that no decimal can hold is averaged in double."""
     value = col if cond is None else F.when(cond, col)
-    total = F.sum(_money(value))
-    n = F.count(_money(value))
-    den = n * 10 ** (MONEY_SCALE - places)
-    rounded = F.when(n > 0, _scaled(_quotient_half_away(_money_units(total), den), places))
+    rounded = rounded_money_mean(money_sum(value), F.count(value), places)
     return F.when(_beyond_decimal(value), F.avg(value.cast("double"))).otherwise(rounded)
 
 

@@ -111,16 +111,19 @@ def _half_away(num: str, den: str) -> str:
 
 
 def _money_units(expr: str) -> str:
-    return f"CAST(sum(CAST({expr} AS DECIMAL(20,4))) * 10000 AS HUGEINT)"
+    """Exact sum of amounts, all their digits included, in units of 10^-18."""
+    total = f"sum(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,18)))"
+    rest = f"CAST({total} - trunc({total}) AS DECIMAL(19,18)) * CAST({10**18} AS DECIMAL(19,0))"
+    return f"(CAST(trunc({total}) AS HUGEINT) * {10**18} + CAST({rest} AS HUGEINT))"
 
 
 def money_sum(expr: str, places: int = 2) -> str:
-    return f"CAST({_half_away(_money_units(expr), str(10 ** (4 - places)))} AS DOUBLE) / {10**places}"
+    return f"CAST({_half_away(_money_units(expr), str(10 ** (18 - places)))} AS DOUBLE) / {10**places}"
 
 
 def money_mean(expr: str, places: int = 2) -> str:
     n = f"count({expr})"
-    q = _half_away(_money_units(expr), f"{n} * {10 ** (4 - places)}")
+    q = _half_away(_money_units(expr), f"CAST({n} AS HUGEINT) * {10 ** (18 - places)}")
     return f"CASE WHEN {n} > 0 THEN CAST({q} AS DOUBLE) / {10**places} END"
 
 

@@ -26,7 +26,12 @@ def test_exact_ratio_rounds_half_away_from_zero(spark, pairs):
     assert got == [half_up(Decimal(n) / Decimal(d), 4) for n, d in pairs]
 
 
-cents = st.integers(0, 10**8).map(lambda c: c / 100)
+# Amounts with up to nine decimals, some of them products with rounding errors.
+cents = st.one_of(
+    st.integers(0, 10**8).map(lambda c: c / 100),
+    st.tuples(st.integers(-10**12, 10**12), st.integers(3, 9), st.integers(1, 14)).map(lambda v: v[0] / 10 ** v[1] * v[2]),
+    st.sampled_from([0.10045, 100.005, -2.5e-3]),
+)
 
 
 @SETTINGS
