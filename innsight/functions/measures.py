@@ -85,6 +85,18 @@ def exact_money_sum(col: Column, places: int = 2, cond: Column | None = None) ->
     return F.when(_beyond_decimal(value), F.sum(value.cast("double"))).otherwise(rounded)
 
 
+def exact_value_sum(rate: Column, times: Column, places: int = 2) -> Column:
+    """Aggregate: exact sum of a stored rate times a whole number, rounded to ``places``; 0 without rows.
+
+    A group with NaN or amounts that no decimal can hold is summed in double."""
+    value = rate.try_cast(f"decimal(28,{MONEY_SCALE})") * times.cast("decimal(9,0)")
+    rough = rate * times
+    total = F.try_sum(value.try_cast(f"decimal(38,{MONEY_SCALE})"))
+    beyond = F.count_if(rough.isNotNull() & value.isNull()) > 0
+    exact = F.when(F.count(rough) > 0, F.round(total, places).cast("double")).otherwise(F.lit(0.0))
+    return F.when(beyond | ((F.count(value) > 0) & total.isNull()), F.sum(rough)).otherwise(exact)
+
+
 def exact_money_mean(col: Column, places: int = 2, cond: Column | None = None) -> Column:
     """Aggregate: exact mean of the non-null values of a money column, rounded to
     ``places``; null when there are none, NaN when any value is NaN.
@@ -95,10 +107,39 @@ def exact_money_mean(col: Column, places: int = 2, cond: Column | None = None) -
     return F.when(_beyond_decimal(value), F.avg(value.cast("double"))).otherwise(rounded)
 
 
+def money_part(col: Column, cond: Column | None = None) -> Column:
+    """Aggregate: what a money measure needs of some rows, to be added to that of others."""
+    value = col if cond is None else F.when(cond, col)
+    return F.struct(
+        money_sum(value).alias("exact"), F.sum(value.cast("double")).alias("rough"),
+        _beyond_decimal(value).alias("beyond"), F.count(value).alias("n"),
+    )
+
+
+def merged_money(part: Column) -> Column:
+    """Aggregate: the parts of a money measure added up, as a part again."""
+    exact, n = F.try_sum(part["exact"]).try_cast(f"decimal(36,{MONEY_SCALE})"), F.sum(part["n"])
+    beyond = F.bool_or(part["beyond"]) | ((n > 0) & exact.isNull())
+    return F.struct(exact.alias("exact"), F.sum(part["rough"]).alias("rough"), beyond.alias("beyond"), n.alias("n"))
+
+
+def part_sum(part: Column, places: int = 2) -> Column:
+    """``exact_money_sum`` of the rows behind a part."""
+    return F.when(part["beyond"], part["rough"]).otherwise(F.round(part["exact"], places).cast("double"))
+
+
+def part_mean(part: Column, places: int = 2) -> Column:
+    """``exact_money_mean`` of the rows behind a part."""
+    return F.when(part["beyond"], part["rough"] / part["n"]).otherwise(rounded_money_mean(part["exact"], part["n"], places))
+
+
+def whole_mean(total: Column, n: Column, places: int = 2) -> Column:
+    """The exact mean of whole numbers from their sum and count; null when the count is 0."""
+    return F.when(n > 0, _scaled(_quotient_half_away(total.cast(_WIDE) * 10**places, n), places))
+
+
 def rounded_int_mean(col: Column, places: int = 2, cond: Column | None = None) -> Column:
     """Aggregate: exact mean of the non-null values of an integer column, rounded
     half away from zero to ``places``; null when there are none."""
     value = col if cond is None else F.when(cond, col)
-    total = F.sum(value.cast("bigint"))
-    n = F.count(value)
-    return F.when(n > 0, _scaled(_quotient_half_away(total.cast(_WIDE) * 10**places, n), places))
+    return whole_mean(F.sum(value.cast("bigint")), F.count(value), places)

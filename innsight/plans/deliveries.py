@@ -26,6 +26,8 @@ from innsight.sources import line_files, loads, parquet, tables
 from innsight.sources.storage import checkpoint_root, run_folder
 
 LANDED_SCHEMA = struct([("file_name", "string"), ("line_number", "int")] + BOOKINGS_COLUMNS)
+# Loads whose folders are named to the reader one by one; beyond that it lists all.
+LISTED_LOADS = 1_000
 PERIOD_KEYS = ["arrival_date_year", "arrival_date_month_num"]
 
 
@@ -52,11 +54,45 @@ def land_booking_files(lines: DataFrame, bronze_path: str, batch: str | None = N
 
 def read_landed(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The landed bronze rows with file_name, line_number and the 32 columns."""
-    latest = loads.published(spark, f"{bronze_path}/loads").groupBy("file_name").agg(F.max_by(loads.LOAD, "number").alias(loads.LOAD))
-    stored = spark.read.parquet(f"{bronze_path}/rows").join(sized_broadcast(latest), ["file_name", loads.LOAD])
+    return _rows_of(spark, bronze_path, loads.latest(loads.published(spark, f"{bronze_path}/loads")))
+
+
+def _rows_of(spark: SparkSession, bronze_path: str, latest: DataFrame) -> DataFrame:
+    """Landed rows of the files and loads in ``latest``; folders of other loads are not read."""
+    live = [r[0] for r in latest.select(loads.LOAD).distinct().limit(LISTED_LOADS + 1).collect()]
+    rows = f"{bronze_path}/rows"
+    folders = [f"{rows}/{loads.LOAD}={load}" for load in live] if 0 < len(live) <= LISTED_LOADS else [rows]
+    stored = spark.read.option("basePath", rows).parquet(*folders).join(sized_broadcast(latest), ["file_name", loads.LOAD])
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in LANDED_SCHEMA.fields])
 
 
+def compact_landed(spark: SparkSession, bronze_path: str) -> int:
+    """Merge the landed rows into few large files; returns the number of rows.
+
+    The rows that count now are written as one more load and then published in one
+    file, under the numbers that they have. So readers see the old files or the new
+    ones, a file that lands meanwhile or later still replaces its rows, and after a
+    stop the job can just run again. Earlier loads stay for readers that have begun.
+    ``superseded_loads`` lists them for the storage's own clean-up.
+    """
+    latest = loads.latest(loads.published(spark, f"{bronze_path}/loads"))
+    path = run_folder(spark, "compaction")
+    # What counts is written down first; both steps below then mean the same loads.
+    latest.write.parquet(path)
+    latest = spark.read.parquet(path)
+    load = loads.new_load()
+    few = _rows_of(spark, bronze_path, latest).hint("rebalance")
+    rows = loads.write_rows(few, f"{bronze_path}/rows/{loads.LOAD}={load}")
+    loads.republish(f"{bronze_path}/loads", load, latest, rows)
+    return rows
+
+
+def superseded_loads(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Published loads that no file takes its rows from any more."""
+    entries = loads.published(spark, f"{bronze_path}/loads")
+    return entries.select(loads.LOAD).distinct().join(loads.latest(entries), loads.LOAD, "left_anti")
+
+
 def delivered_silver(landed: DataFrame, countries: DataFrame, hotels: DataFrame) -> DataFrame:
     """Silver rows of landed delivery rows (no gate), keeping file and line lineage."""
     return silver_rows(landed, countries, hotels, keep=LINEAGE_COLUMNS, lenient=True)

@@ -230,7 +230,7 @@ def write_gold(df: DataFrame, path: str) -> int:
 # pass over the reservations.
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def store_gold(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a gold table, report its row count and read it back."""
     path = f"{run_folder(spark, 'gold')}/{name}"
     logging.getLogger(__name__).info("%s: %d rows", name, write_gold(df, path))
@@ -238,19 +238,19 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def revenue_by_hotel_month_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return order_revenue(_stored(spark, revenue_by_hotel_month(silver_from_tables(spark, folder)), "revenue_by_hotel_month"))
+    return order_revenue(store_gold(spark, revenue_by_hotel_month(silver_from_tables(spark, folder)), "revenue_by_hotel_month"))
 
 
 def cancellation_by_segment_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return order_segments(_stored(spark, cancellation_by_segment(silver_from_tables(spark, folder)), "cancellation_by_segment"))
+    return order_segments(store_gold(spark, cancellation_by_segment(silver_from_tables(spark, folder)), "cancellation_by_segment"))
 
 
 def top_countries_by_revenue_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return order_countries(_stored(spark, top_countries_by_revenue(silver_from_tables(spark, folder)), "top_countries_by_revenue"))
+    return order_countries(store_gold(spark, top_countries_by_revenue(silver_from_tables(spark, folder)), "top_countries_by_revenue"))
 
 
 def occupancy_by_night_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, occupancy_by_night(silver_from_tables(spark, folder)), "occupancy_by_night")
+    return store_gold(spark, occupancy_by_night(silver_from_tables(spark, folder)), "occupancy_by_night")
 
 
 def guest_stay_profile_by_hotel_from_tables(spark: SparkSession, folder: str) -> DataFrame:
