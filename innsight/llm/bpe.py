@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innsight.llm.batches import texts_of
 from innsight.sources import tables
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -49,19 +51,69 @@ def _token_bytes(path: str) -> list[bytes]:
     return table
 
 
+@lru_cache(maxsize=2)
+def _id_names(path: str) -> list[str]:
+    return list(map(str, range(len(_token_bytes(path)))))
+
+
+def _id_lists(lists: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *lists])))
+
+
 def encode_text(text: Column, path: str) -> Column:
     """Token ids of a text that starts at a piece boundary."""
 
     def encode(texts: pa.Array) -> pa.Array:
         encoding = _encoding(path)
-        parts = [np.array(encoding.encode_ordinary(t), np.int32) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
+        return _id_lists([np.array(encoding.encode_ordinary(t.decode()), np.int32) for t in texts_of(texts)])
 
     # Spark may evaluate a deterministic function once for each use of its result.
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
+def _encode_and_compare(text: Column, path: str) -> Column:
+    """Struct of the token ids of a text, and whether decoding them restores it."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        encoding, table, lists, restored = _encoding(path), _token_bytes(path), [], []
+        for text in texts_of(texts):
+            ids = encoding.encode_ordinary(text.decode())
+            restored.append(b"".join(map(table.__getitem__, ids)) == text)
+            lists.append(np.array(ids, np.int32))
+        return pa.StructArray.from_arrays([_id_lists(lists), pa.array(restored, pa.bool_())], ["ids", "restored"])
+
+    return F.arrow_udf(encode, "ids array<int>, restored boolean").asNondeterministic()(text)
+
+
+DIGEST = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+
+
+def _digest(rows) -> pa.Array:
+    """Number of ids and both checksums, for (ids, names of ids, bytes of ids) rows."""
+    found = [(len(ids), sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest(), sha256(b"".join(map(table.__getitem__, ids))).hexdigest()) for ids, names, table in rows]
+    counts, *sums = zip(*found) if found else ((), (), ())
+    return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), *(pa.array(s, pa.string()) for s in sums)], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def _digest_text(text: Column, path: str) -> Column:
+    """Digest of a short text's round trip. Ids never leave the worker that makes them."""
+
+    def digest(texts: pa.Array) -> pa.Array:
+        encoding, names, table = _encoding(path), _id_names(path), _token_bytes(path)
+        return _digest((encoding.encode_ordinary(t.decode()), names, table) for t in texts_of(texts))
+
+    return F.arrow_udf(digest, DIGEST).asNondeterministic()(text)
+
+
+def _digest_ids(ids: Column, path: str) -> Column:
+    def digest(lists: pa.Array) -> pa.Array:
+        names, table = _id_names(path), _token_bytes(path)
+        return _digest((ids.values.to_numpy().tolist(), names, table) for ids in lists)
+
+    return F.arrow_udf(digest, DIGEST).asNondeterministic()(ids)
+
+
 def decode_ids(ids: Column, path: str) -> Column:
     """The bytes of a list of token ids, null for null."""
 
@@ -114,29 +166,36 @@ def _encode_long(texts: DataFrame, path: str, chunk: int, overlap: int) -> DataF
     return ordered.select("key", F.flatten(F.transform("parts", lambda p: p["ids"])).alias("ids"))
 
 
+def _encode(docs: DataFrame, path: str, carry: list[str] | None, chunk: int, overlap: int, short_text, long_text) -> DataFrame:
+    """``row`` and ``result``: ``short_text`` of a text, or ``long_text`` of the ids and the text."""
+    row = F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns])
+    rows = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    short = rows.where(F.length("text") <= chunk).select("row", short_text(F.col("text")).alias("result"))
+    long = rows.where(F.length("text") > chunk).withColumn("key", F.sha2("text", 256))
+    encoded = _encode_long(long.select("key", "text"), path, chunk, overlap)
+    return short.unionByName(long.join(encoded, "key").select("row", long_text(F.col("ids"), F.col("text")).alias("result")))
+
+
 def encode(docs: DataFrame, path: str, carry: list[str] | None = None, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """Token ids of every whole text: ``row`` (a struct of the ``carry`` columns, by
     default all) and ``ids``. A null or empty text has no ids.
 
     Special tokens are not used; their strings in a text are ordinary text.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns])
-    rows = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    short = rows.where(F.length("text") <= chunk).select("row", encode_text(F.col("text"), path).alias("ids"))
-    long = rows.where(F.length("text") > chunk).withColumn("key", F.sha2("text", 256))
-    encoded = _encode_long(long.select("key", "text"), path, chunk, overlap)
-    return short.unionByName(long.select("row", "key").join(encoded, "key").select("row", "ids"))
+    found = _encode(docs, path, carry, chunk, overlap, lambda text: encode_text(text, path), lambda ids, _: ids)
+    return found.withColumnRenamed("result", "ids")
+
+
+def encode_and_compare(docs: DataFrame, path: str, carry: list[str] | None = None, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    """``encode`` with a column ``restored``: whether decoding the ids gives the text back."""
+    same = lambda ids, text: F.struct(ids.alias("ids"), (decode_ids(ids, path) == text.cast("binary")).alias("restored"))
+    return _encode(docs, path, carry, chunk, overlap, lambda text: _encode_and_compare(text, path), same).select("row", "result.*")
 
 
-def round_trip(docs: DataFrame, path: str) -> DataFrame:
+def round_trip(docs: DataFrame, path: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """Per document the number of ids, and checksums of the ids and of the decoded bytes."""
-    encoded = encode(docs, path, carry=["doc_id"]).select("row.doc_id", "ids")
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"),
-    )
+    found = _encode(docs, path, ["doc_id"], chunk, overlap, lambda text: _digest_text(text, path), lambda ids, _: _digest_ids(ids, path))
+    return found.select("row.doc_id", "result.*")
 
 
 def bpe_round_trip_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.llm import ngrams
+from innsight.llm.batches import texts_of
 from innsight.sources import tables
 
 SYMBOLS = b"#*$%&|<>"
@@ -112,7 +113,7 @@ def judge(text: Column, model: QualityModel, min_probability: float = MIN_PROBAB
     types = [pa.int64()] * 5 + [pa.float64(), pa.bool_(), pa.bool_()]
 
     def score(texts: pa.Array) -> pa.Array:
-        rows = [_judge(t, model, min_probability) for t in texts.cast(pa.binary()).to_pylist()]
+        rows = [_judge(t, model, min_probability) for t in texts_of(texts)]
         return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], fields)
 
     return F.arrow_udf(score, RESULT)(F.coalesce(text, F.lit("")))

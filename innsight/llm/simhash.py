@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from innsight.llm.batches import texts_of
 from innsight.llm.components import connected_components
 from innsight.llm.gray_index import near_codes, roots_of
 from innsight.sources import storage, tables
@@ -48,7 +49,7 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(t, shingle_words) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+        return pa.array([_fingerprint(t, shingle_words) for t in texts_of(texts)], pa.int64())
 
     return F.arrow_udf(scan, "bigint")(F.coalesce(text, F.lit("")))
 
