@@ -7,7 +7,11 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Cells (texts times words) of the padded arrays that are worked on at once.
-CELLS = 200_000
+CELLS = 60_000
+#: Steps of a text that are worked on at once; the state is carried from part to part.
+PART = 2_000
+#: Steps between two scalings, few enough that no chance becomes too small for a float.
+SCALED = 8
 
 
 @dataclass(frozen=True)
@@ -31,39 +35,56 @@ class Markov:
         return cls(*[c / c.sum(-1, keepdims=True) for c in rows])
 
 
-def _padded(sequences: list[np.ndarray]):
-    """Groups of sequences of similar length: (places, steps by sequences array, lengths)."""
-    order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
+def _padded(sequences: list[np.ndarray], classes: int):
+    """Groups of sequences of similar length: (places, steps by sequences array).
+
+    Sequences end with the number ``classes`` where others are longer.
+    """
+    order = sorted((i for i, s in enumerate(sequences) if len(s)), key=lambda i: -len(sequences[i]))
     begin = 0
     while begin < len(order):
         longest = len(sequences[order[begin]])
-        group = order[begin : begin + max(1, CELLS // max(longest, 1))]
-        lengths = np.array([len(sequences[i]) for i in group])
-        steps = np.zeros((longest, len(group)), np.int64)
+        group = order[begin : begin + max(1, CELLS // min(longest, PART))]
+        steps = np.full((longest, len(group)), classes, np.int32)
         for column, i in enumerate(group):
-            steps[: lengths[column], column] = sequences[i]
-        yield group, steps, lengths
+            steps[: len(sequences[i]), column] = sequences[i]
+        yield group, steps
         begin += len(group)
 
 
+def _chances(model: Markov) -> np.ndarray:
+    """Chances of each class by state. Behind the end of a text nothing more can happen."""
+    return np.r_[model.emit.T, np.ones((1, len(model.first)))]
+
+
+def _forward(model: Markov, chance: np.ndarray, state: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Chances of the states along some steps, given those before them, and the scales taken out."""
+    found, scales = np.empty_like(chance), np.ones(chance.shape[:2])
+    for step, here in enumerate(chance):
+        if state is None:
+            np.multiply(model.first, here, out=found[step])
+        else:
+            np.matmul(state, model.move, out=found[step])
+            found[step] *= here
+        state = found[step]
+        if step % SCALED == 0 or step == len(chance) - 1:
+            scales[step] = state.sum(1)
+            state /= scales[step, :, None]
+    return found, scales
+
+
 def log10_likelihoods(model: Markov, sequences: list[np.ndarray]) -> np.ndarray:
     """Exact log10 probability of each class sequence, by the scaled forward recursion.
 
     Texts of similar length advance together; memory does not grow with their length.
     """
-    result = np.zeros(len(sequences))
-    emit = np.ascontiguousarray(model.emit.T)
-    for group, steps, lengths in _padded(sequences):
-        total = np.zeros(len(group))
-        state = np.repeat(model.first[None], len(group), 0)
-        alive = np.searchsorted(-lengths, -np.arange(len(steps)), "left")
-        for step, count in enumerate(alive):
-            state = state[:count]
-            state = (state if step == 0 else state @ model.move) * emit[steps[step, :count]]
-            scale = state.sum(1)
-            state /= scale[:, None]
-            total[:count] += np.log10(scale)
-        result[group] = total
+    result, chances = np.zeros(len(sequences)), _chances(model)
+    for group, steps in _padded(sequences, len(chances) - 1):
+        state = None
+        for begin in range(0, len(steps), PART):
+            found, scales = _forward(model, chances[steps[begin : begin + PART]], state)
+            state = found[-1]
+            result[group] += np.log10(scales).sum(0)
     return result
 
 
@@ -73,30 +94,40 @@ def expected_counts(model: Markov, sequences: list[np.ndarray]) -> tuple[np.ndar
 
 
 def counts_and_likelihood(model: Markov, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """The expected counts, and the log10 probability of all sequences together."""
+    """The expected counts, and the log10 probability of all sequences together.
+
+    Long texts are gone through in parts, forwards once to find the state before each
+    part, then part by part from the end.
+    """
     states, classes = model.emit.shape
-    likelihood = 0.0
-    first, move, found = np.zeros(states), np.zeros((states, states)), np.zeros((states, classes))
-    emit = np.ascontiguousarray(model.emit.T)
-    for group, steps, lengths in _padded([s for s in sequences if len(s)]):
-        alive = np.searchsorted(-lengths, -np.arange(len(steps)), "left")
-        forward, scales = np.zeros((*steps.shape, states)), np.ones(steps.shape)
-        for step, count in enumerate(alive):
-            before = model.first if step == 0 else forward[step - 1, :count] @ model.move
-            now = before * emit[steps[step, :count]]
-            scales[step, :count] = now.sum(1)
-            forward[step, :count] = now / scales[step, :count, None]
-        likelihood += float(np.log10(scales).sum())
-        backward = np.ones((len(group), states))
-        for step in range(len(steps) - 1, 0, -1):
-            count = alive[step]
-            ahead = emit[steps[step, :count]] * backward[:count] / scales[step, :count, None]
-            move += forward[step - 1, :count].T @ ahead * model.move
-            forward[step, :count] *= backward[:count]
-            backward[:count] = ahead @ model.move.T
-        forward[0] *= backward
-        first += forward[0].sum(0)
-        flat = steps.ravel()
-        for state in range(states):
-            found[state] += np.bincount(flat, forward[:, :, state].ravel(), classes)
-    return first, move, found, likelihood
+    likelihood, chances = 0.0, _chances(model)
+    first, move, found = np.zeros(states), np.zeros((states, states)), np.zeros((states, classes + 1))
+    for _, steps in _padded(sequences, classes):
+        parts = np.split(steps, range(PART, len(steps), PART))
+        before = [None]
+        for part in parts[:-1]:
+            before.append(_forward(model, chances[part], before[-1])[0][-1].copy())
+        later = np.ones((steps.shape[1], states))
+        for part, state in zip(parts[::-1], before[::-1]):
+            chance = chances[part]
+            forward, scales = _forward(model, chance, state)
+            likelihood += float(np.log10(scales).sum())
+            ahead, both = chance, np.empty_like(chance)
+            for step in range(len(part) - 1, -1, -1):
+                np.multiply(forward[step], later, out=both[step])
+                ahead[step] *= later
+                later = ahead[step] @ model.move.T
+                if step % SCALED == 0:
+                    later /= later.sum(1)[:, None]
+            total = both.sum(2)
+            both /= total[:, :, None]
+            if state is None:
+                first += both[0].sum(0)
+            flat = part.ravel()
+            for number in range(states):
+                found[number] += np.bincount(flat, both[:, :, number].ravel(), classes + 1)
+            ahead *= ((part < classes) / (total * scales))[:, :, None]
+            move += forward[:-1].reshape(-1, states).T @ ahead[1:].reshape(-1, states)
+            if state is not None:
+                move += state.T @ ahead[0]
+    return first, move * model.move, found[:, :classes], likelihood

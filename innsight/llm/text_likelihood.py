@@ -18,14 +18,16 @@ from innsight.sources import storage, tables
 SMOOTHING = 0.1
 #: Words at least this share of all tokens are sent to every task: a million at most.
 FREQUENT_SHARE = 1e-6
-#: Words fall into classes by a checksum of their first letters; texts end with a class of its own.
+#: The most frequent words have a class each, others one by a checksum; texts end with a class of its own.
 CLASSES = 4096
-CLASS_BYTES = 3
+OWN_CLASSES = 2048
 STATES = 8
+#: The states are first fitted to every so many-th text, and at last to all of them.
+SAMPLES = (64, 8, 1)
 #: The model has settled when a round improves the log-likelihood of the corpus by no more than this share.
 SETTLED = 1e-4
-#: Longer sequences are counted in parts, which leaves out the moves between the parts.
-COUNTED_TOGETHER = 4096
+#: Texts whose states are found together.
+COUNTED_TEXTS = 3_000
 #: Different words that a task counts before it hands them on.
 COUNTED_WORDS = 600_000
 
@@ -51,11 +53,11 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class _Classes(dict):
-    """Class of a word's first letters, kept for the next time."""
+    """Class of each word, kept for the next time."""
 
-    def __missing__(self, start: bytes) -> int:
-        self[start] = crc32(start) % CLASSES
-        return self[start]
+    def __missing__(self, word: bytes) -> int:
+        self[word] = OWN_CLASSES + crc32(word) % (CLASSES - OWN_CLASSES)
+        return self[word]
 
 
 def _read_texts(texts: DataFrame, frequent) -> DataFrame:
@@ -65,13 +67,16 @@ def _read_texts(texts: DataFrame, frequent) -> DataFrame:
     """
 
     def read(batches):
-        known, classes = frequent.value, _Classes()
+        known, own = frequent.value
+        classes = _Classes(own)
         for batch in batches:
             rows = []
+            if len(classes) > COUNTED_WORDS:
+                classes = _Classes(own)
             for text in batch["text"].cast(pa.binary()).to_pylist():
                 words = text.lower().split()
                 rare = Counter(w for w in words if w not in known)
-                codes = np.fromiter(map(classes.__getitem__, [w[:CLASS_BYTES] for w in words]), "<u2", len(words))
+                codes = np.fromiter(map(classes.__getitem__, words), "<u2", len(words))
                 rows.append((len(words), sum(map(known.get, words, repeat(0.0))), codes.tobytes(), list(rare.items())))
             sizes, sums, codes, rare = zip(*rows) if rows else ((), (), (), ())
             pairs = pa.struct([("word", pa.binary()), ("times", pa.int64())])
@@ -90,23 +95,27 @@ def _read_texts(texts: DataFrame, frequent) -> DataFrame:
 
 def _sequence(codes: bytes) -> np.ndarray:
     """Word classes of a text and its end."""
-    return np.r_[np.frombuffer(codes, "<u2").astype(np.int64), CLASSES]
-
-
-def _parts(codes: bytes) -> list[np.ndarray]:
-    sequence = _sequence(codes)
-    return np.array_split(sequence, range(COUNTED_TOGETHER, len(sequence), COUNTED_TOGETHER))
+    return np.r_[np.frombuffer(codes, "<u2").astype(np.int32), CLASSES]
 
 
 def fit_markov(read: DataFrame, frequency: np.ndarray, settled: float = SETTLED) -> Markov:
     """Fit the latent states on all texts that ``read`` does not hold out.
 
-    The states start around the class frequencies of the corpus. Each round sums the
-    expected counts of every text over all partitions, until the likelihood of all
-    texts settles.
+    The states start around the class frequencies of the corpus. Samples of the texts
+    bring them near their place, which saves rounds over all texts.
     """
     training = read.where("not held_out").select("classes")
     model = Markov.start(STATES, CLASSES + 1, frequency)
+    for share in SAMPLES:
+        model = _settle(training.where(F.pmod(F.xxhash64("classes"), F.lit(share)) == 0), model, settled)
+    return model
+
+
+def _settle(training: DataFrame, model: Markov, settled: float) -> Markov:
+    """Improve the model until the likelihood of all ``training`` texts settles.
+
+    Each round sums the expected counts of every text over all partitions.
+    """
     # The last row holds the likelihood.
     shape = (STATES + 1, 1 + STATES + CLASSES + 1)
     before = -np.inf
@@ -116,9 +125,9 @@ def fit_markov(read: DataFrame, frequency: np.ndarray, settled: float = SETTLED)
         def count(batches, model=model):
             total = np.zeros(shape)
             for batch in batches:
-                for begin in range(0, len(batch), 1000):
-                    texts = batch["classes"].slice(begin, 1000).to_pylist()
-                    first, move, emit, likelihood = counts_and_likelihood(model, [part for codes in texts for part in _parts(codes)])
+                for begin in range(0, len(batch), COUNTED_TEXTS):
+                    texts = batch["classes"].slice(begin, COUNTED_TEXTS).to_pylist()
+                    first, move, emit, likelihood = counts_and_likelihood(model, list(map(_sequence, texts)))
                     total[:STATES] += np.c_[first, move, emit]
                     total[STATES, 0] += likelihood
             state, column = np.nonzero(total)
@@ -143,31 +152,35 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     Tokens are words, with A-Z in lower case, and one end for each text. Both
     models learn from the rows where ``held_out`` is false. ``base_score`` adds up
     smoothed token frequencies. For ``score``, latent states emit word classes, and
-    a class emits its words by their smoothed frequencies.
+    a class emits its words by their smoothed frequencies. Rows for which ``held_out``
+    is null, as those without an id may be, are learned from.
 
     Returns one row for each input row: doc_id, held_out, n_tokens, n_known (tokens
     seen in training), train_tokens, base_score, score. A null text is empty.
     """
     spark = docs.sparkSession
     folder = storage.run_folder(spark, "text-likelihood")
-    texts = docs.select("doc_id", held_out.alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
     count_words(texts.where("not held_out")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
 
-    start = F.substring("word", 1, CLASS_BYTES)
-    by_class = {row.code: row for row in words.groupBy((F.crc32(start) % CLASSES).alias("code")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
     ends = texts.where("not held_out").count()
-    tokens = sum(row.n for row in by_class.values()) + ends
-    kinds = sum(row.words for row in by_class.values()) + (ends > 0)
-    frequency = np.zeros(CLASSES + 1)
-    mass = np.full(CLASSES, SMOOTHING)
-    for code, row in by_class.items():
-        frequency[code] = row.n
-        mass[code] += row.n + SMOOTHING * row.words
+    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, kinds = tokens + ends, kinds + (ends > 0)
+    often = words.where(F.col("n") >= max(2, FREQUENT_SHARE * tokens)).collect()
+    own = sorted(often, key=lambda row: (-row.n, row.word))[:OWN_CLASSES]
+    frequency, mass = np.zeros(CLASSES + 1), np.full(CLASSES, SMOOTHING)
+    for code, row in enumerate(own):
+        frequency[code], mass[code] = row.n, row.n + SMOOTHING
+    others = words.join(F.broadcast(spark.createDataFrame([(row.word,) for row in own], "word binary")), "word", "left_anti")
+    code = OWN_CLASSES + F.crc32("word") % (CLASSES - OWN_CLASSES)
+    for row in others.groupBy(code.alias("code")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        frequency[row.code] = row.n
+        mass[row.code] += row.n + SMOOTHING * row.words
     frequency[CLASSES] = ends
 
-    often = words.where(F.col("n") >= max(2, FREQUENT_SHARE * tokens)).collect()
-    frequent = spark.sparkContext.broadcast({bytes(row.word): float(np.log10(row.n + SMOOTHING)) for row in often})
+    values = {bytes(row.word): float(np.log10(row.n + SMOOTHING)) for row in often}
+    frequent = spark.sparkContext.broadcast((values, {bytes(row.word): code for code, row in enumerate(own)}))
     _read_texts(texts, frequent).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
     read = spark.read.parquet(f"{folder}/texts")
     model = fit_markov(read, frequency)
@@ -182,8 +195,8 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
 
     def recur(codes: pa.Array) -> pa.Array:
         scores = []
-        for begin in range(0, len(codes), 1000):
-            sequences = [_sequence(c) for c in codes.slice(begin, 1000).to_pylist()]
+        for begin in range(0, len(codes), COUNTED_TEXTS):
+            sequences = [_sequence(c) for c in codes.slice(begin, COUNTED_TEXTS).to_pylist()]
             scores.append(log10_likelihoods(model, sequences) - [log_mass[s[:-1]].sum() for s in sequences])
         return pa.array(np.concatenate(scores or [np.zeros(0)]))
 

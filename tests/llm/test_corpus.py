@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from innsight.llm import bpe, mixing, simhash, text_likelihood, token_files
+from innsight.llm import bpe, markov, mixing, simhash, text_likelihood, token_files
 from innsight.llm.components import connected_components
 from innsight.llm.elias_fano import EliasFano
 from innsight.llm.gray_index import near_codes, roots_of
@@ -117,6 +117,12 @@ def test_encoding_equals_the_library_and_decodes(docs, rows, tokenizer_dir, chun
     for r in found:
         assert r.ids == library.encode_ordinary(texts[r.doc_id])
         assert bytes(r.bytes) == texts[r.doc_id].encode()
+    sums = {r.doc_id: tuple(r[1:]) for r in bpe.round_trip(docs, path, chunk=chunk, overlap=overlap).collect()}
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    assert sums == {r.doc_id: (len(r.ids), digest(",".join(map(str, r.ids)).encode()), digest(texts[r.doc_id].encode())) for r in found}
+    compared = bpe.encode_and_compare(docs, path, ["doc_id"], chunk, overlap).collect()
+    assert {r.row.doc_id: (r.ids, r.restored) for r in compared} == {r.doc_id: (r.ids, True) for r in found}
+    assert bpe.round_trip(docs.limit(0), path).count() == 0
 
 
 def test_token_files_hold_every_document_in_order(spark, docs, rows, tokenizer_dir, scratch):
@@ -154,6 +160,43 @@ def test_unigram_scores_match_a_plain_count(docs, rows):
         assert r.base_score == pytest.approx(score, rel=1e-9) and np.isfinite(r.score)
 
 
+@pytest.mark.parametrize("part", [2, 5, 9, 2_000])
+def test_counts_do_not_depend_on_the_parts_of_long_texts(monkeypatch, part):
+    """Against the sum over all paths of states, for every step and move."""
+    draw = np.random.default_rng(6)
+    model = Markov.from_counts(draw.random(2), draw.random((2, 2)), draw.random((2, 3)))
+    texts = [draw.integers(0, 3, n) for n in (10, 1, 4, 9)]
+    want = [np.zeros(2), np.zeros((2, 2)), np.zeros((2, 3))]
+    for text in texts:
+        paths = list(itertools.product(range(2), repeat=len(text)))
+        chances = [model.first[p[0]] * np.prod([model.move[a, b] for a, b in zip(p, p[1:])]) * np.prod(model.emit[list(p), text]) for p in paths]
+        for path, chance in zip(paths, np.array(chances) / sum(chances)):
+            want[0][path[0]] += chance
+            for a, b in zip(path, path[1:]):
+                want[1][a, b] += chance
+            for state, word in zip(path, text):
+                want[2][state, word] += chance
+    monkeypatch.setattr(markov, "PART", part)
+    for got, expected in zip(expected_counts(model, texts), want):
+        assert np.allclose(got, expected)
+
+
+def test_scores_match_a_plain_computation(spark, docs, rows, empty, monkeypatch):
+    """One state makes the score a plain sum over the words, with their class and frequency."""
+    monkeypatch.setattr(text_likelihood, "STATES", 1)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    got = {r.doc_id: r for r in text_likelihood.score_texts(docs, held_out).collect()}
+    want = plain.unigram([r[:2] for r in rows])
+    assert {i: (r.held_out, r.n_tokens, r.n_known, r.train_tokens) for i, r in got.items()} == {i: w[:4] for i, w in want.items()}
+    for i, r in got.items():
+        assert r.base_score == pytest.approx(want[i][4])
+        # Both models then differ only in how they smooth.
+        assert r.score == pytest.approx(want[i][4], rel=0.02) or r.n_known < r.n_tokens
+    assert text_likelihood.score_texts(empty, held_out).count() == 0
+    several = spark.createDataFrame([(None, "a b"), (None, "a b"), (4, None), (4, "a")], "doc_id long, text string")
+    assert sorted(r.n_tokens for r in text_likelihood.score_texts(several, held_out).collect()) == [1, 2, 3, 3]
+
+
 def test_latent_states_predict_unseen_texts_better(spark, data_dir):
     scores = text_likelihood.text_likelihood_from_tables(spark, f"{data_dir}/sf0.01").where("held_out").selectExpr("sum(score)", "sum(base_score)").first()
     assert scores[0] > 0.98 * scores[1]

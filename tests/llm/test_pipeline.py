@@ -25,3 +25,15 @@ def test_copies_are_dropped_by_row_where_ids_repeat_or_are_missing(spark):
     assert sorted(corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [(5, text), (7, other)]
     docs = spark.createDataFrame([(7, text), (7, near), (None, other), (None, other)], "doc_id long, text string")
     assert sorted(r.doc_id or 0 for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 7]
+
+
+def test_stages_keep_clashing_columns_and_take_empty_tables(spark, data_dir):
+    labels = f"{data_dir}/sf0.001"
+    words = " ".join(f"w{i}" for i in range(80))
+    schema = "doc_id long, text string, lang string, source string, row string, place string, row_key string, kept string, ids string, full string"
+    docs = spark.createDataFrame([(i, f"{words} {i} {i * words[:9]}", "en", "s", "my row", "my place", "mine", "k", "i", "f") for i in range(3)], schema)
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        found = stage(spark, docs, labels).collect()
+        assert found and {tuple(r[4:]) for r in found} == {("my row", "my place", "mine", "k", "i", "f")}
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), labels).count() == 0
