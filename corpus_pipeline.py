@@ -22,26 +22,31 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of those with the same text, and one row of it."""
-    kept = exact_copies.find_copies(docs).where("kept")
+    path = f"{storage.run_folder(spark, 'exact-copies')}/kept"
+    exact_copies.find_copies(docs).where("kept").withColumn("full", F.when(F.col("group_size") > 1, F.sha2(F.coalesce("row.text", F.lit("")), 256))).write.parquet(path)
+    kept = spark.read.parquet(path)
     # Rows of a group that share their id, or have none, are all kept up to here.
-    single = kept.where("group_size > 1").groupBy(F.sha2(F.coalesce("row.text", F.lit("")), 256)).agg(F.min("row").alias("row"))
-    return kept.where("group_size = 1").select("row").union(single.select("row")).select("row.*")
+    repeated = kept.where("full is not null").groupBy("full").count().where("count > 1").select("full")
+    several = kept.join(repeated, "full", "left_semi").groupBy("full").agg(F.min("row").alias("row"))
+    return kept.join(repeated, "full", "left_anti").select("row").union(several.select("row")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Ids may repeat or be missing, so rows are told apart by a key of their own. It
-    is stored with them, as it could change if the rows were computed again.
+    Ids may repeat or be missing, so rows are told apart by a number of their own. It
+    is stored beside them, as it could change if the rows were computed again.
     """
     path = f"{storage.run_folder(spark, 'near-copies')}/docs"
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    keyed = spark.read.parquet(path)
-    prints = keyed.select(F.col("row_key").alias("doc_id"), simhash.simhash(F.col("text")).alias("fingerprint")).checkpoint()
-    groups = simhash.near_duplicates(prints).select(F.col("doc_id").alias("row_key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    docs.select(F.monotonically_increasing_id().alias("place"), row.alias("row")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    prints = stored.select(F.col("place").alias("doc_id"), simhash.simhash(F.col("row.text")).alias("fingerprint")).checkpoint()
+    groups = simhash.near_duplicates(prints).select(F.col("doc_id").alias("place"), "component_id")
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "place")
+    ids = stored.select("place", F.col("row.doc_id").alias("id"))
+    kept = groups.join(ids, "place").groupBy("component_id").agg(F.min(order).alias("first"))
+    return stored.join(kept.select("first.place"), "place", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether decoding them restores its text."""
-    path = bpe.ranks_path()
-    encoded = bpe.encode(docs, path, carry=["doc_id", "source", "text"])
-    restored = bpe.decode_ids(F.col("ids"), path) == F.coalesce("row.text", F.lit("")).cast("binary")
-    return encoded.select("row.doc_id", "row.source", "ids", restored.alias("restored"))
+    encoded = bpe.encode_and_compare(docs, bpe.ranks_path(), carry=["doc_id", "source"])
+    return encoded.select("row.doc_id", "row.source", "ids", "restored")
 
 
 STAGES = [
