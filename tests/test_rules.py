@@ -1,7 +1,10 @@
 """Rules on small frames built here, including odd values."""
 
 import datetime as dt
+import itertools
 import math
+from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,15 +24,84 @@ def test_trim_strings_trims_spaces_only_and_keeps_other_columns(spark):
     assert clean.trim_strings(clean.trim_strings(df)).collect() == out
 
 
-def test_trim_strings_leaves_numbers(spark):
-    df = spark.createDataFrame([("  text ", 42)], "name string, value bigint")
-    assert clean.trim_strings(df).collect()[0].asDict() == {"name": "text", "value": 42}
+@pytest.fixture(scope="module")
+def parties(spark):
+    """Every mix of head counts, rates and countries with something odd in it."""
+    heads, rates = (None, 0, 1, 7), (None, -0.01, -0.0, 0.25, math.nan, math.inf)
+    mixes = list(itertools.product(heads, heads, (None, 0, 3), rates))
+    schema = "adults int, children int, babies int, adr double, country string, meal string"
+    rows = [(*m, (None, "", " ", "UNK", "null")[i % 5], None) for i, m in enumerate(mixes)]
+    return rows, spark.createDataFrame(rows, schema)
 
 
-def test_fill_defaults(spark):
-    df = spark.createDataFrame([(None, None), (2, "PRT"), (0, ""), (1, "NULL")], "children bigint, country string")
-    rows = clean.fill_defaults(df).collect()
-    assert [(r.children, r.country) for r in rows] == [(0, "UNK"), (2, "PRT"), (0, ""), (1, "NULL")]
+def first_broken_rule(adults, children, babies, adr):
+    """Rules as the product states them: someone stays, and nobody is paid for staying."""
+    if None in (adults, children, babies) or adults + children + babies == 0:
+        return "no_guests"
+    return "negative_adr" if adr is None or adr < 0 else None
+
+
+def test_each_reservation_is_charged_to_its_first_broken_rule(parties):
+    rows, frame = parties
+    broken = Counter(first_broken_rule(*r[:4]) for r in rows)
+    assert clean.filter_invalid(frame).count() == broken[None]
+    assert clean.filter_audit(frame).first().asDict() == {
+        "rows_in": len(rows), "no_guests_removed": broken["no_guests"], "negative_adr_removed": broken["negative_adr"], "rows_kept": broken[None],
+    }
+    removed = clean.quarantine_rejects(frame).collect()
+    assert len(removed) == len(rows) - broken[None]
+    assert all(r.reject_reason == first_broken_rule(*r[:4]) for r in removed)
+
+
+def test_defaults_fill_two_columns_and_nothing_else(parties):
+    rows, frame = parties
+    filled = [tuple(r) for r in clean.fill_defaults(frame).collect()]
+    want = [(a, c or 0, b, rate, "UNK" if country is None else country, meal) for a, c, b, rate, country, meal in rows]
+    assert list(map(str, filled)) == list(map(str, want))
+    assert clean.fill_defaults(frame.select("meal")).columns == ["meal"]
+
+
+def test_arrival_dates_agree_with_the_calendar(spark):
+    """All days of three years, and days, months and years that no calendar has."""
+    names = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December"]
+    rows = list(itertools.product((1900, 2023, 2024), [*names, "Febuary", "JUNE", "Oct", ""], range(33)))
+    rows += [(9999, "December", 31), (10000, "January", 1), (99, "January", 1), (None, "January", 1), (2024, None, 1), (2024, "January", None)]
+
+    def calendar(year, name, day):
+        try:
+            return dt.date(year, names.index(name) + 1, day) if 1000 <= year else None
+        except (TypeError, ValueError):
+            return None
+
+    frame = spark.createDataFrame(rows, "arrival_date_year int, arrival_date_month string, arrival_date_day_of_month int")
+    got = derive.add_arrival_date(frame).collect()
+    assert [r.arrival_date for r in got] == [calendar(*r) for r in rows]
+    assert [r.arrival_date_month_num for r in got] == [names.index(m) + 1 if m in names else None for _, m, _ in rows]
+
+
+def test_derived_columns_follow_their_definitions(spark):
+    stays = list(itertools.product((None, 0, 1, 2), (0, 2, 5), (None, 0, 3, 5, 6), (None, 0, 2), (0, 1)))
+    rows = [(gone, 12.75, weekend, week, 1, children, babies, 2024, "May", 1, "Check-Out") for gone, weekend, week, children, babies in stays]
+    schema = "is_canceled int, adr double, stays_in_weekend_nights int, stays_in_week_nights int, adults int, children int, babies int, arrival_date_year int, arrival_date_month string, arrival_date_day_of_month int, reservation_status string"
+    for (gone, weekend, week, children, babies), r in zip(stays, derive.add_derived_columns(spark.createDataFrame(rows, schema)).collect()):
+        nights = None if week is None else weekend + week
+        assert r.total_nights == nights and r.is_long_stay == int(nights is not None and nights >= 8)
+        assert r.total_guests == (None if children is None else 1 + children + babies)
+        assert r.is_family == int(bool(children or babies))
+        assert r.revenue == (0.0 if gone != 0 else None if nights is None else 12.75 * nights)
+
+
+def test_shares_are_exact_fractions(spark):
+    pairs = [(n, d) for n in range(-3, 30) for d in (*range(1, 30), 800, 10**9 + 7)]
+
+    def rounded(n, d, places):
+        return float((Decimal(n) / d).quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP))
+
+    n, d = F.col("n"), F.col("d")
+    got = spark.createDataFrame(pairs, "n long, d long").select(cancellation_rate(n, d), exact_ratio(n, d, 2), safe_ratio(n, d)).collect()
+    assert [tuple(r) for r in got] == [(rounded(a, b, 4), rounded(a, b, 2), a / b) for a, b in pairs]
+    odd = spark.createDataFrame([(9, 0), (None, 0), (9, None)], "n long, d long").select(cancellation_rate(n, d), safe_ratio(n, d)).collect()
+    assert [tuple(r) for r in odd] == [(0.0, 0.0), (None, None), (None, None)]
 
 
 def test_cast_columns_truncates_children_and_fails_on_nan(spark):
@@ -41,39 +113,6 @@ def test_cast_columns_truncates_children_and_fails_on_nan(spark):
     assert clean.cast_columns(bad, lenient=True).collect()[0].children is None
 
 
-def test_filter_and_audit_charge_first_failure(spark):
-    rows = [
-        (2, 0, 0, 100.0),  # kept
-        (0, 0, 0, 50.0),  # no guests
-        (1, 0, 0, -50.0),  # negative rate
-        (0, 0, 0, -5.0),  # both: charged to no guests
-        (None, 1, 0, 10.0),  # null adults: no guests
-        (1, 0, 0, None),  # null rate: negative_adr
-        (1, 0, 0, 0.0),  # zero rate kept
-        (0, 2, 0, 80.0),  # children without adults kept
-        (1, 0, 0, float("nan")),  # NaN rate kept
-    ]
-    df = spark.createDataFrame(rows, "adults bigint, children bigint, babies bigint, adr double")
-    assert clean.filter_invalid(df).count() == 4
-    audit = clean.filter_audit(df).collect()[0].asDict()
-    assert audit == {"rows_in": 9, "no_guests_removed": 3, "negative_adr_removed": 2, "rows_kept": 4}
-    reasons = sorted(r.reject_reason for r in clean.quarantine_rejects(df).collect())
-    assert reasons == ["negative_adr", "negative_adr", "no_guests", "no_guests", "no_guests"]
-
-
-def test_month_number_and_arrival_date(spark):
-    df = spark.createDataFrame(
-        [(2016, "July", 5), (2016, "july", 5), (2016, "February", 30), (2016, "February", 29), (2015, "February", 29),
-         (999, "January", 1), (None, "May", 1), (2016, "Sept", 1), (2016, None, 1)],
-        "arrival_date_year bigint, arrival_date_month string, arrival_date_day_of_month bigint",
-    )
-    out = derive.add_arrival_date(df).collect()
-    assert [r.arrival_date_month_num for r in out] == [7, None, 2, 2, 2, 1, 5, None, None]
-    assert [r.arrival_date for r in out] == [
-        dt.date(2016, 7, 5), None, None, dt.date(2016, 2, 29), None, None, None, None, None
-    ]
-
-
 def test_status_dates_in_three_layouts(spark):
     texts = ["2016-08-03", "03-08-16", "03/08/2016", "2016-8-3", "3/8/2016", "2016-08-03 10:00", "2016-02-30", "n/a", None]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
@@ -81,22 +120,6 @@ def test_status_dates_in_three_layouts(spark):
     assert got == [dt.date(2016, 8, 3)] * 5 + [None] * 4
 
 
-def test_stay_totals_flags_revenue_status(spark):
-    df = spark.createDataFrame(
-        [(1, 100.0, 2, 3, 2, 0, 0, "Canceled"), (0, 100.0, 2, 3, 2, 0, 0, "Check-Out"), (0, 80.0, 3, 5, 1, 1, 0, "No-Show"),
-         (None, 50.0, 1, 1, 1, None, 0, None), (0, 70.0, 0, 0, 1, 0, 1, "Cancelled")],
-        "is_canceled bigint, adr double, stays_in_weekend_nights bigint, stays_in_week_nights bigint, adults bigint, "
-        "children bigint, babies bigint, reservation_status string",
-    )
-    out = derive.add_derived_columns(df.withColumn("arrival_date_year", F.lit(2016)).withColumn("arrival_date_month", F.lit("May")).withColumn("arrival_date_day_of_month", F.lit(1))).collect()
-    assert [r.revenue for r in out] == [0.0, 500.0, 640.0, 0.0, 0.0]
-    assert [r.total_nights for r in out] == [5, 5, 8, 2, 0]
-    assert [r.total_guests for r in out] == [2, 2, 2, None, 2]
-    assert [r.is_family for r in out] == [0, 0, 1, 0, 1]
-    assert [r.is_long_stay for r in out] == [0, 0, 1, 0, 0]
-    assert [r.booking_status for r in out] == ["Canceled", "CheckedOut", "NoShow", "Unknown", "Unknown"]
-
-
 def test_booking_status_never_null(spark):
     df = spark.createDataFrame([("",), (None,), ("No Show",), ("Check-Out",)], "s string")
     assert [r.b for r in df.select(booking_status(F.col("s")).alias("b")).collect()] == ["Unknown", "Unknown", "Unknown", "CheckedOut"]
@@ -134,16 +157,6 @@ def test_lookup_without_broadcast_gives_same_rows(spark):
     assert small == big
 
 
-def test_ratios(spark):
-    df = spark.createDataFrame([(0, 0), (5, 10), (3, 4), (None, 4), (1, 3), (1, 8)], "n bigint, d bigint")
-    rates = [r.v for r in df.select(cancellation_rate(F.col("n"), F.col("d")).alias("v")).collect()]
-    assert rates == [0.0, 0.5, 0.75, None, 0.3333, 0.125]
-    shares = [r.v for r in df.select(safe_ratio(F.col("n"), F.col("d")).alias("v")).collect()]
-    assert shares[:3] == [0.0, 0.5, 0.75] and shares[3] is None and shares[4] == 1 / 3
-    halves = spark.createDataFrame([(1, 8), (-1, 8), (5, 1000000)], "n bigint, d bigint")
-    assert [r.v for r in halves.select(exact_ratio(F.col("n"), F.col("d"), 2).alias("v")).collect()] == [0.13, -0.13, 0.0]
-
-
 def test_strict_numeric_fields(spark):
     df = spark.createDataFrame([("12",), ("+3",), ("-4",), ("2.0",), ("NA",), (" 5",), ("1e3",), ("NaN",), ("99999999999",)], "s string")
     ints = [r.v for r in df.select(parse_int(F.col("s")).alias("v")).collect()]
