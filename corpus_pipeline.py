@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.llm import bpe, exact_copies, mixing, quality_rules, simhash
+from innsight.operators.lookup import sized_broadcast
 from innsight.sources import storage, tables
 
 
@@ -26,7 +27,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     exact_copies.find_copies(docs).where("kept").withColumn("full", F.when(F.col("group_size") > 1, F.sha2(F.coalesce("row.text", F.lit("")), 256))).write.parquet(path)
     kept = spark.read.parquet(path)
     # Rows of a group that share their id, or have none, are all kept up to here.
-    repeated = kept.where("full is not null").groupBy("full").count().where("count > 1").select("full")
+    repeated = sized_broadcast(kept.where("full is not null").groupBy("full").count().where("count > 1").select("full"))
     several = kept.join(repeated, "full", "left_semi").groupBy("full").agg(F.min("row").alias("row"))
     return kept.join(repeated, "full", "left_anti").select("row").union(several.select("row")).select("row.*")
 
@@ -39,14 +40,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     path = f"{storage.run_folder(spark, 'near-copies')}/docs"
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    docs.select(F.monotonically_increasing_id().alias("place"), row.alias("row")).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("place"), row.alias("row"), simhash.simhash(F.col("text")).alias("fingerprint")).write.parquet(path)
     stored = spark.read.parquet(path)
-    prints = stored.select(F.col("place").alias("doc_id"), simhash.simhash(F.col("row.text")).alias("fingerprint")).checkpoint()
-    groups = simhash.near_duplicates(prints).select(F.col("doc_id").alias("place"), "component_id")
+    groups = simhash.near_duplicates(stored.select(F.col("place").alias("doc_id"), "fingerprint"))
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "place")
     ids = stored.select("place", F.col("row.doc_id").alias("id"))
-    kept = groups.join(ids, "place").groupBy("component_id").agg(F.min(order).alias("first"))
-    return stored.join(kept.select("first.place"), "place", "left_semi").select("row.*")
+    members = groups.select(F.col("doc_id").alias("place"), "component_id").where("place <> component_id")
+    # Only documents that have company need a choice; the others are groups of their own.
+    several = members.select("component_id").distinct()
+    members = members.union(several.select("component_id", "component_id")).join(ids, "place")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first"))
+    dropped = members.join(first, "component_id").where("place <> first.place").select("place")
+    return stored.join(sized_broadcast(dropped), "place", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
