@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from innsight.operators.lookup import sized_broadcast
 from innsight.sources import storage, tables
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -181,7 +182,8 @@ def mix(docs: DataFrame, carry: list[str] | None = None, size: Column | None = N
     )
 
     earlier = Window.partitionBy("place", "block").orderBy(F.xxhash64(F.lit(SEED + 1), "id"), "id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    drawn = dealt.join(plan, ["place", "block"], "left").withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    # There are few blocks, so the rows with their texts need not move to meet them.
+    drawn = dealt.join(sized_broadcast(plan), ["place", "block"], "left").withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
     partial = F.when(2 * (F.col("rest") - F.col("before")) >= F.col("size"), F.col("size")).otherwise(F.lit(0))
 
     def entry(c: Column) -> Column:
