@@ -162,7 +162,7 @@ def mix(docs: DataFrame, carry: list[str] | None = None, size: Column | None = N
     sources = sources.checkpoint()
     taken = sources.agg(F.sum("quota")).first()[0] or 0
     shards = max(SHARDS, 1 << (taken // SHARD_WORDS).bit_length())
-    dealt, blocks = (rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn("block", block) for rows in (sized, counted))
+    dealt, blocks = (rows.join(sized_broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).withColumn("block", block) for rows in (sized, counted))
 
     # Blocks in their order, with the words that the last, partial round takes of each.
     so_far = Window.partitionBy("place").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
