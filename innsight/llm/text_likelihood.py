@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -27,7 +26,7 @@ SAMPLES = (64, 8, 1)
 #: The model has settled when a round improves the log-likelihood of the corpus by no more than this share.
 SETTLED = 1e-4
 #: Texts whose states are found together.
-COUNTED_TEXTS = 3_000
+COUNTED_TEXTS = 10_000
 #: Different words that a task counts before it hands them on.
 COUNTED_WORDS = 600_000
 
@@ -52,32 +51,43 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class _Classes(dict):
-    """Class of each word, kept for the next time."""
+def _shared_class(word: bytes) -> int:
+    return OWN_CLASSES + crc32(word) % (CLASSES - OWN_CLASSES)
+
+
+class _Numbers(dict):
+    """Place of each frequent word in their list; behind its end, the class of any other word."""
+
+    def __init__(self, frequent: dict[bytes, int]):
+        super().__init__(frequent)
+        self.frequent = len(frequent)
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = OWN_CLASSES + crc32(word) % (CLASSES - OWN_CLASSES)
+        self[word] = self.frequent + _shared_class(word)
         return self[word]
 
 
 def _read_texts(texts: DataFrame, frequent) -> DataFrame:
     """Per text the classes of its words and what the frequent words add to its score.
 
+    ``frequent`` shares the frequent words' places, and their values and classes by place.
     ``rare`` lists the other words with their number of places.
     """
 
     def read(batches):
-        known, own = frequent.value
-        classes = _Classes(own)
+        known, value, word_class = frequent.value
+        value = np.r_[value, np.zeros(CLASSES)]
+        word_class = np.r_[word_class, np.arange(CLASSES)].astype("<u2")
+        numbers = _Numbers(known)
         for batch in batches:
             rows = []
-            if len(classes) > COUNTED_WORDS:
-                classes = _Classes(own)
+            if len(numbers) > len(known) + COUNTED_WORDS:
+                numbers = _Numbers(known)
             for text in batch["text"].cast(pa.binary()).to_pylist():
                 words = text.lower().split()
-                rare = Counter(w for w in words if w not in known)
-                codes = np.fromiter(map(classes.__getitem__, words), "<u2", len(words))
-                rows.append((len(words), sum(map(known.get, words, repeat(0.0))), codes.tobytes(), list(rare.items())))
+                found = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+                rare = Counter(map(words.__getitem__, np.flatnonzero(found >= len(known)).tolist()))
+                rows.append((len(words), value[found].sum(), word_class[found].tobytes(), list(rare.items())))
             sizes, sums, codes, rare = zip(*rows) if rows else ((), (), (), ())
             pairs = pa.struct([("word", pa.binary()), ("times", pa.int64())])
             listed = pa.ListArray.from_arrays(
@@ -168,7 +178,8 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = tokens + ends, kinds + (ends > 0)
     often = words.where(F.col("n") >= max(2, FREQUENT_SHARE * tokens)).collect()
-    own = sorted(often, key=lambda row: (-row.n, row.word))[:OWN_CLASSES]
+    often.sort(key=lambda row: (-row.n, row.word))
+    own = often[:OWN_CLASSES]
     frequency, mass = np.zeros(CLASSES + 1), np.full(CLASSES, SMOOTHING)
     for code, row in enumerate(own):
         frequency[code], mass[code] = row.n, row.n + SMOOTHING
@@ -179,8 +190,10 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
         mass[row.code] += row.n + SMOOTHING * row.words
     frequency[CLASSES] = ends
 
-    values = {bytes(row.word): float(np.log10(row.n + SMOOTHING)) for row in often}
-    frequent = spark.sparkContext.broadcast((values, {bytes(row.word): code for code, row in enumerate(own)}))
+    places = {bytes(row.word): place for place, row in enumerate(often)}
+    classes = [place if place < OWN_CLASSES else _shared_class(word) for word, place in places.items()]
+    values = np.log10(np.array([row.n for row in often]) + SMOOTHING)
+    frequent = spark.sparkContext.broadcast((places, values, np.array(classes, np.int64)))
     _read_texts(texts, frequent).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
     read = spark.read.parquet(f"{folder}/texts")
     model = fit_markov(read, frequency)
