@@ -112,12 +112,18 @@ def fit_markov(read: DataFrame, frequency: np.ndarray, settled: float = SETTLED)
     """Fit the latent states on all texts that ``read`` does not hold out.
 
     The states start around the class frequencies of the corpus. Samples of the texts
-    bring them near their place, which saves rounds over all texts.
+    bring them near their place, which saves rounds over all texts. Each sample is
+    written once, so that its rounds read and count in few tasks.
     """
     training = read.where("not held_out").select("classes")
     model = Markov.start(STATES, CLASSES + 1, frequency)
+    folder = storage.run_folder(read.sparkSession, "text-samples")
     for share in SAMPLES:
-        model = _settle(training.where(F.pmod(F.xxhash64("classes"), F.lit(share)) == 0), model, settled)
+        texts = training
+        if share > 1:
+            training.where(F.pmod(F.xxhash64("classes"), F.lit(share)) == 0).write.parquet(f"{folder}/{share}")
+            texts = read.sparkSession.read.parquet(f"{folder}/{share}")
+        model = _settle(texts, model, settled)
     return model
 
 
