@@ -9,7 +9,7 @@ from innsight.plans import deliveries, gold
 from innsight.plans.bronze import bronze_frames
 from innsight.schemas import BOOKING_FILES_SCHEMA
 from innsight.sources import line_files, tables
-from innsight.streaming.landing import start_landing
+from innsight.streaming.landing import delivered_lines, start_landing
 from innsight.streaming.revenue import read_gold, start_revenue_stream
 
 WAVES = 3
@@ -107,3 +107,17 @@ def test_revenue_stream_from_delivered_csv_files(spark, data_dir, scratch):
     landed = line_files.land_rows(tables.load(spark, folder, "booking_files"))
     passing = deliveries.checked_delivery(landed, countries, hotels).filter(F.size("failed_checks") == 0)
     assert streamed == [tuple(r) for r in gold.revenue_by_hotel_month(passing).collect()]
+
+
+def test_lines_of_one_large_file_are_spread_over_all_cores(spark, scratch):
+    lines = spark.range(2, 2002).selectExpr("'a/1.csv' file_name", "int(id) line_number", "'x' line", "timestamp_seconds(0) received_at")
+    lines.coalesce(1).write.parquet(f"{scratch}/landing")
+    shares = []
+    query = (
+        delivered_lines(spark, f"{scratch}/landing", 1)
+        .writeStream.foreachBatch(lambda batch, _: shares.extend(batch.groupBy(F.spark_partition_id()).count().collect()))
+        .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert len(shares) == spark.sparkContext.defaultParallelism
+    assert sum(r["count"] for r in shares) == 2000
