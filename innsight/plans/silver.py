@@ -1,8 +1,10 @@
 """Silver: typed, filled, filtered, derived and enriched reservations.
 
-The job makes two passes over the reservations: one aggregate that computes
-every contract check and the null profile together, and the write. The
-validity-filter counts are observed during the first pass.
+The job makes two passes over the reservations: one aggregate with every contract
+check, which reads only the columns that are checked, and the write. The
+validity-filter counts are observed during the first pass. Missing values of the
+columns that may have them are counted in the written table, where no value has to
+be derived again.
 """
 
 from __future__ import annotations
@@ -91,17 +93,18 @@ def build_bookings_enriched(
         assert_unique_keys(countries, hotels)
     audit = Observation("silver_filters")
     silver = silver_rows(bookings, countries, hotels, audit=audit)
-    gate = silver.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *contract.check_measures(silver),
-        *[F.count_if(profile.missing_value(f)).alias(f"m{i}") for i, f in enumerate(silver.schema.fields)],
-    ).collect()[0]
+    gate = silver.agg(F.count(F.lit(1)).alias("rows"), *contract.check_measures(silver)).collect()[0]
     violations = contract.violations_from(silver, gate, gate["rows"])
     if violations:
         raise contract.ContractViolation(violations)
     filters = {k: int(v) for k, v in audit.get.items() if k in ("no_guests_removed", "negative_adr_removed")}
     parquet.write_parquet(silver, silver_path, partition_by=partition_by)
-    missing = [gate[f"m{i}"] for i in range(len(silver.columns))]
+    # The gate has shown that the other columns miss no value.
+    open_columns = [c for c in silver.columns if c not in contract.NOT_NULL]
+    written = parquet.read_partitioned(spark, silver_path, silver.schema).select(*open_columns)
+    counts = profile.null_counts(written).collect()[0]
+    missing = {c: counts[f"m{i}"] for i, c in enumerate(open_columns)}
+    missing = [missing.get(c, 0) for c in silver.columns]
     report = profile.report_frame(spark, DATASET, silver.schema, gate["rows"], missing, filters, generated_at)
     profile.write_report(report, report_path)
     return SilverResult(rows=int(gate["rows"]), filters=filters, report_path=report_path)

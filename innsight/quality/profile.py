@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from innsight.functions.measures import exact_ratio
 
-_NAN_TYPES = (T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
+_NAN_TYPES = (T.FloatType, T.DoubleType)
 
 
 def missing_value(field: T.StructField) -> Column:

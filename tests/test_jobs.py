@@ -304,3 +304,16 @@ def test_kpi_scans_are_pruned_and_filtered_at_the_source(spark, data_dir):
     read_schema = bookings_scan.split("ReadSchema: struct<")[1]
     assert "market_segment" not in read_schema and "reservation_status_date" not in read_schema
     assert "Python" not in plan
+
+
+def test_silver_job_derives_unchecked_columns_once(spark, data_dir, scratch):
+    b, c, h = bronze_frames(spark, f"{data_dir}/sf0.001")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        seen.add(1)
+        return value
+
+    meals = b.withColumn("meal", F.udf(counted, "string")("meal"))
+    silver.build_bookings_enriched(spark, meals, c, h, f"{scratch}/silver", f"{scratch}/report")
+    assert 0 < seen.value <= b.count()
