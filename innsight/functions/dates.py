@@ -22,8 +22,9 @@ def _month_map() -> Column:
 # four-digit year, day-month-year with a two-digit year (20yy), and
 # day/month/year with a four-digit year. Month and day take one or two digits.
 STATUS_DATE_LAYOUTS = ["yyyy-M-d", "d-M-yy", "d/M/yyyy"]
-# The parser accepts further digits in every part; these pin their number.
-_YMD_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# The parser accepts further digits in every part; these pin their number. The first
+# layout is read by a cast, much faster, which would also take a year 0 and white space.
+_YMD_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _DMY2_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}$"
 _DMY4_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
@@ -52,9 +53,9 @@ def parse_status_date(text: Column) -> Column:
     otherwise the result is null. The layouts cannot match the same text, so
     the first that parses wins.
     """
-    ymd, dmy2, dmy4 = STATUS_DATE_LAYOUTS
+    _, dmy2, dmy4 = STATUS_DATE_LAYOUTS
     return F.coalesce(
-        F.when(text.rlike(_YMD_SHAPE), F.try_to_date(text, ymd)),
+        F.when(text.rlike(_YMD_SHAPE), text.try_cast("date")),
         F.when(text.rlike(_DMY2_SHAPE), F.try_to_date(text, dmy2)),
         F.when(text.rlike(_DMY4_SHAPE), F.try_to_date(text, dmy4)),
     )

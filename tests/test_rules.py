@@ -205,3 +205,10 @@ def test_salted_lookup_reads_the_fact_rows_once_per_action(spark, tmp_path):
     found = lookup.enrich_countries(spark.read.parquet(f"{tmp_path}/fact"), dim, max_broadcast_rows=0)
     assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
     assert found.where("country_name = 'Hotland'").count() == 334
+
+
+def test_status_dates_take_no_year_zero_and_no_white_space(spark):
+    texts = ["0000-01-01", "2017-01-01\n", " 2017-01-01", "2017-02-30", "0001-1-1", "2016-2-29"]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(texts)], "i int, s string")
+    got = [r.d for r in df.orderBy("i").select(parse_status_date(F.col("s")).alias("d")).collect()]
+    assert got == [None, None, None, None, dt.date(1, 1, 1), dt.date(2016, 2, 29)]
