@@ -121,3 +121,12 @@ def test_lines_of_one_large_file_are_spread_over_all_cores(spark, scratch):
     query.awaitTermination()
     assert len(shares) == spark.sparkContext.defaultParallelism
     assert sum(r["count"] for r in shares) == 2000
+
+
+def test_one_large_file_is_landed_by_many_tasks(spark, scratch):
+    lines = spark.range(2, 2002).selectExpr("'a/1.csv' file_name", "int(id) line_number", "'City Hotel,0' line", "timestamp_seconds(0) received_at")
+    lines.coalesce(1).write.parquet(f"{scratch}/landing")
+    start_landing(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt").awaitTermination()
+    landed = deliveries.read_landed(spark, f"{scratch}/bronze")
+    assert landed.count() == 2000
+    assert len(spark.read.parquet(f"{scratch}/bronze/rows").inputFiles()) == spark.sparkContext.defaultParallelism
