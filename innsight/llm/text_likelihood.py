@@ -151,7 +151,8 @@ def _settle(training: DataFrame, model: Markov, settled: float) -> Markov:
 
         sums = training.mapInArrow(count, "state bigint, column bigint, n double").groupBy("state", "column").agg(F.sum("n").alias("n"))
         total = np.zeros(shape)
-        for row in sums.toLocalIterator():
+        # One job for all partitions; the sums have one row for each cell of ``total`` at most.
+        for row in sums.collect():
             total[row.state, row.column] = row.n
         if not total.any():
             return model

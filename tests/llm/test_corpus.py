@@ -197,6 +197,24 @@ def test_scores_match_a_plain_computation(spark, docs, rows, empty, monkeypatch)
     assert sorted(r.n_tokens for r in text_likelihood.score_texts(several, held_out).collect()) == [1, 2, 3, 3]
 
 
+def test_a_round_of_fitting_takes_no_job_for_each_partition(spark, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "SAMPLES", (1,))
+    codes = [(np.array(words, "<u2").tobytes(), False) for words in ([1, 2, 3], [2, 2], [3, 1, 1, 2])]
+    read = spark.createDataFrame(codes, "classes binary, held_out boolean")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.sparkContext.setJobGroup("one-round", "")
+    try:
+        # Any gain counts as settled from the second round on.
+        text_likelihood.fit_markov(read, np.ones(text_likelihood.CLASSES + 1), settled=1e9)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one-round")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert 0 < len(jobs) < 10
+
+
 def test_latent_states_predict_unseen_texts_better(spark, data_dir):
     scores = text_likelihood.text_likelihood_from_tables(spark, f"{data_dir}/sf0.01").where("held_out").selectExpr("sum(score)", "sum(base_score)").first()
     assert scores[0] > 0.98 * scores[1]
