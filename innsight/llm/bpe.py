@@ -13,8 +13,9 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
-from innsight.llm.batches import texts_of
+from innsight.llm.batches import AT_ONCE, texts_of
 from innsight.sources import tables
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -72,18 +73,32 @@ def encode_text(text: Column, path: str) -> Column:
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
-def _encode_and_compare(text: Column, path: str) -> Column:
-    """Struct of the token ids of a text, and whether decoding them restores it."""
+def _encode_batches(batches, path: str, compare: bool):
+    """Batches of ``row`` and ``result`` from those of ``row`` and ``text``.
 
-    def encode(texts: pa.Array) -> pa.Array:
-        encoding, table, lists, restored = _encoding(path), _token_bytes(path), [], []
-        for text in texts_of(texts):
-            ids = encoding.encode_ordinary(text.decode())
-            restored.append(b"".join(map(table.__getitem__, ids)) == text)
-            lists.append(np.array(ids, np.int32))
-        return pa.StructArray.from_arrays([_id_lists(lists), pa.array(restored, pa.bool_())], ["ids", "restored"])
-
-    return F.arrow_udf(encode, "ids array<int>, restored boolean").asNondeterministic()(text)
+    Ids are handed on after a few texts, so a worker never holds those of a whole batch.
+    """
+    encoding, table = _encoding(path), _token_bytes(path) if compare else None
+    for batch in batches:
+        for begin in range(0, len(batch), AT_ONCE):
+            part, lists, restored = batch.slice(begin, AT_ONCE), [], []
+            for text in texts_of(part["text"]):
+                ids = encoding.encode_ordinary(text.decode())
+                if compare:
+                    restored.append(b"".join(map(table.__getitem__, ids)) == text)
+                lists.append(np.array(ids, np.int32))
+            result = _id_lists(lists)
+            if compare:
+                result = pa.StructArray.from_arrays([result, pa.array(restored, pa.bool_())], ["ids", "restored"])
+            yield pa.RecordBatch.from_arrays([part["row"], result], ["row", "result"])
+
+
+def _ids_of_rows(rows: DataFrame, path: str, compare: bool = False) -> DataFrame:
+    """``row`` and, as ``result``, the token ids of ``text``; with ``compare`` also whether decoding them restores it."""
+    ids = ArrayType(IntegerType())
+    result = StructType().add("ids", ids).add("restored", BooleanType()) if compare else ids
+    schema = StructType().add("row", rows.schema["row"].dataType).add("result", result)
+    return rows.mapInArrow(lambda batches: _encode_batches(batches, path, compare), schema)
 
 
 DIGEST = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
@@ -166,14 +181,14 @@ def _encode_long(texts: DataFrame, path: str, chunk: int, overlap: int) -> DataF
     return ordered.select("key", F.flatten(F.transform("parts", lambda p: p["ids"])).alias("ids"))
 
 
-def _encode(docs: DataFrame, path: str, carry: list[str] | None, chunk: int, overlap: int, short_text, long_text) -> DataFrame:
-    """``row`` and ``result``: ``short_text`` of a text, or ``long_text`` of the ids and the text."""
+def _encode(docs: DataFrame, path: str, carry: list[str] | None, chunk: int, overlap: int, short_texts, long_text) -> DataFrame:
+    """``row`` and ``result``, by ``short_texts`` from rows with ``text``, or ``long_text`` of the ids and the text's SHA-256."""
     row = F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns])
     rows = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    short = rows.where(F.length("text") <= chunk).select("row", short_text(F.col("text")).alias("result"))
+    short = short_texts(rows.where(F.length("text") <= chunk))
     long = rows.where(F.length("text") > chunk).withColumn("key", F.sha2("text", 256))
     encoded = _encode_long(long.select("key", "text"), path, chunk, overlap)
-    return short.unionByName(long.join(encoded, "key").select("row", long_text(F.col("ids"), F.col("text")).alias("result")))
+    return short.unionByName(long.select("key", "row").join(encoded, "key").select("row", long_text(F.col("ids"), F.col("key")).alias("result")))
 
 
 def encode(docs: DataFrame, path: str, carry: list[str] | None = None, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
@@ -182,19 +197,21 @@ def encode(docs: DataFrame, path: str, carry: list[str] | None = None, chunk: in
 
     Special tokens are not used; their strings in a text are ordinary text.
     """
-    found = _encode(docs, path, carry, chunk, overlap, lambda text: encode_text(text, path), lambda ids, _: ids)
+    found = _encode(docs, path, carry, chunk, overlap, lambda rows: _ids_of_rows(rows, path), lambda ids, _: ids)
     return found.withColumnRenamed("result", "ids")
 
 
 def encode_and_compare(docs: DataFrame, path: str, carry: list[str] | None = None, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """``encode`` with a column ``restored``: whether decoding the ids gives the text back."""
-    same = lambda ids, text: F.struct(ids.alias("ids"), (decode_ids(ids, path) == text.cast("binary")).alias("restored"))
-    return _encode(docs, path, carry, chunk, overlap, lambda text: _encode_and_compare(text, path), same).select("row", "result.*")
+    # Of a long text only the checksum of its decoded bytes leaves the worker.
+    same = lambda ids, key: F.struct(ids.alias("ids"), (_digest_ids(ids, path)["decoded_sha256"] == key).alias("restored"))
+    return _encode(docs, path, carry, chunk, overlap, lambda rows: _ids_of_rows(rows, path, compare=True), same).select("row", "result.*")
 
 
 def round_trip(docs: DataFrame, path: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """Per document the number of ids, and checksums of the ids and of the decoded bytes."""
-    found = _encode(docs, path, ["doc_id"], chunk, overlap, lambda text: _digest_text(text, path), lambda ids, _: _digest_ids(ids, path))
+    short = lambda rows: rows.select("row", _digest_text(F.col("text"), path).alias("result"))
+    found = _encode(docs, path, ["doc_id"], chunk, overlap, short, lambda ids, _: _digest_ids(ids, path))
     return found.select("row.doc_id", "result.*")
 
 

@@ -125,6 +125,14 @@ def test_encoding_equals_the_library_and_decodes(docs, rows, tokenizer_dir, chun
     assert bpe.round_trip(docs.limit(0), path).count() == 0
 
 
+def test_ids_are_handed_on_after_a_few_texts(tokenizer_dir):
+    texts = [f"text {i}" for i in range(1_000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1_000)), pa.array(texts)], ["row", "text"])
+    found = list(bpe._encode_batches([batch], bpe.ranks_path(tokenizer_dir), compare=True))
+    assert max(map(len, found)) <= 200 and [i for b in found for i in b["row"].to_pylist()] == list(range(1_000))
+    assert all(r["restored"] and r["ids"] for b in found for r in b["result"].to_pylist())
+
+
 def test_token_files_hold_every_document_in_order(spark, docs, rows, tokenizer_dir, scratch):
     path = token_files.vocabulary_path(tokenizer_dir)
     files = token_files.write_token_files(docs, f"{scratch}/tokens", path)
