@@ -14,6 +14,7 @@ from innsight.functions.measures import cancellation_rate, exact_ratio, safe_rat
 from innsight.functions.recode import booking_status
 from innsight.functions.text import parse_double, parse_int
 from innsight.operators import clean, derive, lookup
+from innsight.sources import line_files
 
 
 def test_trim_strings_trims_spaces_only_and_keeps_other_columns(spark):
@@ -166,6 +167,16 @@ def test_strict_numeric_fields(spark):
     assert math.isnan(dbl[7])
 
 
+def test_numbers_of_delivered_lines_share_one_expression_for_each_type(spark):
+    lines = [("f", 1, "a,b,c,d"), ("f", 2, '1,NULL,x,"2.5"'), ("f", 3, " 1,7,NULL,NaN"), ("f", 4, "-3")]
+    frame = spark.createDataFrame(lines, "file_name string, line_number int, line string")
+    rows = line_files.parse_fields(frame, [("a", "int"), ("b", "int"), ("c", "string"), ("d", "double")])
+    got = sorted(map(tuple, rows.where("line_number > 1").collect()))
+    assert str(got) == str([("f", 2, 1, None, "x", 2.5), ("f", 3, None, 7, None, math.nan), ("f", 4, -3, None, None, None)])
+    # One copy of the rules for each column made the generated code too long to be compiled.
+    assert line_files.land_rows(frame)._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 2
+
+
 def test_month_names_are_exact(spark):
     df = spark.createDataFrame([("March",), ("MARCH",), (" March",), ("",), (None,)], "m string")
     assert [r.n for r in df.select(month_number(F.col("m")).alias("n")).collect()] == [3, None, None, None, None]
