@@ -46,7 +46,7 @@ def deliver(lines: DataFrame, countries: DataFrame, hotels: DataFrame, root: str
     passed = F.size(contract.FAILED_CHECKS) == 0
     checked.where(passed).select(*LINEAGE_COLUMNS, *SILVER_NAMES).write.parquet(place["silver"])
     checked.where(~passed).select(*LINEAGE_COLUMNS, contract.FAILED_CHECKS).write.parquet(place["quarantine"])
-    gold_parts.parts(spark.read.parquet(place["silver"]), ["file_name", *REVENUE_KEYS]).write.parquet(place["revenue"])
+    gold_parts.parts(spark.read.parquet(place["silver"]), ["file_name", *REVENUE_KEYS], gold_parts.REVENUE_PARTS).write.parquet(place["revenue"])
     files = lines.select("file_name", F.lit(corrects).alias("corrects"), "received_at", F.lit(load).alias(loads.LOAD)).distinct()
     files.coalesce(1).write.mode("append").parquet(f"{root}/files")
     return load

@@ -39,18 +39,24 @@ _MONEY = {
 }
 
 
-def parts(silver: DataFrame, keys: list[str]) -> DataFrame:
-    """Partial aggregates of silver rows for each group of ``keys``."""
-    whole = [F.struct(F.sum(F.expr(v).cast("bigint")).alias("total"), F.count(F.expr(v)).alias("n")).alias(name) for name, v in _WHOLE.items()]
-    counts = [F.count_if(F.expr(v)).alias(name) for name, v in _COUNTS.items()]
-    return silver.groupBy(*keys).agg(*counts, *whole, *[money_part(F.expr(v)).alias(name) for name, v in _MONEY.items()])
+# What each gold table needs of them.
+REVENUE_PARTS = ["total_bookings", "effective_bookings", "cancelled_bookings", "total_nights_sold", "revenue", "effective_adr"]
+SEGMENT_PARTS = ["total_bookings", "cancelled_bookings", "lead_time", "special_requests"]
+COUNTRY_PARTS = ["effective_bookings", "effective_lead_time", "effective_revenue"]
 
 
-def merge(stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Parts added up for each group of ``keys``, a subset of the keys they were made for."""
-    whole = [F.struct(F.sum(f"{name}.total").alias("total"), F.sum(f"{name}.n").alias("n")).alias(name) for name in _WHOLE]
-    counts = [F.sum(name).alias(name) for name in _COUNTS]
-    return stored.groupBy(*keys).agg(*counts, *whole, *[merged_money(F.col(name)).alias(name) for name in _MONEY])
+def parts(silver: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Partial aggregates ``names`` of silver rows for each group of ``keys``."""
+    whole = [F.struct(F.sum(F.expr(v).cast("bigint")).alias("total"), F.count(F.expr(v)).alias("n")).alias(name) for name, v in _WHOLE.items() if name in names]
+    counts = [F.count_if(F.expr(v)).alias(name) for name, v in _COUNTS.items() if name in names]
+    return silver.groupBy(*keys).agg(*counts, *whole, *[money_part(F.expr(v)).alias(name) for name, v in _MONEY.items() if name in names])
+
+
+def merge(stored: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Parts ``names`` added up for each group of ``keys``, a subset of the keys they were made for."""
+    whole = [F.struct(F.sum(f"{name}.total").alias("total"), F.sum(f"{name}.n").alias("n")).alias(name) for name in _WHOLE if name in names]
+    counts = [F.sum(name).alias(name) for name in _COUNTS if name in names]
+    return stored.groupBy(*keys).agg(*counts, *whole, *[merged_money(F.col(name)).alias(name) for name in _MONEY if name in names])
 
 
 def _mean(name: str) -> Column:
@@ -63,7 +69,7 @@ def _with_rate(groups: DataFrame) -> DataFrame:
 
 def revenue_table(stored: DataFrame) -> DataFrame:
     """``revenue_by_hotel_month`` of the rows behind the parts."""
-    groups = merge(stored, REVENUE_KEYS).select(
+    groups = merge(stored, REVENUE_KEYS, REVENUE_PARTS).select(
         *REVENUE_KEYS, "total_bookings", "effective_bookings",
         F.col("cancelled_bookings.total").alias("cancelled_bookings"),
         part_sum(F.col("revenue")).alias("total_revenue"), part_mean(F.col("effective_adr")).alias("avg_adr"),
@@ -74,7 +80,7 @@ def revenue_table(stored: DataFrame) -> DataFrame:
 
 def segment_table(stored: DataFrame) -> DataFrame:
     """``cancellation_by_segment`` of the rows behind the parts."""
-    groups = merge(stored, SEGMENT_KEYS).select(
+    groups = merge(stored, SEGMENT_KEYS, SEGMENT_PARTS).select(
         *SEGMENT_KEYS, "total_bookings", F.col("cancelled_bookings.total").alias("cancelled_bookings"),
         _mean("lead_time").alias("avg_lead_time"), _mean("special_requests").alias("avg_special_requests"),
     )
@@ -83,7 +89,7 @@ def segment_table(stored: DataFrame) -> DataFrame:
 
 def country_table(stored: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
     """``top_countries_by_revenue`` of the rows behind the parts."""
-    groups = merge(stored, COUNTRY_KEYS).where("effective_bookings > 0").select(
+    groups = merge(stored, COUNTRY_KEYS, COUNTRY_PARTS).where("effective_bookings > 0").select(
         *COUNTRY_KEYS, "effective_bookings", part_sum(F.col("effective_revenue")).alias("total_revenue"),
         part_mean(F.col("effective_revenue")).alias("avg_ticket"), _mean("effective_lead_time").alias("avg_lead_time"),
     )
@@ -93,13 +99,14 @@ def country_table(stored: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
 @dataclass(frozen=True)
 class _Table:
     keys: list[str]
+    parts: list[str]
     build: object
 
 
 GOLD_TABLES = {
-    "revenue_by_hotel_month": _Table(REVENUE_KEYS, revenue_table),
-    "cancellation_by_segment": _Table(SEGMENT_KEYS, segment_table),
-    "top_countries_by_revenue": _Table(COUNTRY_KEYS, country_table),
+    "revenue_by_hotel_month": _Table(REVENUE_KEYS, REVENUE_PARTS, revenue_table),
+    "cancellation_by_segment": _Table(SEGMENT_KEYS, SEGMENT_PARTS, segment_table),
+    "top_countries_by_revenue": _Table(COUNTRY_KEYS, COUNTRY_PARTS, country_table),
 }
 
 
@@ -113,7 +120,7 @@ def refresh_gold(silver: DataFrame, root: str) -> None:
     for name, table in GOLD_TABLES.items():
         path = f"{root}/parts/{name}"
         keys = list(dict.fromkeys([*PERIOD_KEYS, *table.keys]))
-        fresh = parts(silver, keys)
+        fresh = parts(silver, keys, table.parts)
         parquet.write_parquet(fresh, path, partition_by=PERIOD_KEYS, dynamic=True)
         stored = parquet.read_partitioned(silver.sparkSession, path, fresh.schema)
         parquet.write_parquet(table.build(stored), f"{root}/{name}")

@@ -150,3 +150,13 @@ def test_gold_after_a_backfill_equals_a_full_rebuild(spark, data_dir, scratch):
         gold_parts.backfill(spark, delivery, path, root)
         for name, build in (("revenue_by_hotel_month", gold.revenue_by_hotel_month), ("cancellation_by_segment", gold.cancellation_by_segment), ("top_countries_by_revenue", gold.top_countries_by_revenue)):
             assert sorted(map(str, spark.read.parquet(f"{root}/{name}").collect())) == sorted(map(str, build(changed).collect()))
+
+
+def test_parts_hold_only_what_their_gold_table_needs(spark, data_dir, scratch):
+    from innsight.plans.silver import silver_from_tables
+
+    gold_parts.refresh_gold(silver_from_tables(spark, f"{data_dir}/sf0.001"), scratch)
+    for name, table in gold_parts.GOLD_TABLES.items():
+        assert set(spark.read.parquet(f"{scratch}/parts/{name}").columns) == {*PERIOD_KEYS, *table.keys, *table.parts}
+    stored = spark.read.parquet(f"{scratch}/parts/cancellation_by_segment").columns
+    assert not {"revenue", "effective_revenue", "effective_adr"} & set(stored)
