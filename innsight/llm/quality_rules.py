@@ -22,6 +22,8 @@ MAX_REPEATED_PERCENT = 50
 MIN_PROBABILITY = 0.3
 #: At most this many labelled documents are used to fit the model.
 TRAINING_ROWS = 3000
+#: Arrays over the features of all these documents would take several times the sample's memory.
+FITTED_AT_ONCE = 300
 
 RESULT = "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,probability:double,base_failed:boolean,kept:boolean>"
 
@@ -54,17 +56,23 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, steps
         return QualityModel(np.zeros(1 << ngrams.BITS, np.float32), 30.0)
     held = np.arange(len(labels)) % 4 == 0
     kept = [p for p, out in zip(pairs, held) if not out]
+    values = [np.sqrt(n / max(n.sum(), 1)) for _, n in kept]
     goal = labels[~held]
-    owner = np.repeat(np.arange(len(kept)), [len(c) for c, _ in kept])
-    found = np.concatenate([c for c, _ in kept])
-    value = np.concatenate([np.sqrt(n / max(n.sum(), 1)) for _, n in kept])
     weights, speed, offset = np.zeros(1 << ngrams.BITS), np.zeros(1 << ngrams.BITS), 0.0
     for _ in range(steps):
-        margin = np.bincount(owner, value * weights[found], len(kept)) + offset
-        error = (1 / (1 + np.exp(-margin)) - goal) / len(kept)
-        speed = 0.9 * speed + np.bincount(found, value * error[owner], len(weights)) + 1e-7 * weights
+        slope, missed = np.zeros(len(weights)), 0.0
+        for begin in range(0, len(kept), FITTED_AT_ONCE):
+            some = values[begin : begin + FITTED_AT_ONCE]
+            owner = np.repeat(np.arange(len(some)), [len(v) for v in some])
+            found = np.concatenate([c for c, _ in kept[begin : begin + FITTED_AT_ONCE]])
+            value = np.concatenate(some)
+            margin = np.bincount(owner, value * weights[found], len(some)) + offset
+            error = (1 / (1 + np.exp(-margin)) - goal[begin : begin + FITTED_AT_ONCE]) / len(kept)
+            slope += np.bincount(found, value * error[owner], len(weights))
+            missed += error.sum()
+        speed = 0.9 * speed + slope + 1e-7 * weights
         weights -= 30 * speed
-        offset -= 3 * error.sum()
+        offset -= 3 * missed
     margins = np.array([_value(weights, *p) for p, out in zip(pairs, held) if out]) + offset
     slope, shift = ngrams.calibrate(margins, labels[held])
     return QualityModel((slope * weights).astype(np.float32), slope * offset + shift)
