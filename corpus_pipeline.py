@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.llm import bpe, exact_copies, mixing, quality_rules, simhash
+from innsight.llm.batches import small_batches
 from innsight.operators.lookup import sized_broadcast
 from innsight.sources import storage, tables
 
@@ -60,9 +61,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether decoding them restores its text."""
+    """Token ids of each document, and whether decoding them restores its text.
+
+    They are stored here, as the size of batches holds for jobs and not for a DataFrame.
+    """
+    path = f"{storage.run_folder(spark, 'encoding')}/encoded"
     encoded = bpe.encode_and_compare(docs, bpe.ranks_path(), carry=["doc_id", "source"])
-    return encoded.select("row.doc_id", "row.source", "ids", "restored")
+    with small_batches(spark):
+        encoded.select("row.doc_id", "row.source", "ids", "restored").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 STAGES = [

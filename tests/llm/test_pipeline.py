@@ -1,4 +1,6 @@
 import corpus_pipeline
+from innsight.llm import bpe
+from innsight.llm.batches import AT_ONCE
 
 
 def test_every_stage_takes_effect(spark, data_dir):
@@ -15,6 +17,24 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert encoded.count() == mixed and encoded.where("not restored").count() == 0
 
 
+def test_texts_are_encoded_in_small_batches(spark, monkeypatch):
+    encode, most, rows = bpe._encode_batches, AT_ONCE, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def watched(batches, path, compare):
+        def checked():
+            for batch in batches:
+                assert len(batch) <= most
+                yield batch
+
+        return encode(checked(), path, compare)
+
+    monkeypatch.setattr(bpe, "_encode_batches", watched)
+    before = spark.conf.get(rows)
+    docs = spark.range(3 * AT_ONCE, numPartitions=1).selectExpr("id as doc_id", "concat('text ', id) as text", "'s' as source")
+    assert corpus_pipeline.encode_texts(spark, docs, "").where("restored").count() == 3 * AT_ONCE
+    assert spark.conf.get(rows) == before
+
+
 def test_copies_are_dropped_by_row_where_ids_repeat_or_are_missing(spark):
     words = [f"word{i}" for i in range(400)]
     text, near, other = " ".join(words), " ".join([*words[:-1], "changed"]), " ".join(reversed(words))
