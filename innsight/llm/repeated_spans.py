@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.run_index import RunIndex
+from innsight.operators.lookup import sized_broadcast
 from innsight.sources import storage, tables
 
 #: Bytes that a passage must have in common with an earlier one.
@@ -28,8 +29,10 @@ PIECE = LENGTH - GRAM + 1
 HASHED_AT_ONCE = 1 << 17
 #: Bytes that are indexed at once, in whole keys.
 INDEXED_AT_ONCE = 1_500_000
-#: A key with more different pieces than this is resolved string by string instead.
+#: A key with more different pieces than this is resolved by longer keys instead.
 CROWDED = 2_000
+#: Strings that a range of such a piece holds at most. They share all but NARROW - 1 of their bytes.
+NARROW = 8
 
 _MIX = np.random.default_rng(7).integers(0, 1 << 63, 270, np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES = _MIX[:256] ^ _MIX[:256] >> np.uint64(17)
@@ -152,6 +155,52 @@ def _repeats_by_index(batches):
         yield marked()
 
 
+def _narrow_ranges(batches):
+    """Cut pieces into ranges of NARROW strings, by how far the gram of their key is from each string's begin.
+
+    That distance depends on the string alone, so equal strings are in ranges with the same ``shared`` bytes.
+    """
+    for batch in batches:
+        if not len(batch):
+            continue
+        strings = batch["strings"].to_numpy().astype(np.int64)
+        text = b"".join(batch["piece"].to_pylist())
+        sizes = strings + LENGTH - 1
+        begins = np.cumsum(sizes) - sizes
+        grams = _gram_hashes(np.frombuffer(text, np.uint8))
+        owned = grams == np.repeat(batch["key"].to_numpy().view(np.uint64), sizes)[: len(grams)]
+        ahead = np.minimum.accumulate(np.where(owned, np.arange(len(grams)), len(text))[::-1])[::-1]
+        row = np.repeat(np.arange(len(strings)), strings)
+        at = np.arange(len(row)) + (begins - np.cumsum(strings) + strings)[row]
+        gram = ahead[at]
+        shared = gram - (gram - at) // NARROW * NARROW
+        heads = np.flatnonzero(np.r_[True, shared[1:] != shared[:-1]])
+        count = np.diff(np.r_[heads, len(row)])
+        row, at, shared = row[heads], at[heads], shared[heads]
+        rows = pa.array(row)
+        common = [text[b : b + LENGTH - NARROW + 1] for b in shared.tolist()]
+        pieces = [text[b:e] for b, e in zip(at.tolist(), (at + count + LENGTH - 1).tolist())]
+        place = batch["at"].to_numpy()[row] + (at - begins[row]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch["id"].take(rows), batch["version"].take(rows), pa.array(place), pa.array(common, pa.binary()), pa.array(pieces, pa.binary())], ["id", "version", "at", "shared", "piece"])
+
+
+def _resolve_crowded(pieces: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Repeats among the pieces of crowded keys, and the ranges whose strings are still to be compared.
+
+    A phrase that many texts have in common crowds a key, though the strings around it
+    differ. Few of them also share the longer bytes of a range with another one.
+    """
+    ranges = pieces.select("key", "id", "version", "at", "strings", "piece").mapInArrow(_narrow_ranges, "id bigint, version int, at int, shared binary, piece binary")
+    ranges.select("id", "version", "at", F.xxhash64("shared").alias("shared"), F.sha2("piece", 256).alias("content"), "piece").write.parquet(f"{folder}/ranges")
+    ranges = pieces.sparkSession.read.parquet(f"{folder}/ranges")
+    ranges.groupBy("shared", "content").agg(F.min(F.struct("id", "version", "at", "piece")).alias("first")).write.parquet(f"{folder}/first-ranges")
+    firsts = pieces.sparkSession.read.parquet(f"{folder}/first-ranges")
+    later = F.struct("id", "version", "at") != F.struct("first.id", "first.version", "first.at")
+    copies = ranges.join(firsts, ["shared", "content"]).where(later).select("id", "version", "at", (F.length("piece") - LENGTH + 1).alias("strings"))
+    several = firsts.groupBy("shared").count().where("count > 1").select("shared")
+    return copies, firsts.join(sized_broadcast(several), "shared", "left_semi").select("first.*")
+
+
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """Strings of LENGTH bytes that begin earlier too, as ranges: (id, version, at, strings).
 
@@ -181,12 +230,13 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     sorted_ = filled.where("not crowded").drop("crowded", "strings").repartition("key").sortWithinPartitions("key", "id", "version", "at", "content")
     indexed = sorted_.mapInArrow(_repeats_by_index, "id bigint, version int, at int, strings int")
 
-    each = filled.where("crowded").select("id", "version", "at", "piece", F.explode(F.sequence(F.lit(0), F.col("strings") - 1)).alias("step"))
+    same, left = _resolve_crowded(filled.where("crowded"), folder)
+    each = left.select("id", "version", "at", "piece", F.explode(F.sequence(F.lit(0), F.length("piece") - LENGTH)).alias("step"))
     string = F.sha2(F.substring("piece", F.col("step") + 1, F.lit(LENGTH)), 256)
     each = each.select("id", "version", (F.col("at") + F.col("step")).alias("at"), string.alias("string"))
     first = each.groupBy("string").agg(F.min(place).alias("first"))
     single = each.join(first, "string").where(place != F.col("first")).select("id", "version", "at", F.lit(1).alias("strings"))
-    return copies.unionByName(indexed).unionByName(single)
+    return copies.unionByName(indexed).unionByName(same).unionByName(single)
 
 
 def _cut(text: bytes, ranges: list[tuple[int, int]]) -> tuple[int, int, str]:

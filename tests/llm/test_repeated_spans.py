@@ -46,6 +46,21 @@ def test_cut_texts_match_a_plain_search(spark, monkeypatch, crowded):
     assert got == plain_cut(rows)
 
 
+def test_texts_around_a_common_phrase_are_not_compared_string_by_string(spark, monkeypatch):
+    """Made-up texts that share a phrase of 60 letters, and two that share more."""
+    monkeypatch.setattr(repeated_spans, "CROWDED", 2)
+    draw, compared = random.Random(2), []
+    noise = lambda: "".join(draw.choices("abcdefgh", k=150))
+    phrase = noise()[:60]
+    rows = [(i, noise() + phrase + noise()) for i in range(50)]
+    rows += [(50, noise() + rows[7][1][100:230] + noise())]
+    resolve = repeated_spans._resolve_crowded
+    monkeypatch.setattr(repeated_spans, "_resolve_crowded", lambda *a: compared.append(resolve(*a)) or compared[-1])
+    got = {r[0]: tuple(r[1:]) for r in repeated_spans.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == plain_cut(rows) and got[50][1] >= 130
+    assert compared[0][1].count() <= 10
+
+
 def test_rows_without_an_id_come_last_and_equal_rows_are_one(spark):
     text = "a long passage that stands in several places, with enough letters to count as repeated when it does so again."
     rows = [(None, text), (5, text), (5, text), (9, text)]
